@@ -37,13 +37,10 @@ def parse_date_cell(cell) -> Column:
 
 
 def had_time(cell) -> Column:
-    """True when a readable Date cell carries a time other than midnight."""
+    """True when the cell has the ISO shape with a time of day other than midnight."""
     c = _col(cell)
     clock = F.regexp_extract(c, _ISO, 2)
-    return F.coalesce(
-        parse_date_cell(c).isNotNull() & (clock != "") & (clock != "00:00:00"),
-        F.lit(False),
-    )
+    return F.coalesce(c.rlike(_ISO) & (clock != "") & (clock != "00:00:00"), F.lit(False))
 
 
 def date_label(col, style: str = "short") -> Column:

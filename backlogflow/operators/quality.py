@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from backlogflow.functions.dates import had_time, parse_date_cell
@@ -95,14 +96,14 @@ def header_problems(files: DataFrame, required=REQUIRED_HEADERS) -> DataFrame:
     return checked.where(F.col("problem").isNotNull())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_exception(texts: pd.Series) -> pd.Series:
     return texts.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower()
     )
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_reference(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else s.strip().upper())
 

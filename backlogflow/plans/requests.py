@@ -49,18 +49,16 @@ def answer_daily_requests(requests: DataFrame, rows: DataFrame, overrides_df: Da
         F.bool_or("_cur").alias("_on_j"), F.bool_or(~F.col("_cur")).alias("_on_p")
     )
     on_j, on_p = F.col("_on_j"), F.col("_on_p")
-    counts = status.groupBy("_j", "_p").agg(
+    counts = status.groupBy(F.col("_j").alias("day"), F.col("_p").alias("_p")).agg(
         F.count_if(on_p & ~on_j).alias("treated_count"),
         F.count_if(on_j & ~on_p).alias("new_count"),
         F.count_if(on_j).alias("ticket_count"),
     )
-    joined = req.join(
-        counts, (req["day"] == counts["_j"]) & (req["_p"] == counts["_p"]), "left"
-    )
+    joined = req.join(counts, ["day", "_p"], "left")
     return joined.select(
         "request_id",
         "day",
-        req["_p"].alias("previous_day"),
+        F.col("_p").alias("previous_day"),
         "treated_count",
         "new_count",
         "ticket_count",
