@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Accepted shapes of the Date cell: ISO day, optionally followed by a time of
 # day after a space or a 'T'; or day/month/year.
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](([01]\d|2[0-3]):[0-5]\d:[0-5]\d))?$"
-_DMY = r"^(\d{2})/(\d{2})/(\d{4})$"
+_ISO = r"^\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+_DMY = r"^\d{2}/\d{2}/\d{4}$"
 
 
 def _col(c) -> Column:
@@ -19,28 +19,26 @@ def parse_date_cell(cell) -> Column:
     ``yyyy-MM-dd``, alone or followed by `` hh:mm:ss`` / ``Thh:mm:ss`` (the
     time is dropped), and ``dd/MM/yyyy`` are read; any other text, an
     impossible date such as 31/02/2026 or month 13, and NULL give NULL.  The
-    shape is checked with a regular expression and the calendar with
-    ``try_cast``, so nothing throws under ANSI mode.
+    shape is checked with one anchored regular expression per form, the parts
+    are then taken at fixed positions, and ``try_cast`` checks the calendar,
+    so nothing throws under ANSI mode.
     """
     c = _col(cell)
-    iso = F.when(c.rlike(_ISO), F.regexp_extract(c, _ISO, 1).try_cast("date"))
+    iso = F.when(c.rlike(_ISO), F.substring(c, 1, 10))
     dmy = F.when(
         c.rlike(_DMY),
-        F.concat_ws(
-            "-",
-            F.regexp_extract(c, _DMY, 3),
-            F.regexp_extract(c, _DMY, 2),
-            F.regexp_extract(c, _DMY, 1),
-        ).try_cast("date"),
+        F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)),
     )
-    return F.coalesce(iso, dmy)
+    return F.coalesce(iso, dmy).try_cast("date")
 
 
 def had_time(cell) -> Column:
     """True when the cell has the ISO shape with a time of day other than midnight."""
     c = _col(cell)
-    clock = F.regexp_extract(c, _ISO, 2)
-    return F.coalesce(c.rlike(_ISO) & (clock != "") & (clock != "00:00:00"), F.lit(False))
+    return F.coalesce(
+        c.rlike(_ISO) & (F.length(c) > 10) & (F.substring(c, 12, 8) != "00:00:00"),
+        F.lit(False),
+    )
 
 
 def date_label(col, style: str = "short") -> Column:

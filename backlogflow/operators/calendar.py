@@ -93,25 +93,57 @@ def snapshot_predecessors(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def flow_targets(rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Which comparison each observed date's rows feed.
-
-    One row ``(_source, _target, _is_current)`` says that rows dated
-    ``_source`` take part in the comparison for date ``_target``: as its
-    current snapshot (``_source == _target``) or as its predecessor snapshot.
-    A date that is the predecessor of two dates feeds both.  At most three
-    rows per calendar day.
+def with_previous_date(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Add each row's business predecessor date as ``previous_date``.
+
+    A broadcast lookup into the overrides (one row per overridden day), so no
+    pass over the data is needed to list its dates.
+    """
+    o = overrides.select(F.col("day").alias("_pday"), F.col("previous_day").alias("_pover"))
+    return rows.join(F.broadcast(o), rows[DATE] == o["_pday"], "left").select(
+        *[rows[c] for c in rows.columns],
+        F.coalesce("_pover", F.date_sub(rows[DATE], 1)).alias("previous_date"),
+    )
+
+
+def successor_adjustments(overrides: DataFrame) -> DataFrame:
+    """Dates whose business successors differ from "the next day".
+
+    ``_extra``: override days whose predecessor is this date; ``_blocked``:
+    the next day is an override day, so it does not follow this date.  At most
+    two rows per override.
+    """
+    extra = overrides.groupBy(F.col("previous_day").alias("_source")).agg(
+        F.collect_list("day").alias("_extra")
+    )
+    blocked = overrides.select(F.date_sub("day", 1).alias("_source"), F.lit(True).alias("_blocked")).distinct()
+    return extra.join(blocked, "_source", "full")
+
+
+def tag_comparisons(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Repeat each row once per comparison it takes part in.
+
+    Adds ``_target`` and ``_is_current``: a row dated d is the current
+    snapshot of d, and the predecessor snapshot of each business successor of
+    d (the next day unless that day is overridden, plus every override day
+    whose predecessor is d).  The successors come from a broadcast table of
+    the overrides, so the data is read once; targets without rows of their own
+    simply never show a current row.
     """
-    dates = with_predecessor(observed_dates(rows), overrides)
-    current = dates.select(
-        F.col(DATE).alias("_source"), F.col(DATE).alias("_target"),
-        F.lit(True).alias("_is_current"),
+    adj = F.broadcast(successor_adjustments(overrides))
+    joined = rows.join(adj, rows[DATE] == adj["_source"], "left")
+    d = rows[DATE]
+    current = F.array(F.struct(d.alias("_target"), F.lit(True).alias("_is_current")))
+    following = F.when(F.coalesce(F.col("_blocked"), F.lit(False)), F.array().cast(
+        "array<struct<_target:date,_is_current:boolean>>"
+    )).otherwise(F.array(F.struct(F.date_add(d, 1).alias("_target"), F.lit(False).alias("_is_current"))))
+    extra = F.coalesce(
+        F.transform("_extra", lambda t: F.struct(t.alias("_target"), F.lit(False).alias("_is_current"))),
+        F.array().cast("array<struct<_target:date,_is_current:boolean>>"),
     )
-    previous = dates.select(
-        F.col("previous_date").alias("_source"), F.col(DATE).alias("_target"),
-        F.lit(False).alias("_is_current"),
+    return joined.select(
+        *[rows[c] for c in rows.columns], F.inline(F.concat(current, following, extra))
     )
-    return current.unionByName(previous)
 
 
 def snapshot_gaps(rows: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Tickets are compared by reference exactly (case and spaces count) and every
 NULL reference counts as one and the same ticket.  Grouping treats NULL as a
 key of its own, and the joins use null-safe equality, so both agree.
 
-The all-dates flow is computed with one shuffle: each row is tagged, through
-a broadcast table of at most three rows per calendar day, with the dates
+The all-dates flow is computed with one pass and one wide shuffle: each row is
+tagged, through a broadcast table of the calendar overrides, with the dates
 whose comparison it feeds; a partial (map-side) aggregation then reduces the
 rows to one per (date, ticket) before anything crosses the network.  A
 placeholder reference holding a large share of all rows therefore never
@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlogflow.operators.calendar import flow_targets
+from backlogflow.operators.calendar import tag_comparisons
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
@@ -32,10 +32,7 @@ def ticket_status(rows: DataFrame, overrides: DataFrame, by=(), ticket: str = TI
     row on the date's business predecessor.  Dates are the observed dates.
     """
     by = list(by)
-    targets = F.broadcast(flow_targets(rows, overrides))
-    tagged = rows.select(*by, DATE, ticket).join(
-        targets, F.col(DATE) == F.col("_source")
-    )
+    tagged = tag_comparisons(rows.select(*by, DATE, ticket), overrides)
     return tagged.groupBy(*by, F.col("_target").alias(DATE), ticket).agg(
         F.bool_or("_is_current").alias("present"),
         F.bool_or(~F.col("_is_current")).alias("was_present"),
@@ -178,10 +175,8 @@ def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     treated ticket counts under every exception of its rows on pred(d).  NULL
     is an exception group of its own.
     """
-    targets = F.broadcast(flow_targets(rows, overrides))
     keyed = (
-        rows.select(DATE, TICKET, EXCEPTION)
-        .join(targets, F.col(DATE) == F.col("_source"))
+        tag_comparisons(rows.select(DATE, TICKET, EXCEPTION), overrides)
         .groupBy(F.col("_target").alias(DATE), TICKET, EXCEPTION)
         .agg(
             F.bool_or("_is_current").alias("_on_day"),
@@ -194,16 +189,26 @@ def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
         F.bool_or("_on_day").over(per_ticket).alias("_present"),
         F.bool_or("_on_prev").over(per_ticket).alias("_was_present"),
     )
+    counts = flagged.groupBy(DATE, EXCEPTION).agg(
+        F.count_if(F.col("_on_prev") & ~F.col("_present")).alias("treated_count"),
+        F.count_if(F.col("_on_day") & ~F.col("_was_present")).alias("new_count"),
+        F.bool_or("_on_day").alias("_has_rows"),
+    )
+    # Keep dates that have rows of their own; the window runs over the small
+    # per-(date, exception) result, never over ticket rows.
+    observed = F.bool_or("_has_rows").over(Window.partitionBy(DATE))
     return (
-        flagged.groupBy(DATE, EXCEPTION)
-        .agg(
-            F.count_if(F.col("_on_prev") & ~F.col("_present")).alias("treated_count"),
-            F.count_if(F.col("_on_day") & ~F.col("_was_present")).alias("new_count"),
-        )
-        .where((F.col("treated_count") > 0) | (F.col("new_count") > 0))
+        counts.select("*", observed.alias("_observed"))
+        .where(F.col("_observed") & ((F.col("treated_count") > 0) | (F.col("new_count") > 0)))
+        .select(DATE, EXCEPTION, "treated_count", "new_count")
     )
 
 
+def observed_targets(status: DataFrame) -> DataFrame:
+    """Dates of a :func:`ticket_status` table that have rows of their own (one row per date)."""
+    return status.where(F.col("present")).select(DATE).distinct()
+
+
 def check_pair(day, previous, rule_previous) -> list[str]:
     """Warnings for a caller-chosen predecessor that differs from the calendar rule."""
     if previous is not None and previous != rule_previous:

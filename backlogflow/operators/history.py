@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlogflow.operators.calendar import flow_targets, observed_dates, with_predecessor
-from backlogflow.operators.flow import ticket_status
+from backlogflow.operators.calendar import tag_comparisons, with_previous_date
+from backlogflow.operators.flow import observed_targets, ticket_status
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
 
@@ -29,8 +29,7 @@ def presence_roots(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     map inherits that start, any other date starts a stay.  Predecessors are
     always earlier, so one pass suffices.
     """
-    preds = F.broadcast(with_predecessor(observed_dates(rows), overrides).select(DATE, "previous_date"))
-    days = rows.select(TICKET, DATE).distinct().join(preds, DATE)
+    days = with_previous_date(rows.select(TICKET, DATE).distinct(), overrides)
     per_ticket = days.groupBy(TICKET).agg(
         F.array_sort(F.collect_list(F.struct(DATE, "previous_date"))).alias("_days")
     )
@@ -74,16 +73,15 @@ def returning_tickets(rows: DataFrame, overrides: DataFrame) -> DataFrame:
 def age_at_treatment(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """For each ticket treated on a date: when its stay began and how long it lasted."""
     status = ticket_status(rows, overrides)
-    treated = status.where(~F.col("present") & F.col("was_present")).select(
-        TICKET, F.col(DATE).alias("treated_date")
-    )
-    preds = F.broadcast(
-        with_predecessor(observed_dates(rows), overrides).select(
-            F.col(DATE).alias("treated_date"), F.col("previous_date").alias("last_present")
-        )
+    treated = (
+        status.where(~F.col("present") & F.col("was_present"))
+        .join(F.broadcast(observed_targets(status)), DATE, "left_semi")
+        .select(TICKET, F.col(DATE).alias("treated_date"))
     )
     roots = presence_roots(rows, overrides).withColumnRenamed(DATE, "last_present")
-    left = treated.join(preds, "treated_date")
+    left = with_previous_date(treated.withColumnRenamed("treated_date", DATE), overrides).select(
+        TICKET, F.col(DATE).alias("treated_date"), F.col("previous_date").alias("last_present")
+    )
     joined = left.join(
         roots,
         left[TICKET].eqNullSafe(roots[TICKET]) & (left["last_present"] == roots["last_present"]),
@@ -116,16 +114,14 @@ def longest_open_tickets(rows: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def _pair_with_predecessor(per_day: DataFrame, rows: DataFrame, overrides: DataFrame,
-                           value: str) -> DataFrame:
+def _pair_with_predecessor(per_day: DataFrame, overrides: DataFrame, value: str) -> DataFrame:
     """Line up a per-(ticket, date) value with the same ticket's value on pred(date).
 
     Returns ``(snapshot_date, ticket_ref, before, after)`` for tickets present
     on both.  A date feeding two successors is tagged twice through a
-    broadcast calendar table; the pairing is a grouping, not a join.
+    broadcast table of the overrides; the pairing is a grouping, not a join.
     """
-    targets = F.broadcast(flow_targets(rows, overrides))
-    tagged = per_day.join(targets, F.col(DATE) == F.col("_source"))
+    tagged = tag_comparisons(per_day, overrides)
     grouped = tagged.groupBy(F.col("_target").alias(DATE), TICKET).agg(
         F.bool_or("_is_current").alias("_cur"),
         F.bool_or(~F.col("_is_current")).alias("_prev"),
@@ -142,7 +138,7 @@ def exception_changes(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     per_day = rows.groupBy(DATE, TICKET).agg(
         F.array_sort(F.collect_set(EXCEPTION)).alias("_set")
     )
-    paired = _pair_with_predecessor(per_day, rows, overrides, "_set")
+    paired = _pair_with_predecessor(per_day, overrides, "_set")
     return paired.where(F.col("before") != F.col("after")).select(DATE, TICKET, "before", "after")
 
 
@@ -155,7 +151,7 @@ def last_exception_per_day(rows: DataFrame) -> DataFrame:
 
 def exception_transitions(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Counts of (exception on pred(d), exception on d) over tickets present on both."""
-    paired = _pair_with_predecessor(last_exception_per_day(rows), rows, overrides, EXCEPTION)
+    paired = _pair_with_predecessor(last_exception_per_day(rows), overrides, EXCEPTION)
     return paired.groupBy(
         F.col("before").alias("from_exception"), F.col("after").alias("to_exception")
     ).agg(F.count(F.lit(1)).alias("moves"))
