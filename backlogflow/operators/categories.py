@@ -21,6 +21,7 @@ from backlogflow.functions.text import short_label
 from backlogflow.operators.flow import as_date
 from backlogflow.operators.snapshots import filter_exceptions
 from backlogflow.schema import DATE, EXCEPTION
+from backlogflow.session import materialize
 
 TOP_N = 10
 
@@ -100,55 +101,58 @@ def distinct_labels(series: DataFrame, column: str = "label") -> DataFrame:
     )
 
 
-def pivot_dates(rows: DataFrame) -> list[dt.date]:
-    """Sorted dates carrying a non-NULL exception.
-
-    The list has at most one entry per calendar day, so gathering it on the
-    driver to name pivot columns is bounded.
-    """
-    found = (
+def exception_day_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (non-NULL exception, date): at most one row per exception and calendar day."""
+    return (
         rows.where(F.col(EXCEPTION).isNotNull() & F.col(DATE).isNotNull())
-        .select(DATE).distinct().collect()
+        .groupBy(EXCEPTION, DATE)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return sorted(r[0] for r in found)
 
 
-def exception_pivot_long(rows: DataFrame, dates: Sequence | None = None) -> DataFrame:
-    """Exception-by-date row counts, zero-filled, with totals and rank.
+_LONG_SCHEMA = f"{EXCEPTION} string, {DATE} date, occurrences bigint, total bigint, rank int"
 
-    One row per (non-NULL exception, date in ``dates``); ``dates`` defaults to
-    the dates carrying any exception.  The dense grid comes from a pivot over
-    those dates (one aggregation, no cross join) unpivoted back to long rows.
+
+def pivot_counts(counts: DataFrame, dates: Sequence) -> DataFrame:
+    """Dense (exception, date) grid of per-day counts over ``dates``, with totals and rank.
+
+    Each exception row (one per exception) is expanded over the literal list
+    of dates and left-joined to its per-day counts, so the zero-filled grid
+    needs neither a cross join nor a wide pivot.  ``total`` is the sum over the
+    grid's dates.
     """
-    dates = [as_date(d) for d in (pivot_dates(rows) if dates is None else dates)]
-    spark = rows.sparkSession
-    empty_schema = (
-        f"{EXCEPTION} string, {DATE} date, occurrences bigint, total bigint, rank int"
-    )
+    dates = [as_date(d) for d in dates]
     if not dates:
-        return spark.createDataFrame([], empty_schema)
-    names = [d.isoformat() for d in dates]
-    wide = (
-        rows.where(F.col(EXCEPTION).isNotNull())
-        .groupBy(EXCEPTION)
-        .pivot(DATE, dates)
-        .agg(F.count(F.lit(1)))
-        .na.fill(0, subset=names)
-    )
-    totals = wide.select(
-        EXCEPTION, sum((F.col(f"`{c}`") for c in names), F.lit(0)).cast("long").alias("total")
-    )
-    ranked = rank_exceptions(totals.where(F.col("total") > 0), "total")
-    long = wide.unpivot([EXCEPTION], [F.col(f"`{c}`") for c in names], "_day", "occurrences")
-    return long.join(ranked, EXCEPTION).select(
+        return counts.sparkSession.createDataFrame([], _LONG_SCHEMA)
+    counts = counts.where(F.col(DATE).isin(dates))
+    totals = counts.groupBy(EXCEPTION).agg(F.sum("_n").cast("long").alias("total"))
+    ranked = rank_exceptions(totals, "total")
+    grid = ranked.select(
+        EXCEPTION, "total", "rank", F.explode(F.array(*[F.lit(d) for d in dates])).alias(DATE)
+    )
+    return grid.join(counts, [EXCEPTION, DATE], "left").select(
         EXCEPTION,
-        F.col("_day").cast("date").alias(DATE),
-        F.col("occurrences").cast("long").alias("occurrences"),
+        DATE,
+        F.coalesce("_n", F.lit(0)).cast("long").alias("occurrences"),
         "total",
         "rank",
     )
 
 
+def exception_pivot_long(rows: DataFrame, dates: Sequence | None = None) -> DataFrame:
+    """Exception-by-date row counts, zero-filled, with totals and rank.
+
+    One row per (non-NULL exception, date in ``dates``); ``dates`` defaults to
+    the dates carrying any exception.  The per-day counts are computed once
+    and checkpointed (they are bounded by exceptions x calendar days), then
+    both the date list and the grid read them instead of the rows.
+    """
+    counts = materialize(exception_day_counts(rows))
+    if dates is None:
+        dates = sorted(r[0] for r in counts.select(DATE).distinct().collect())
+    return pivot_counts(counts, dates)
+
+
 def pivot_date_headers(rows: DataFrame) -> DataFrame:
     """Header per pivot date: ``dd-MM``, or ISO when another date has the same ``dd-MM``."""
     dates = (
@@ -222,13 +226,11 @@ def top_period_series(period_rows: DataFrame, n: int = TOP_N) -> DataFrame:
 
     Covers every period date carrying any non-NULL exception, zero-filled.
     """
-    dates = pivot_dates(period_rows)
-    top = disambiguate_labels(top_period_exceptions(period_rows, n))
-    if not dates:
-        return period_rows.sparkSession.createDataFrame(
-            [], f"name string, {EXCEPTION} string, {DATE} date, occurrences bigint"
-        )
-    long = exception_pivot_long(restrict_to_top_exceptions(period_rows, top), dates)
+    counts = materialize(exception_day_counts(period_rows))
+    dates = sorted(r[0] for r in counts.select(DATE).distinct().collect())
+    totals = counts.groupBy(EXCEPTION).agg(F.sum("_n").alias("total"))
+    top = disambiguate_labels(top_counts(totals, n, "total"))
+    long = pivot_counts(restrict_to_top_exceptions(counts, top), dates)
     return long.join(F.broadcast(top.select(EXCEPTION, "name")), EXCEPTION).select(
         "name", EXCEPTION, DATE, "occurrences"
     )

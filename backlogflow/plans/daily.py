@@ -17,7 +17,7 @@ from backlogflow.operators import calendar, flow
 from backlogflow.operators.flow import as_date
 from backlogflow.plans.common import ROW_COLUMNS, overrides, raw_rows, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
-from backlogflow.session import run_folder
+from backlogflow.session import materialize, run_folder
 from backlogflow.sinks.reports import write_daily_report, write_table
 
 ARRIVAL_ROW = (DATE, TICKET, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
@@ -55,6 +55,11 @@ def snapshot_pair_rows(spark: SparkSession, tables_dir: str, day="2026-02-01",
     )
 
 
+def _pair_slice(rows: DataFrame, j, p) -> DataFrame:
+    """Rows of the two compared days, checkpointed: the comparison reads them three times."""
+    return materialize(rows.where(F.col(DATE).isin(F.lit(j), F.lit(p))).select(*ARRIVAL_ROW))
+
+
 def _detail(rows: DataFrame) -> DataFrame:
     return flow.with_exception_frequency(rows.select(*ARRIVAL_ROW)).select(
         DATE, TICKET, EXCEPTION, "occurrences", "extract_file", "sheet_row", "loaded_at"
@@ -65,7 +70,7 @@ def new_ticket_rows(spark: SparkSession, tables_dir: str, day="2026-01-16",
                     previous=None) -> DataFrame:
     """Rows of day j whose ticket is absent from its predecessor, with exception frequency."""
     j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.snapshot_pair(snapshot(spark, tables_dir), j, p)
+    prev, cur = flow.snapshot_pair(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
     return _detail(flow.new_tickets(prev, cur))
 
 
@@ -73,7 +78,7 @@ def treated_ticket_rows(spark: SparkSession, tables_dir: str, day="2025-12-16",
                         previous=None) -> DataFrame:
     """Rows of the predecessor whose ticket is gone on day j, with exception frequency."""
     j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.snapshot_pair(snapshot(spark, tables_dir), j, p)
+    prev, cur = flow.snapshot_pair(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
     return _detail(flow.treated_tickets(prev, cur))
 
 
@@ -149,10 +154,11 @@ def run_daily_analysis(spark: SparkSession, rows: DataFrame, overrides_df: DataF
     p = as_date(previous) if previous is not None else rule
     for message in flow.check_pair(j, p, rule):
         warnings.warn(message, stacklevel=2)
-    prev, cur = flow.snapshot_pair(rows, j, p)
-    if not rows.where(F.col(DATE).isin(F.lit(j), F.lit(p))).take(1):
+    pair = _pair_slice(rows, j, p)
+    if not pair.take(1):
         raise ValueError(f"no rows dated {j} nor {p}: nothing to compare")
-    summary = flow.day_summary(rows, j, p)
+    prev, cur = flow.snapshot_pair(pair, j, p)
+    summary = flow.day_summary(pair, j, p)
     new = flow.sort_by_frequency(_detail(flow.new_tickets(prev, cur)))
     treated = flow.sort_by_frequency(_detail(flow.treated_tickets(prev, cur)))
     all_dates = flow.daily_flow(rows, overrides_df, shift=True)

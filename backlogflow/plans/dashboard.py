@@ -10,7 +10,7 @@ from backlogflow.functions.text import queue_of
 from backlogflow.operators import categories, snapshots
 from backlogflow.plans.common import raw_rows, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
-from backlogflow.session import run_folder
+from backlogflow.session import materialize, run_folder
 from backlogflow.sinks.reports import write_table
 from backlogflow.sources.tables import snapshot_rows_with_date
 
@@ -23,9 +23,11 @@ DEFAULT_TREND_LABELS = (
 )
 
 
-def _last_rows(spark, tables_dir) -> DataFrame:
+def _last_rows(spark, tables_dir, reused: bool = True) -> DataFrame:
+    """Tickets' last rows; checkpointed when the job reads them more than once."""
     rows = snapshot(spark, tables_dir).select(*LAST_ROW_COLUMNS)
-    return snapshots.latest_per_ticket(rows, "date")
+    last = snapshots.latest_per_ticket(rows, "date")
+    return materialize(last) if reused else last
 
 
 def daily_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def queue_backlog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_per_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticket's last row: latest date, then latest arrival."""
-    return _last_rows(spark, tables_dir).select(*LAST_ROW_COLUMNS)
+    return _last_rows(spark, tables_dir, reused=False).select(*LAST_ROW_COLUMNS)
 
 
 def latest_per_ticket_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def exception_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_exceptions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Top ``n`` exceptions among tickets' last rows, with label and pie share."""
-    return categories.top_exceptions(_last_rows(spark, tables_dir), n)
+    return categories.top_exceptions(_last_rows(spark, tables_dir, reused=False), n)
 
 
 def top_exceptions_by_arrival(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -99,7 +101,7 @@ def dashboard_report(spark: SparkSession, tables_dir: str, n: int = 10,
     """
     out = (out_dir or run_folder(spark, "dashboard")).rstrip("/")
     rows = snapshot(spark, tables_dir)
-    last = snapshots.latest_per_ticket(rows.select(*LAST_ROW_COLUMNS), "date")
+    last = materialize(snapshots.latest_per_ticket(rows.select(*LAST_ROW_COLUMNS), "date"))
     write_table(snapshots.daily_ticket_counts(rows), f"{out}/backlog")
     write_table(categories.top_exceptions(last, n), f"{out}/top_exceptions")
     write_table(categories.top_exception_trend(last, n), f"{out}/trend")

@@ -9,7 +9,7 @@ from backlogflow.operators import categories, snapshots
 from backlogflow.operators.flow import as_date
 from backlogflow.plans.common import snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
-from backlogflow.session import run_folder
+from backlogflow.session import materialize, run_folder
 from backlogflow.sinks.reports import write_exception_report, write_table
 
 ROW_COLUMNS = (DATE, TICKET, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
@@ -171,8 +171,9 @@ def run_selection_export(spark: SparkSession, rows: DataFrame, out_dir: str, sta
     selected = list(selected or [])
     s, e = as_date(start), as_date(end)
     used = prepared_rows(rows, s, e, dedup)
-    dates = categories.pivot_dates(used)
-    long = categories.exception_pivot_long(snapshots.filter_exceptions(used, selected), dates)
+    counts = materialize(categories.exception_day_counts(used))
+    dates = sorted(r[0] for r in counts.select(DATE).distinct().collect())
+    long = categories.pivot_counts(snapshots.filter_exceptions(counts, selected), dates)
     chosen = long.select(EXCEPTION, DATE, "occurrences", "total")
     if not selected:
         return chosen

@@ -72,3 +72,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for intermediate results that a job reads more than once (a day's
+    slice, per-exception counts, tickets' last rows): later steps read the
+    checkpoint in the shared folder instead of rescanning the source, and a
+    lost executor does not force recomputation from the raw files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
