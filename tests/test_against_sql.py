@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from backlogflow.plans import approx, audit, daily, dashboard, history, period, requests
+from backlogflow.plans import approx, audit, daily, dashboard, history, incremental, ingest, period, requests
 from backlogflow.plans import sql as plan_sql
 from tests.compare import diff, duck, duck_rows, spark_rows
 
@@ -73,17 +73,29 @@ JOBS = {
     "exception_changes": history.exception_changes,
     "longest_open_tickets": history.longest_open_tickets,
     "exception_transitions": history.exception_transitions,
+    "ingest_extract_deliveries": ingest.ingest_extract_deliveries,
+    "incremental_flow_update": incremental.incremental_flow_update,
 }
 
+# Statements of the stream jobs; those jobs are checked where their arrivals are staged.
+STREAMS = {
+    "stream_ingest_extracts",
+    "stream_daily_ticket_counts",
+    "stream_daily_flow",
+    "stream_exception_day_counts",
+    "stream_new_ticket_alerts",
+}
+BATCH_STATEMENTS = sorted(set(plan_sql.available()) - STREAMS)
+
 SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def test_every_statement_has_a_job():
-    assert set(plan_sql.available()) <= set(JOBS)
+    assert set(BATCH_STATEMENTS) <= set(JOBS)
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(plan_sql.available()))
+@pytest.mark.parametrize("name", BATCH_STATEMENTS)
 def test_job_matches_statement(spark, tables_root, name, scale):
     tables_dir = f"{tables_root}/{scale}"
     con = duck(tables_dir)
