@@ -1,0 +1,282 @@
+"""Read a folder of delivered ``.xlsx`` workbooks with Spark.
+
+Spark has no spreadsheet source, so the files are listed and loaded with the
+``binaryFile`` source and decoded on the executors by ``mapInArrow``, one
+workbook per task (a zip archive cannot be split).  Only the first sheet is
+read and its first line is the header.  The three required headers
+(``Date``, ``Référence du ticket``, ``Exception``, matched after removing
+surrounding spaces) become ``date_cell``, ``ticket_ref`` and ``exception``;
+every other column is kept as text in the ``other`` map, or only the names
+given in ``columns``.  Cells come out as text, as they would be typed:
+date-formatted serial numbers become ``yyyy-MM-dd hh:mm:ss``, whole numbers
+lose their ``.0``, and blank, error or "missing" markers become NULL.
+
+The result has the columns of the ``snapshot_rows`` table that a workbook
+carries (``extract_file``, ``sheet_row``, ``loaded_at`` = the file's
+modification time), so every operator applies to it; ingest it once to
+Parquet rather than decoding workbooks on each query.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from backlogflow.schema import REQUIRED_HEADERS
+
+# Text that a spreadsheet reader treats as a missing value by default
+# (the pandas default NA markers).
+MISSING_MARKERS = frozenset([
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+])
+
+# Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
+BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
+
+_TARGETS = dict(zip(REQUIRED_HEADERS, ("date_cell", "ticket_ref", "exception")))
+_DATE_HEADER, _TICKET_HEADER, _EXCEPTION_HEADER = REQUIRED_HEADERS
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+WORKBOOK_ROWS = T.StructType([
+    T.StructField("extract_file", T.StringType()),
+    T.StructField("sheet_row", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("date_cell", T.StringType()),
+    T.StructField("ticket_ref", T.StringType()),
+    T.StructField("exception", T.StringType()),
+    T.StructField("other", T.MapType(T.StringType(), T.StringType())),
+])
+_ARROW = pa.schema([
+    ("extract_file", pa.string()),
+    ("sheet_row", pa.int32()),
+    ("loaded_at", pa.timestamp("us")),
+    ("date_cell", pa.string()),
+    ("ticket_ref", pa.string()),
+    ("exception", pa.string()),
+    ("other", pa.map_(pa.string(), pa.string())),
+])
+
+
+class WorkbookError(ValueError):
+    """A workbook that cannot be decoded; the message names the file."""
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    index = 0
+    for ch in letters:
+        index = index * 26 + (ord(ch) - 64)
+    return index - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _number_text(raw: str) -> str:
+    value = float(raw)
+    if value.is_integer() and abs(value) < 2**53:
+        return str(int(value))
+    return repr(value)
+
+
+def _serial_to_text(raw: str, date1904: bool) -> str:
+    value = float(raw)
+    if date1904:
+        base = dt.datetime(1904, 1, 1)
+    else:
+        # Serial 60 is the fictitious 1900-02-29; later serials count it.
+        base = dt.datetime(1899, 12, 31) if value < 60 else dt.datetime(1899, 12, 30)
+    stamp = base + dt.timedelta(days=value)
+    stamp = stamp.replace(microsecond=0) + dt.timedelta(seconds=round(stamp.microsecond / 1e6))
+    return stamp.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _date_styles(archive: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date."""
+    if "xl/styles.xml" not in archive.namelist():
+        return set()
+    root = ET.fromstring(archive.read("xl/styles.xml"))
+    custom = {}
+    for fmt in root.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dy]", code) or re.search(r"h.*m|m.*s", code))
+    styles = set()
+    for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in BUILTIN_DATE_FORMATS or custom.get(fid, False):
+            styles.add(i)
+    return styles
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, bool]:
+    book = ET.fromstring(archive.read("xl/workbook.xml"))
+    pr = book.find("m:workbookPr", _NS)
+    date1904 = pr is not None and pr.get("date1904", "0") in ("1", "true")
+    first = book.find("m:sheets/m:sheet", _NS)
+    rid = first.get(_REL)
+    rels = ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return (target if target.startswith("xl/") else f"xl/{target}"), date1904
+    raise KeyError("first sheet not found")
+
+
+def decode_workbook(content: bytes, columns: Sequence[str] | None = None) -> Iterator[tuple]:
+    """Yield ``(sheet_row, date_cell, ticket_ref, exception, other)`` for each data line.
+
+    ``sheet_row`` is the line number in the sheet (the header is line 1).
+    """
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in archive.namelist():
+        strings = ET.fromstring(archive.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in strings.iterfind("m:si", _NS)]
+    sheet_path, date1904 = _first_sheet(archive)
+    date_styles = _date_styles(archive)
+    sheet = ET.fromstring(archive.read(sheet_path))
+
+    def cell_text(c) -> str | None:
+        kind = c.get("t", "n")
+        if kind == "inlineStr":
+            node = c.find("m:is", _NS)
+            text = _text(node) if node is not None else ""
+        else:
+            v = c.find("m:v", _NS)
+            if v is None or v.text is None:
+                return None
+            if kind == "s":
+                text = shared[int(v.text)]
+            elif kind == "e":
+                return None
+            elif kind == "b":
+                text = "True" if v.text == "1" else "False"
+            elif kind in ("str", "d"):
+                text = v.text
+            elif int(c.get("s", "0")) in date_styles:
+                text = _serial_to_text(v.text, date1904)
+            else:
+                text = _number_text(v.text)
+        return None if text in MISSING_MARKERS else text
+
+    header: dict[int, str] | None = None
+    wanted = None if columns is None else set(columns)
+    for row in sheet.iterfind("m:sheetData/m:row", _NS):
+        line = int(row.get("r"))
+        cells = {}
+        for position, c in enumerate(row.iterfind("m:c", _NS)):
+            ref = c.get("r")
+            cells[_column_index(ref) if ref else position] = cell_text(c)
+        if header is None:
+            header = {i: (v or "").strip() for i, v in cells.items()}
+            continue
+        named = {h: cells.get(i) for i, h in header.items() if h}
+        other = {
+            k: v for k, v in named.items()
+            if k not in _TARGETS and (wanted is None or k in wanted)
+        }
+        if all(v is None for v in named.values()):
+            continue
+        yield (line, named.get(_DATE_HEADER), named.get(_TICKET_HEADER), named.get(_EXCEPTION_HEADER), other)
+
+
+def _decoder(columns):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            times = batch.column("modificationTime").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for path, when, content in zip(paths, times, contents):
+                try:
+                    rows = list(decode_workbook(content, columns))
+                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError) as exc:
+                    raise WorkbookError(f"cannot read workbook {path}: {exc}") from exc
+                if not rows:
+                    continue
+                stamp = when.replace(tzinfo=None) if when is not None else None
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([path] * len(rows), pa.string()),
+                        pa.array([r[0] for r in rows], pa.int32()),
+                        pa.array([stamp] * len(rows), pa.timestamp("us")),
+                        pa.array([r[1] for r in rows], pa.string()),
+                        pa.array([r[2] for r in rows], pa.string()),
+                        pa.array([r[3] for r in rows], pa.string()),
+                        pa.array([list(r[4].items()) for r in rows], pa.map_(pa.string(), pa.string())),
+                    ],
+                    schema=_ARROW,
+                )
+    return decode
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Decode every ``.xlsx`` file under ``path`` into snapshot rows (see module docstring).
+
+    Required headers missing from a workbook give NULL columns; use
+    :func:`backlogflow.operators.quality.header_problems` on the deliveries
+    to report them.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "modificationTime", "content")
+    )
+    return files.mapInArrow(_decoder(list(columns) if columns is not None else None), WORKBOOK_ROWS)
+
+
+def workbook_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Per workbook under ``path``: its first sheet's header line, NULL when unreadable."""
+
+    @F.udf(T.ArrayType(T.StringType()))
+    def header_of(content):
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            sheet_path, _ = _first_sheet(archive)
+            shared = []
+            if "xl/sharedStrings.xml" in archive.namelist():
+                strings = ET.fromstring(archive.read("xl/sharedStrings.xml"))
+                shared = [_text(si) for si in strings.iterfind("m:si", _NS)]
+            sheet = ET.fromstring(archive.read(sheet_path))
+            first = sheet.find("m:sheetData/m:row", _NS)
+            if first is None:
+                return []
+            out = []
+            for c in first.iterfind("m:c", _NS):
+                if c.get("t") == "s":
+                    out.append(shared[int(c.find("m:v", _NS).text)])
+                elif c.get("t") == "inlineStr":
+                    out.append(_text(c.find("m:is", _NS)))
+                else:
+                    v = c.find("m:v", _NS)
+                    out.append(v.text if v is not None else "")
+            return out
+        except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError):
+            return None
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    return files.select(
+        F.col("path").alias("extract_file"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+        F.col("length").alias("size_bytes"),
+        header_of("content").alias("headers"),
+    )
+

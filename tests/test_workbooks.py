@@ -1,0 +1,94 @@
+"""The workbook reader: cell cases, first sheet only, headers, round trip."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from backlogflow.operators.flow import daily_flow
+from backlogflow.operators.calendar import overrides_frame
+from backlogflow.sources.tables import dated_rows
+from backlogflow.sources.workbooks import WorkbookError, read_workbooks, workbook_headers
+from tests.xlsx_writer import write_xlsx
+
+HEADER = ["Date", "Référence du ticket", "Exception"]
+
+
+def _rows(df):
+    return sorted(
+        (r["sheet_row"], r["date_cell"], r["ticket_ref"], r["exception"], dict(r["other"] or {}))
+        for r in df.collect()
+    )
+
+
+def test_cell_cases(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-")
+    serial_2025_12_16 = (dt.date(2025, 12, 16) - dt.date(1899, 12, 30)).days
+    write_xlsx(os.path.join(folder, "a.xlsx"), [
+        [
+            ["Référence du ticket ", "Statut", "Date", "Exception"],
+            [123, "ouvert", ("date", serial_2025_12_16), ("rich", ["Time", "out"])],
+            ["T2", None, "2025-12-16 00:00:00", ("error", "#N/A")],
+            ["NA", "n/a", ("date", serial_2025_12_16 + 0.5), "Auth"],
+            [None, None, None, None],
+            ["T4", "x", "16/12/2025", "null"],
+        ],
+        [["Date"], ["ignored second sheet"]],
+    ])
+    got = _rows(read_workbooks(spark, folder))
+    assert got == [
+        (2, "2025-12-16 00:00:00", "123", "Timeout", {"Statut": "ouvert"}),
+        (3, "2025-12-16 00:00:00", "T2", None, {"Statut": None}),
+        (4, "2025-12-16 12:00:00", None, "Auth", {"Statut": None}),
+        (6, "16/12/2025", "T4", None, {"Statut": "x"}),
+    ]
+    only = _rows(read_workbooks(spark, folder, columns=[]))
+    assert [r[4] for r in only] == [{}, {}, {}, {}]
+
+
+def test_1904_dates_and_inline_strings(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-")
+    serial = (dt.date(2026, 2, 1) - dt.date(1904, 1, 1)).days
+    write_xlsx(os.path.join(folder, "b.xlsx"), [[HEADER, [("date", serial), "T1", "X"]]],
+               date1904=True, inline=True)
+    assert _rows(read_workbooks(spark, folder)) == [(2, "2026-02-01 00:00:00", "T1", "X", {})]
+
+
+def test_corrupt_file_names_the_file(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-")
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
+        f.write(b"not a zip archive")  # made up for the test: an unreadable delivery
+    with pytest.raises(Exception, match="broken.xlsx"):
+        read_workbooks(spark, folder).collect()
+    headers = workbook_headers(spark, folder).collect()
+    assert headers[0]["headers"] is None
+    assert WorkbookError.__mro__[1] is ValueError
+
+
+def test_round_trip_of_snapshot_rows(spark, tables_root):
+    """Rows written as one workbook per extract come back with the same flow."""
+    source = spark.read.parquet(f"{tables_root}/sf0.001/snapshot_rows.parquet")
+    sample = source.where(F.col("extract_file").startswith("S000-APP00/backlog_202511")).orderBy(
+        "extract_file", "loaded_at", "sheet_row"
+    ).collect()
+    folder = tempfile.mkdtemp(prefix="xlsx-")
+    by_file = {}
+    for r in sample:
+        by_file.setdefault(r["extract_file"], []).append(r)
+    for name, rows in by_file.items():
+        body = [[r["date_cell"], r["ticket_ref"], r["exception"], r["priority"]] for r in rows]
+        write_xlsx(os.path.join(folder, name.replace("/", "_")), [[HEADER + ["Priorité"]] + body])
+    back = read_workbooks(spark, folder)
+    assert back.count() == sum(
+        1 for r in sample if any(v is not None for v in (r["date_cell"], r["ticket_ref"], r["exception"], r["priority"]))
+    )
+    original = dated_rows(spark.createDataFrame(sample, source.schema)).select("snapshot_date", "ticket_ref")
+    decoded = dated_rows(back.select("date_cell", "ticket_ref", "exception")).select("snapshot_date", "ticket_ref")
+    overrides = overrides_frame(spark)
+    a = sorted(daily_flow(original, overrides, shift=False).collect())
+    b = sorted(daily_flow(decoded, overrides, shift=False).collect())
+    assert a == b

@@ -1,0 +1,76 @@
+"""A minimal ``.xlsx`` writer for building test workbooks (test helper only)."""
+
+from __future__ import annotations
+
+import zipfile
+from xml.sax.saxutils import escape
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def _col(i: int) -> str:
+    name = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        name = chr(65 + r) + name
+    return name
+
+
+def _cell(ref: str, value, shared: list[str], inline: bool) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, tuple):
+        kind, raw = value
+        if kind == "date":
+            return f'<c r="{ref}" s="1"><v>{raw}</v></c>'
+        if kind == "error":
+            return f'<c r="{ref}" t="e"><v>{escape(raw)}</v></c>'
+        if kind == "rich":
+            runs = "".join(f"<r><t>{escape(p)}</t></r>" for p in raw)
+            return f'<c r="{ref}" t="inlineStr"><is>{runs}</is></c>'
+        if kind == "blank":
+            return f'<c r="{ref}"/>'
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    if inline:
+        return f'<c r="{ref}" t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
+    shared.append(str(value))
+    return f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>'
+
+
+def _sheet(rows, shared, inline) -> str:
+    lines = []
+    for r, row in enumerate(rows, start=1):
+        cells = "".join(_cell(f"{_col(c)}{r}", v, shared, inline) for c, v in enumerate(row))
+        lines.append(f'<row r="{r}">{cells}</row>')
+    return (f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}">'
+            f'<sheetData>{"".join(lines)}</sheetData></worksheet>')
+
+
+def write_xlsx(path: str, sheets: list[list[list]], date1904: bool = False, inline: bool = False) -> None:
+    """Write ``sheets`` (each a list of rows, the first row a header) to ``path``.
+
+    Cell values: str, int or float, None (omitted), or tuples ('date', serial),
+    ('error', '#N/A'), ('rich', [parts]), ('blank', None).
+    """
+    shared: list[str] = []
+    bodies = [_sheet(rows, shared, inline) for rows in sheets]
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
+        names = "".join(
+            f'<sheet name="Feuille{i + 1}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i in range(len(sheets))
+        )
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<?xml version="1.0"?><workbook xmlns="{_MAIN}" xmlns:r="{_RELS}">{pr}<sheets>{names}</sheets></workbook>')
+        rels = "".join(
+            f'<Relationship Id="rId{i + 1}" Type="{_RELS}/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
+            for i in range(len(sheets))
+        )
+        z.writestr("xl/_rels/workbook.xml.rels", f'<?xml version="1.0"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        for i, body in enumerate(bodies):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", body)
+        items = "".join(f"<si><t>{escape(s)}</t></si>" for s in shared)
+        z.writestr("xl/sharedStrings.xml", f'<?xml version="1.0"?><sst xmlns="{_MAIN}">{items}</sst>')
+        z.writestr("xl/styles.xml", f'<?xml version="1.0"?><styleSheet xmlns="{_MAIN}"><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
