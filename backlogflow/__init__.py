@@ -11,3 +11,18 @@ runs; nothing gathers a table on the driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's Python functions (UDF bodies, the workbook decoder)
+    to executors by value, so workers need not have the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
