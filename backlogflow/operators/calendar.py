@@ -106,15 +106,19 @@ def with_previous_date(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+_TARGETS = "array<struct<_target:date,_is_current:boolean>>"
+
+
 def successor_adjustments(overrides: DataFrame) -> DataFrame:
     """Dates whose business successors differ from "the next day".
 
-    ``_extra``: override days whose predecessor is this date; ``_blocked``:
-    the next day is an override day, so it does not follow this date.  At most
-    two rows per override.
+    ``_extra``: the (target, is-current) entries for override days whose
+    predecessor is this date; ``_blocked``: the next day is an override day,
+    so it does not follow this date.  At most two rows per override; the
+    entries are built here, once, so rows only concatenate them.
     """
     extra = overrides.groupBy(F.col("previous_day").alias("_source")).agg(
-        F.collect_list("day").alias("_extra")
+        F.collect_list(F.struct(F.col("day").alias("_target"), F.lit(False).alias("_is_current"))).alias("_extra")
     )
     blocked = overrides.select(F.date_sub("day", 1).alias("_source"), F.lit(True).alias("_blocked")).distinct()
     return extra.join(blocked, "_source", "full")
@@ -128,22 +132,22 @@ def tag_comparisons(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     d (the next day unless that day is overridden, plus every override day
     whose predecessor is d).  The successors come from a broadcast table of
     the overrides, so the data is read once; targets without rows of their own
-    simply never show a current row.
+    simply never show a current row.  Per row this is a hash probe and a
+    small array, all inside generated code.
     """
     adj = F.broadcast(successor_adjustments(overrides))
     joined = rows.join(adj, rows[DATE] == adj["_source"], "left")
     d = rows[DATE]
     current = F.array(F.struct(d.alias("_target"), F.lit(True).alias("_is_current")))
-    following = F.when(F.coalesce(F.col("_blocked"), F.lit(False)), F.array().cast(
-        "array<struct<_target:date,_is_current:boolean>>"
-    )).otherwise(F.array(F.struct(F.date_add(d, 1).alias("_target"), F.lit(False).alias("_is_current"))))
-    extra = F.coalesce(
-        F.transform("_extra", lambda t: F.struct(t.alias("_target"), F.lit(False).alias("_is_current"))),
-        F.array().cast("array<struct<_target:date,_is_current:boolean>>"),
-    )
-    return joined.select(
-        *[rows[c] for c in rows.columns], F.inline(F.concat(current, following, extra))
+    following = F.array(F.struct(F.date_add(d, 1).alias("_target"), F.lit(False).alias("_is_current")))
+    targets = F.when(F.col("_source").isNull(), F.concat(current, following)).otherwise(
+        F.concat(
+            current,
+            F.when(F.col("_blocked").isNull(), following).otherwise(F.array().cast(_TARGETS)),
+            F.coalesce(F.col("_extra"), F.array().cast(_TARGETS)),
+        )
     )
+    return joined.select(*[rows[c] for c in rows.columns], F.inline(targets))
 
 
 def snapshot_gaps(rows: DataFrame, overrides: DataFrame) -> DataFrame:
