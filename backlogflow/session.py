@@ -75,12 +75,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used for intermediate results that a job reads more than once (a day's
     slice, per-exception counts, tickets' last rows): later steps read the
-    checkpoint in the shared folder instead of rescanning the source, and a
-    lost executor does not force recomputation from the raw files.
+    written table instead of rescanning the source, the lineage is cut, and a
+    lost executor does not force recomputation from the raw files.  Writing a
+    table is one pass, where an RDD checkpoint would compute the data twice;
+    the read-back also gives the optimizer real sizes for join planning.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
