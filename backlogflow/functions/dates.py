@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Accepted shapes of the Date cell: ISO day, optionally followed by a time of
 # day after a space or a 'T'; or day/month/year.
@@ -46,3 +47,21 @@ def date_label(col, style: str = "short") -> Column:
     if style not in ("short", "iso"):
         raise ValueError(f"unknown date label style {style!r}")
     return F.date_format(_col(col), "dd-MM" if style == "short" else "yyyy-MM-dd")
+
+
+def to_snapshot_date(col, data_type: T.DataType, formats=()) -> Column:
+    """A source column of any date-like type as a calendar date (time of day removed).
+
+    Dates pass through, timestamps lose their time, text is read like the
+    Date cell (:func:`parse_date_cell`) and then, if that fails, with each of
+    ``formats`` (Spark datetime patterns) in turn.  Unreadable values give NULL.
+    """
+    c = _col(col)
+    if isinstance(data_type, T.DateType):
+        return c
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(c)
+    if isinstance(data_type, T.StringType):
+        tries = [parse_date_cell(c)] + [F.to_date(F.try_to_timestamp(c, F.lit(f))) for f in formats]
+        return F.coalesce(*tries)
+    raise TypeError(f"cannot read dates from a {data_type.simpleString()} column")

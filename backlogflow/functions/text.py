@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Charts show at most this many characters of an exception before "...".
 LABEL_LENGTH = 60
@@ -33,3 +34,19 @@ def file_day_of(extract_file) -> Column:
     """Day named in an extract file name: the yyyyMMdd after 'backlog_'."""
     digits = F.regexp_extract(_col(extract_file), r"backlog_(\d{8})", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def ticket_key(col, data_type: T.DataType) -> Column:
+    """A ticket reference of any type as text, compared exactly afterwards.
+
+    Text passes through unchanged (no trimming, case kept).  Whole numbers
+    read as floating point print without a decimal part (``123``, not
+    ``123.0`` or ``1.23E2``); integers print as they are.  NULL stays NULL.
+    """
+    c = _col(col)
+    if isinstance(data_type, T.StringType):
+        return c
+    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        whole = (c == F.floor(c)) & (F.abs(c) < F.lit(2.0 ** 53))
+        return F.when(whole, c.cast("long").cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backlogflow.functions.dates import to_snapshot_date
+from backlogflow.functions.text import ticket_key
 from backlogflow.operators.flow import as_date
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
@@ -20,19 +22,31 @@ REQUIRED = (DATE, TICKET, EXCEPTION)
 
 
 def select_snapshot_columns(df: DataFrame, mapping: Mapping[str, str] | None = None,
-                            keep_extra: bool = True) -> DataFrame:
-    """Rename source columns to the snapshot schema and check the required ones.
+                            keep_extra: bool = True, date_formats=()) -> DataFrame:
+    """Rename source columns to the snapshot schema, check and type the required ones.
 
     ``mapping`` maps source column names to snapshot names.  All missing
     required columns are reported together, in date, ticket, exception order.
+    The date becomes a calendar date (:func:`to_snapshot_date`, trying
+    ``date_formats`` for text) and the ticket reference text
+    (:func:`ticket_key`).  ``keep_extra=False`` keeps only the snapshot
+    columns and any arrival columns.
     """
     mapping = dict(mapping or {})
-    renamed = [F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns]
     names = [mapping.get(c, c) for c in df.columns]
     missing = [c for c in REQUIRED if c not in names]
     if missing:
         raise ValueError("missing required columns: " + ", ".join(missing))
-    out = df.select(*renamed)
+    types = dict(zip(names, (f.dataType for f in df.schema.fields)))
+    cols = []
+    for source, name in zip(df.columns, names):
+        c = F.col(f"`{source}`")
+        if name == DATE:
+            c = to_snapshot_date(c, types[name], date_formats)
+        elif name == TICKET:
+            c = ticket_key(c, types[name])
+        cols.append(c.alias(name))
+    out = df.select(*cols)
     if not keep_extra:
         out = out.select(*REQUIRED, *[c for c in ARRIVAL if c in names])
     return out
