@@ -34,8 +34,22 @@ def date_cell_parsing(raw: DataFrame) -> DataFrame:
 
 
 def double_loaded_rows(raw: DataFrame) -> DataFrame:
-    """Per delivery, how many rows are extra whole copies of another row."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    """Per delivery, how many rows are extra whole copies of another row.
+
+    Copies share file, load time and sheet line, so rows are grouped on those
+    three plus a 64-bit hash of every other column and its NULL flag:
+    the shuffle carries four narrow columns instead of whole rows, which
+    matters when a free-text comment runs to thousands of characters.
+    """
+    key = ["extract_file", "loaded_at", "sheet_row"]
+    rest = [c for c in raw.columns if c not in key]
+    digest = F.xxhash64(*[x for c in rest for x in (F.col(c), F.col(c).isNull())]) if rest else F.lit(0)
+    copies = (
+        raw.select(*key, digest.alias("_h"))
+        .groupBy(*key, "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
     return copies.groupBy("extract_file", "loaded_at").agg(
         F.sum(F.col("_n") - 1).cast("long").alias("copied_rows")
     )
