@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlogflow.operators.calendar import tag_comparisons
+from backlogflow.operators.skew import salted_join
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
@@ -97,19 +98,22 @@ def snapshot_pair(rows: DataFrame, day, previous) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _ticket_ids(df: DataFrame, ticket: str) -> DataFrame:
-    return df.select(F.col(ticket).alias("_other")).distinct()
+def new_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET,
+                salts: int = 32, hot_fraction: float = 0.001, min_hot_rows: int = 100_000) -> DataFrame:
+    """Rows of ``current`` whose ticket has no row in ``previous`` (null-safe).
 
-
-def new_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET) -> DataFrame:
-    """Rows of ``current`` whose ticket has no row in ``previous`` (null-safe)."""
-    ids = _ticket_ids(previous, ticket)
-    return current.join(ids, current[ticket].eqNullSafe(ids["_other"]), "left_anti")
+    A null-safe anti join against the distinct tickets of ``previous``; the
+    rows of a reference holding more than ``hot_fraction`` of ``current``
+    (and ``min_hot_rows``) are spread over ``salts`` tasks
+    (:func:`backlogflow.operators.skew.salted_join`).
+    """
+    return salted_join(current, previous.select(ticket), ticket, "left_anti",
+                       salts, hot_fraction, min_hot_rows)
 
 
-def treated_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET) -> DataFrame:
+def treated_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET, **skew) -> DataFrame:
     """Rows of ``previous`` whose ticket has no row in ``current``; they keep their date."""
-    return new_tickets(current, previous, ticket)
+    return new_tickets(current, previous, ticket, **skew)
 
 
 def with_exception_frequency(rows: DataFrame, exception: str = EXCEPTION) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Joins that stay balanced when one key carries a large share of the rows.
+
+A placeholder ticket reference can hold a third of a day's rows.  In a
+shuffle join all rows of one key meet in one task, so that task would do a
+third of the work.  Here the hot keys are found first (keys holding more
+than ``fraction`` of the rows; there are at most ``1 / fraction`` of them, so
+the list is safe to broadcast), the rows of a hot key are spread over
+``salts`` sub-keys by a hash of the row, and the other side's rows for that
+key are repeated once per sub-key.  Cold keys join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.001, min_rows: int = 100_000) -> DataFrame:
+    """Keys holding more than ``max(fraction * rows, min_rows)`` rows (at most 1/fraction keys)."""
+    total = df.count()
+    threshold = max(int(total * fraction), min_rows)
+    return (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > threshold)
+        .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    )
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salts: int = 32,
+                fraction: float = 0.001, min_rows: int = 100_000) -> DataFrame:
+    """``left`` joined to ``right`` on null-safe equality of ``key``, with hot keys salted.
+
+    ``how`` is 'left_anti' or 'left_semi' (the result has ``left``'s
+    columns).  The salt of a left row is a hash of its values, so a retried
+    task assigns the same sub-keys.
+    """
+    if how not in ("left_anti", "left_semi"):
+        raise ValueError("salted_join supports 'left_anti' and 'left_semi'")
+    hot = F.broadcast(hot_keys(left, key, fraction, min_rows))
+    lhot = left.join(hot, left[key].eqNullSafe(hot["_hot_key"]), "left")
+    salted_left = lhot.select(
+        *[left[c] for c in left.columns],
+        F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int").alias("_salt"),
+    )
+    rkeys = right.select(F.col(key).alias("_rkey")).distinct()
+    rhot = rkeys.join(hot, rkeys["_rkey"].eqNullSafe(hot["_hot_key"]), "left")
+    salted_right = rhot.select(
+        "_rkey",
+        F.explode(
+            F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_rsalt"),
+    )
+    cond = salted_left[key].eqNullSafe(salted_right["_rkey"]) & (salted_left["_salt"] == salted_right["_rsalt"])
+    return salted_left.join(salted_right, cond, how).drop("_salt")

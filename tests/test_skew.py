@@ -1,0 +1,45 @@
+"""Salted joins give the same rows as plain joins, with hot keys spread out."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from backlogflow.operators import flow
+from backlogflow.operators.skew import hot_keys, salted_join
+
+
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_salted_anti_and_semi_joins_match_plain_joins(spark):
+    # made up for the test: one placeholder reference holds most rows, plus a NULL reference
+    left = spark.createDataFrame(
+        [(i, "HOT" if i % 3 else f"T{i % 7}") for i in range(300)] + [(1000, None), (1001, None)],
+        "n int, ticket_ref string",
+    )
+    right = spark.createDataFrame([("HOT",), ("T1",), (None,), ("T5",)], "ticket_ref string")
+    ids = right.select(F.col("ticket_ref").alias("_other")).distinct()
+    plain_anti = left.join(ids, left["ticket_ref"].eqNullSafe(ids["_other"]), "left_anti")
+    plain_semi = left.join(ids, left["ticket_ref"].eqNullSafe(ids["_other"]), "left_semi")
+    assert [r["_hot_key"] for r in hot_keys(left, "ticket_ref", 0.1, 10).collect()] == ["HOT"]
+    anti = salted_join(left, right, "ticket_ref", "left_anti", salts=8, fraction=0.1, min_rows=10)
+    semi = salted_join(left, right, "ticket_ref", "left_semi", salts=8, fraction=0.1, min_rows=10)
+    assert _rows(anti) == _rows(plain_anti)
+    assert _rows(semi) == _rows(plain_semi)
+    assert anti.columns == left.columns
+
+
+def test_new_tickets_with_and_without_salting(spark, tables_root):
+    from backlogflow.plans.common import snapshot
+
+    rows = snapshot(spark, f"{tables_root}/odd").select(
+        "snapshot_date", "ticket_ref", "exception", "extract_file", "sheet_row", "loaded_at")
+    prev, cur = flow.snapshot_pair(rows, "2026-01-15", "2026-01-14")
+    plain = flow.new_tickets(prev, cur)
+    salted = flow.new_tickets(prev, cur, salts=4, hot_fraction=0.01, min_hot_rows=3)
+    assert _rows(salted) == _rows(plain)
+    assert _rows(flow.treated_tickets(prev, cur, salts=4, hot_fraction=0.01, min_hot_rows=3)) == _rows(
+        flow.treated_tickets(prev, cur))
