@@ -89,28 +89,51 @@ def _multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return joined.groupBy("from_exception", "to_exception").agg(F.sum(F.col("_p") * F.col("_q")).alias("probability"))
 
 
-def steady_state(transitions: DataFrame, squarings: int = 12) -> DataFrame:
+def _mix(start: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The distribution ``start`` (``_from``, ``_w``) after one application of ``matrix``."""
+    joined = start.join(matrix, start["_from"].eqNullSafe(matrix["from_exception"]))
+    return joined.groupBy(F.col("to_exception").alias(EXCEPTION)).agg(
+        F.sum(F.col("_w") * F.col("probability")).alias("steady_share")
+    )
+
+
+def steady_state(transitions: DataFrame, squarings: int = 10, tolerance: float = 1e-7,
+                 min_squarings: int | None = None) -> DataFrame:
     """Long-run share of the staying backlog per exception.
 
     Starting from the observed mix of exceptions (the ``from`` side of all
-    moves), the transition matrix is applied repeatedly: ``squarings``
-    repeated squarings give the matrix to the power 2**squarings (4096 steps
-    by default), each squaring one join and aggregation over at most
-    exceptions**2 entries, checkpointed to keep the lineage short.  NULL
-    (no exception) is a state of its own.
+    moves), the transition matrix is applied repeatedly by repeated squaring:
+    after k squarings the mix has moved 2**k steps (1024 by default).  With
+    ``min_squarings`` below ``squarings`` it checks, from that squaring on,
+    whether two successive mixes differ by less than ``tolerance`` in every
+    share and stops early if so.  The work depends on the number of distinct
+    exceptions, not on the number of rows.  Each squaring is one join and aggregation over at
+    most exceptions**2 entries, written to the shared folder to cut the
+    lineage.  NULL (no exception) is a state of its own.
     """
-    matrix = materialize(transition_matrix(transitions))
-    for _ in range(squarings):
-        matrix = materialize(_multiply(matrix, matrix))
     start = transitions.groupBy("from_exception").agg(F.sum("moves").alias("_m"))
-    start = start.select(
+    start = materialize(start.select(
         F.col("from_exception").alias("_from"),
         (F.col("_m") / F.sum("_m").over(Window.partitionBy())).alias("_w"),
-    )
-    joined = start.join(matrix, start["_from"].eqNullSafe(matrix["from_exception"]))
-    return joined.groupBy(F.col("to_exception").alias(EXCEPTION)).agg(
-        F.sum(F.col("_w") * F.col("probability")).alias("steady_share")
-    )
+    ).coalesce(1))
+    matrix = materialize(transition_matrix(transitions).coalesce(1))
+    min_squarings = squarings if min_squarings is None else min_squarings
+    previous = None
+    for k in range(1, squarings + 1):
+        matrix = materialize(_multiply(matrix, matrix).coalesce(1))
+        if k < min_squarings and k < squarings:
+            continue
+        current = materialize(_mix(start, matrix).coalesce(1))
+        if previous is not None:
+            change = current.join(
+                previous.withColumnRenamed("steady_share", "_before"), EXCEPTION, "full"
+            ).select(
+                F.max(F.abs(F.coalesce("steady_share", F.lit(0.0)) - F.coalesce("_before", F.lit(0.0))))
+            ).first()[0]
+            if change is None or change < tolerance:
+                return current
+        previous = current
+    return previous
 
 
 def daily_backlog(rows: DataFrame) -> DataFrame:
@@ -166,7 +189,8 @@ def backlog_forecast(rows: DataFrame, horizon: int = 14, history_days: int | Non
     )
 
 
-def treatment_examples(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+def treatment_examples(rows: DataFrame, overrides: DataFrame,
+                       features: DataFrame | None = None) -> DataFrame:
     """One example per (ticket, date d) present on a date's predecessor: was it treated on d?
 
     Features are taken from the ticket's rows on the predecessor date p: its
@@ -181,7 +205,7 @@ def treatment_examples(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     examples = with_previous_date(examples.withColumnRenamed("_d", DATE), overrides).select(
         TICKET, F.col(DATE).alias("outcome_date"), F.col("previous_date").alias(DATE), "treated"
     )
-    return _attach(examples, ticket_features(rows, overrides))
+    return _attach(examples, features if features is not None else ticket_features(rows, overrides))
 
 
 def _attach(examples: DataFrame, features: DataFrame) -> DataFrame:
@@ -263,11 +287,11 @@ def treatment_likelihood(rows: DataFrame, overrides: DataFrame, prior_weight: fl
     smoothed treatment rates by exception and stay age, backing off to
     coarser features when a combination is rare.
     """
-    examples = materialize(treatment_examples(rows, overrides))
+    features = materialize(ticket_features(rows, overrides))
+    examples = materialize(treatment_examples(rows, overrides, features))
     base_rate = examples.agg(F.avg("treated")).first()[0] or 0.0
     rates = fit_treatment_rates(examples, base_rate, prior_weight)
-    features = ticket_features(rows, overrides)
-    last_day = rows.agg(F.max(DATE)).first()[0]
+    last_day = features.agg(F.max(DATE)).first()[0]
     candidates = features.where(F.col(DATE) == F.lit(last_day))
     return score_treatment(candidates, rates, base_rate).select(
         TICKET, DATE, EXCEPTION, "queue", "priority", "age_days", "likelihood"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backlogflow.operators import history, models
 from backlogflow.plans.common import overrides, raw_rows, snapshot
+from backlogflow.session import materialize
 
 
 def exception_label_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def exception_transition_steady_state(spark: SparkSession, tables_dir: str,
                                       squarings: int = 10) -> DataFrame:
     """Long-run share of the staying backlog per exception."""
     moves = history.exception_transitions(snapshot(spark, tables_dir), overrides(spark, tables_dir))
-    return models.steady_state(moves, squarings)
+    return models.steady_state(materialize(moves), squarings)
 
 
 def backlog_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
