@@ -233,3 +233,34 @@ def as_date(value) -> dt.date:
         return dt.date.fromisoformat(str(value)[:10])
     except ValueError as exc:
         raise ValueError(f"invalid date {value!r}") from exc
+
+
+def weekly_flow(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The unshifted flow rolled up per ISO week (weeks start on Monday).
+
+    ``snapshots``: observed dates in the week; ``treated_count`` and
+    ``new_count``: sums of the daily counts; ``open_at_end``: distinct tickets
+    on the week's last observed date.  One row per week with rows, built from
+    the per-date flow (one row per date).
+    """
+    daily = daily_flow(rows, overrides, shift=False)
+    week = F.date_trunc("week", F.col(DATE)).cast("date")
+    return daily.groupBy(week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("treated_count").cast("long").alias("treated_count"),
+        F.sum("new_count").cast("long").alias("new_count"),
+        F.max_by("ticket_count", DATE).cast("long").alias("open_at_end"),
+        F.max(DATE).alias("last_snapshot"),
+    )
+
+
+def exception_backlog(rows: DataFrame) -> DataFrame:
+    """Open tickets per date and exception: distinct tickets with a row carrying it.
+
+    NULL references count as one ticket and NULL exceptions are a group of
+    their own, so the chart's stacks add up to the backlog when each ticket
+    has one exception per day.
+    """
+    return rows.groupBy(DATE, EXCEPTION, TICKET).agg(F.count(F.lit(1)).alias("_n")).groupBy(
+        DATE, EXCEPTION
+    ).agg(F.count(F.lit(1)).alias("open_tickets"))

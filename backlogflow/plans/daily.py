@@ -137,6 +137,16 @@ def flow_by_exception(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow.flow_by_exception(snapshot(spark, tables_dir), overrides(spark, tables_dir))
 
 
+def weekly_backlog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unshifted flow per ISO week: snapshots, new and treated sums, open tickets at week end."""
+    return flow.weekly_flow(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def exception_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open tickets per date and exception, for a stacked backlog chart."""
+    return flow.exception_backlog(snapshot(spark, tables_dir))
+
+
 def run_daily_analysis(spark: SparkSession, rows: DataFrame, overrides_df: DataFrame, day,
                        out_dir: str, previous=None, rule_previous=None,
                        fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -75,6 +75,8 @@ JOBS = {
     "exception_transitions": history.exception_transitions,
     "ingest_extract_deliveries": ingest.ingest_extract_deliveries,
     "incremental_flow_update": incremental.incremental_flow_update,
+    "weekly_backlog_summary": daily.weekly_backlog_summary,
+    "exception_backlog": daily.exception_backlog,
 }
 
 # Statements of the stream jobs; those jobs are checked where their arrivals are staged.
