@@ -11,7 +11,7 @@ from backlogflow.operators import categories, snapshots
 from backlogflow.plans.common import raw_rows, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize, run_folder
-from backlogflow.sinks.reports import write_table
+from backlogflow.sinks.reports import write_tables
 from backlogflow.sources.tables import snapshot_rows_with_date
 
 LAST_ROW_COLUMNS = (TICKET, DATE, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
@@ -102,7 +102,9 @@ def dashboard_report(spark: SparkSession, tables_dir: str, n: int = 10,
     out = (out_dir or run_folder(spark, "dashboard")).rstrip("/")
     rows = snapshot(spark, tables_dir)
     last = materialize(snapshots.latest_per_ticket(rows.select(*LAST_ROW_COLUMNS), "date"))
-    write_table(snapshots.daily_ticket_counts(rows), f"{out}/backlog")
-    write_table(categories.top_exceptions(last, n), f"{out}/top_exceptions")
-    write_table(categories.top_exception_trend(last, n), f"{out}/trend")
+    write_tables({
+        f"{out}/backlog": snapshots.daily_ticket_counts(rows),
+        f"{out}/top_exceptions": categories.top_exceptions(last, n),
+        f"{out}/trend": categories.top_exception_trend(last, n),
+    })
     return spark.read.parquet(f"{out}/top_exceptions")

@@ -8,6 +8,7 @@ the executors, so no report passes through the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
+    """Write several independent tables at once, ``{path: df}``.
+
+    Each write is its own Spark job; submitting them from a few driver threads
+    lets the scheduler run their tasks side by side instead of one report
+    table after the other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {path: pool.submit(write_table, df, path, fmt) for path, df in tables.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def _day(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
@@ -41,10 +54,12 @@ def write_daily_report(summary: DataFrame, new: DataFrame, treated: DataFrame,
     shifted flow of every date).
     """
     folder = f"{out_dir.rstrip('/')}/analyse_tickets_{_day(day)}"
-    write_table(summary, f"{folder}/summary", fmt)
-    write_table(new, f"{folder}/new_tickets", fmt)
-    write_table(treated, f"{folder}/treated_tickets", fmt)
-    write_table(all_dates, f"{folder}/all_dates_summary", fmt)
+    write_tables({
+        f"{folder}/summary": summary,
+        f"{folder}/new_tickets": new,
+        f"{folder}/treated_tickets": treated,
+        f"{folder}/all_dates_summary": all_dates,
+    }, fmt)
     return folder
 
 
