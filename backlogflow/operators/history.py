@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backlogflow.functions.text import queue_of
 from backlogflow.operators.calendar import tag_comparisons, with_previous_date
 from backlogflow.operators.flow import observed_targets, ticket_status
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
@@ -165,3 +166,22 @@ def new_ticket_alerts(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     return new.join(
         smallest, (new[DATE] == smallest[DATE]) & new[TICKET].eqNullSafe(smallest[TICKET])
     ).select(new[DATE], new[TICKET], smallest[EXCEPTION])
+
+
+def queue_transfers(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Tickets that moved from one queue's extract to another's between snapshots.
+
+    A ticket moves from queue a to queue b on date d when all its rows on
+    pred(d) are in a's extracts and all its rows on d are in b's, a != b.
+    One row per (date, from_queue, to_queue) with the number of tickets.
+    """
+    per_day = rows.groupBy(DATE, TICKET).agg(
+        F.array_sort(F.collect_set(queue_of("extract_file"))).alias("_queues")
+    )
+    paired = _pair_with_predecessor(per_day, overrides, "_queues")
+    moved = paired.where(
+        (F.size("before") == 1) & (F.size("after") == 1) & (F.col("before")[0] != F.col("after")[0])
+    )
+    return moved.groupBy(
+        DATE, F.col("before")[0].alias("from_queue"), F.col("after")[0].alias("to_queue")
+    ).agg(F.count(F.lit(1)).alias("tickets"))

@@ -44,3 +44,8 @@ def exception_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_ticket_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (date, ticket) where the ticket is new, with its smallest exception."""
     return history.new_ticket_alerts(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def queue_transfer_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets moving from one queue's extract to another's, per date and pair of queues."""
+    return history.queue_transfers(snapshot(spark, tables_dir), overrides(spark, tables_dir))

@@ -77,6 +77,7 @@ JOBS = {
     "incremental_flow_update": incremental.incremental_flow_update,
     "weekly_backlog_summary": daily.weekly_backlog_summary,
     "exception_backlog": daily.exception_backlog,
+    "queue_transfer_flow": history.queue_transfer_flow,
 }
 
 # Statements of the stream jobs; those jobs are checked where their arrivals are staged.
