@@ -63,13 +63,18 @@ def update_flow_batch(spark: SparkSession, pairs: DataFrame, overrides: DataFram
     flow rows of the dates this batch changed (the updates to emit).
     """
     batch = batch_label(batch)
-    known = _presence(spark, out_dir, committed)
+    pairs = pairs.persist()
+    days = sorted(r[0] for r in pairs.select(DATE).distinct().collect())
+    # Only the batch's own dates of the store can hold its pairs; the store is
+    # partitioned by date, so this reads those partitions alone.
+    known = _presence(spark, out_dir, committed).where(F.col(DATE).isin(days))
     new = pairs.join(
         known.select(F.col(DATE).alias("_d"), F.col(TICKET).alias("_t")),
         (pairs[DATE] == F.col("_d")) & pairs[TICKET].eqNullSafe(F.col("_t")),
         "left_anti",
     )
     new.write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/presence/batch={batch}")
+    pairs.unpersist()
     fresh = spark.read.schema(PRESENCE).option("basePath", f"{out_dir}/presence").parquet(
         f"{out_dir}/presence/batch={batch}"
     )
