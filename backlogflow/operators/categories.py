@@ -93,12 +93,25 @@ def selection_total(series: DataFrame, values: Sequence[str], column: str = "lab
     return picked.agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("total"))
 
 
-def distinct_labels(series: DataFrame, column: str = "label") -> DataFrame:
-    """Distinct values of ``column`` numbered in ascending code-point order."""
-    labels = series.select(column).where(F.col(column).isNotNull()).distinct()
-    return labels.select(
-        column, F.row_number().over(Window.orderBy(column)).cast("int").alias("position")
-    )
+def distinct_labels(series: DataFrame, column: str = "label", order: str = "label",
+                    value: str = "occurrences") -> DataFrame:
+    """Distinct values of ``column`` with their 1-based ``position``.
+
+    ``order="label"`` numbers them in ascending code-point order (the trend's
+    picker); ``order="total"`` by the sum of ``value`` descending, then text
+    (the period's single-exception picker), with that sum as ``total``.
+    """
+    present = series.where(F.col(column).isNotNull())
+    if order == "label":
+        labels = present.select(column).distinct()
+        return labels.select(
+            column, F.row_number().over(Window.orderBy(column)).cast("int").alias("position")
+        )
+    if order == "total":
+        totals = present.groupBy(column).agg(F.sum(value).cast("long").alias("total"))
+        w = Window.orderBy(F.col("total").desc(), F.col(column).asc())
+        return totals.select(column, "total", F.row_number().over(w).cast("int").alias("position"))
+    raise ValueError(f"unknown order {order!r}")
 
 
 def exception_day_counts(rows: DataFrame) -> DataFrame:

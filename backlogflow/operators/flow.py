@@ -15,11 +15,12 @@ reaches one task as more than one row per map partition and date.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlogflow.operators.calendar import tag_comparisons
+from backlogflow.operators.calendar import previous_snapshot_date, tag_comparisons
 from backlogflow.operators.skew import salted_join
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
@@ -90,11 +91,28 @@ def shift_flow(summary: DataFrame, by=()) -> DataFrame:
     )
 
 
-def snapshot_pair(rows: DataFrame, day, previous) -> tuple[DataFrame, DataFrame]:
-    """Rows of the predecessor snapshot and of day j, duplicates kept."""
+def snapshot_pair(rows: DataFrame, day, previous=None, overrides=None) -> tuple[DataFrame, DataFrame]:
+    """Rows of the predecessor snapshot and of day j, duplicates kept.
+
+    ``previous`` defaults to the calendar predecessor of ``day`` under
+    ``overrides`` (a DataFrame, a mapping, or None for the defaults); a given
+    ``previous`` that breaks the calendar rule is used, with a warning.  On a
+    table partitioned by date the two equality filters prune to two
+    partitions.
+    """
+    j = as_date(day)
+    rule = previous_snapshot_date(rows.sparkSession, j, overrides)
+    p = as_date(previous) if previous is not None else rule
+    for message in check_pair(j, p, rule):
+        warnings.warn(message, stacklevel=2)
+    return pair_rows(rows, j, p)
+
+
+def pair_rows(rows: DataFrame, day, previous) -> tuple[DataFrame, DataFrame]:
+    """Rows dated ``previous`` and rows dated ``day``, with both days already decided."""
     return (
-        rows.where(F.col(DATE) == F.lit(previous)),
-        rows.where(F.col(DATE) == F.lit(day)),
+        rows.where(F.col(DATE) == F.lit(as_date(previous))),
+        rows.where(F.col(DATE) == F.lit(as_date(day))),
     )
 
 

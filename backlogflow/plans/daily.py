@@ -48,7 +48,7 @@ def snapshot_pair_rows(spark: SparkSession, tables_dir: str, day="2026-02-01",
                        previous=None) -> DataFrame:
     """Rows of day j (side 'current') and of its predecessor (side 'previous')."""
     j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.snapshot_pair(snapshot(spark, tables_dir), j, p)
+    prev, cur = flow.pair_rows(snapshot(spark, tables_dir), j, p)
     cols = [DATE, TICKET, EXCEPTION, "extract_file", "sheet_row", "loaded_at"]
     return prev.select(F.lit("previous").alias("side"), *cols).unionByName(
         cur.select(F.lit("current").alias("side"), *cols)
@@ -70,7 +70,7 @@ def new_ticket_rows(spark: SparkSession, tables_dir: str, day="2026-01-16",
                     previous=None) -> DataFrame:
     """Rows of day j whose ticket is absent from its predecessor, with exception frequency."""
     j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.snapshot_pair(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
+    prev, cur = flow.pair_rows(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
     return _detail(flow.new_tickets(prev, cur))
 
 
@@ -78,7 +78,7 @@ def treated_ticket_rows(spark: SparkSession, tables_dir: str, day="2025-12-16",
                         previous=None) -> DataFrame:
     """Rows of the predecessor whose ticket is gone on day j, with exception frequency."""
     j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.snapshot_pair(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
+    prev, cur = flow.pair_rows(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
     return _detail(flow.treated_tickets(prev, cur))
 
 
@@ -167,7 +167,7 @@ def run_daily_analysis(spark: SparkSession, rows: DataFrame, overrides_df: DataF
     pair = _pair_slice(rows, j, p)
     if not pair.take(1):
         raise ValueError(f"no rows dated {j} nor {p}: nothing to compare")
-    prev, cur = flow.snapshot_pair(pair, j, p)
+    prev, cur = flow.pair_rows(pair, j, p)
     summary = flow.day_summary(pair, j, p)
     new = flow.sort_by_frequency(_detail(flow.new_tickets(prev, cur)))
     treated = flow.sort_by_frequency(_detail(flow.treated_tickets(prev, cur)))

@@ -205,3 +205,20 @@ def test_degenerate_inputs(spark, cal, core):
     export = tempfile.mkdtemp(prefix="export-")
     chosen = period.run_selection_export(spark, core, export, "2025-12-12", "2025-12-19", [])
     assert chosen.count() == 0 and os.listdir(export) == []
+
+
+def test_pair_defaults_to_the_calendar_and_warns_on_other_days(core):
+    prev, cur = flow.snapshot_pair(core, "2025-12-16")
+    assert {r["snapshot_date"] for r in prev.collect()} == {D(2025, 12, 13)}
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        prev, _ = flow.snapshot_pair(core, "2025-12-16", "2025-12-12")
+    assert caught and {r["snapshot_date"] for r in prev.collect()} == {D(2025, 12, 12)}
+
+
+def test_label_lists_by_text_and_by_total(core):
+    counts = categories.exception_counts(core)
+    by_text = [r["exception"] for r in categories.distinct_labels(counts, "exception").orderBy("position").collect()]
+    assert by_text == ["Auth", "Disk", "Timeout"]
+    by_total = categories.distinct_labels(counts, "exception", order="total").orderBy("position").collect()
+    assert [(r["exception"], r["total"]) for r in by_total] == [("Timeout", 7), ("Auth", 4), ("Disk", 3)]
