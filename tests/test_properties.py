@@ -87,3 +87,29 @@ def test_row_operators_agree_with_counts(spark, rows):
     assert series.count() == 10
     assert sum(r["occurrences"] for r in series.collect()) == sum(1 for _, _, e in rows if e == "X")
     assert cal.count() == 0
+
+
+def _brute_force_roots(rows, overrides):
+    dates = {}
+    for d, t, _ in rows:
+        dates.setdefault(t, set()).add(BASE + dt.timedelta(days=d))
+    roots = {}
+    for t, ds in dates.items():
+        for d in ds:
+            r = d
+            while _pred(r, overrides) in ds:
+                r = _pred(r, overrides)
+            roots[(t, d)] = r
+    return roots
+
+
+@SLOW
+@given(rows=ROWS, raw_overrides=OVERRIDES)
+def test_stay_starts_match_a_backward_walk(spark, rows, raw_overrides):
+    from backlogflow.operators.history import presence_roots
+
+    overrides = {
+        BASE + dt.timedelta(days=k): BASE + dt.timedelta(days=min(v, k - 1)) for k, v in raw_overrides.items()
+    }
+    got = {(r[0], r[1]): r[2] for r in presence_roots(_frame(spark, rows), overrides_frame(spark, overrides)).collect()}
+    assert got == _brute_force_roots(rows, overrides)
