@@ -5,10 +5,10 @@ from pred(d) when the ticket also has a row on pred(d).  Since two dates can
 share a predecessor, stays form trees over the calendar, not just runs of
 consecutive days.
 
-Per-ticket windows run over the ticket's distinct dates, which number at
-most one per calendar day; the rows behind them are reduced map-side first,
-so a placeholder reference carried by millions of rows costs no more than
-any other ticket.
+Per-ticket work runs on the ticket's distinct dates, which number at most one
+per calendar day; the rows behind them are reduced map-side first, so a
+placeholder reference carried by millions of rows costs no more than any
+other ticket.
 """
 
 from __future__ import annotations
@@ -20,53 +20,33 @@ from backlogflow.functions.text import queue_of
 from backlogflow.operators.calendar import tag_comparisons, with_previous_date
 from backlogflow.operators.flow import observed_targets, ticket_status
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
-from backlogflow.session import materialize
 
 
 def presence_roots(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """One row per (ticket, date with a row): ``episode_start`` of the stay it belongs to.
 
-    Away from override days a stay is a run of consecutive days, so within a
-    ticket's dates (a window by ticket over at most one row per calendar day)
-    a date's segment starts at the latest earlier date that either does not
-    continue from its predecessor or is an override day.  A segment starting
-    at an override day that continues from its (earlier) predecessor then
-    takes the start of that predecessor's segment; such links chain at most
-    once per override, so they are resolved in that many joins.
+    The ticket's dates, each with its predecessor, are folded in ascending
+    order into a map date -> start: a date whose predecessor is already in the
+    map inherits that start, any other date starts a stay.  Predecessors are
+    always earlier, so one pass suffices.
     """
-    status = ticket_status(rows.select(TICKET, DATE), overrides).where(F.col("present"))
-    over = overrides.select(
-        F.col("day").alias(DATE), F.col("previous_day").alias("_op"), F.lit(True).alias("_is_override")
-    )
-    flagged = status.join(F.broadcast(over), DATE, "left").select(
-        F.struct(TICKET).alias("_tk"), TICKET, DATE, F.col("was_present").alias("_cont"), "_op",
-        F.coalesce("_is_override", F.lit(False)).alias("_is_override"),
-    )
-    upto = Window.partitionBy("_tk").orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = ~F.col("_cont") | F.col("_is_override")
-    seg = flagged.select("*", F.max(F.when(start, F.col(DATE))).over(upto).alias("_seg"))
-    pairs = [(r[0], r[1]) for r in overrides.select("day", "previous_day").collect()]
-    if not pairs:
-        return seg.select(TICKET, DATE, F.col("_seg").alias("episode_start"))
-    # Override days that continue from their predecessor link their segment to
-    # the predecessor's segment.  Both sides are limited to the override days
-    # and their predecessors, so the link table is small.
-    children = seg.where(F.col("_is_override") & F.col("_cont") & (F.col(DATE) == F.col("_seg"))).select(
-        "_tk", F.col(DATE).alias("_child"), "_op"
-    )
-    parents = seg.where(F.col(DATE).isin(sorted({p for _, p in pairs}))).select(
-        "_tk", F.col(DATE).alias("_op"), F.col("_seg").alias("_root")
-    )
-    resolved = materialize(children.join(parents, ["_tk", "_op"]).select("_tk", "_child", "_root"))
-    for _ in range(len(pairs) - 1):
-        hop = resolved.select("_tk", F.col("_child").alias("_root"), F.col("_root").alias("_next"))
-        resolved = materialize(
-            resolved.join(hop, ["_tk", "_root"], "left").select(
-                "_tk", "_child", F.coalesce("_next", "_root").alias("_root")
-            )
-        )
-    final = seg.join(resolved.withColumnRenamed("_child", "_seg"), ["_tk", "_seg"], "left")
-    return final.select(TICKET, DATE, F.coalesce("_root", "_seg").alias("episode_start"))
+    days = with_previous_date(rows.select(TICKET, DATE).distinct(), overrides)
+    per_ticket = days.groupBy(TICKET).agg(
+        F.array_sort(F.collect_list(F.struct(DATE, "previous_date"))).alias("_days")
+    )
+    empty = F.create_map().cast("map<date,date>")
+    starts = F.aggregate(
+        "_days",
+        empty,
+        lambda acc, x: F.map_concat(
+            acc,
+            F.create_map(
+                x[DATE],
+                F.coalesce(F.try_element_at(acc, x["previous_date"]), x[DATE]),
+            ),
+        ),
+    )
+    return per_ticket.select(TICKET, F.explode(starts).alias(DATE, "episode_start"))
 
 
 def presence_episodes(rows: DataFrame, overrides: DataFrame) -> DataFrame:
