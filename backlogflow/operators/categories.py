@@ -10,7 +10,6 @@ top-N of them); never over ticket-level rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window

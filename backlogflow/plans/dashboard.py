@@ -4,7 +4,6 @@ ticket counts once (its last known row)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from backlogflow.functions.text import queue_of
 from backlogflow.operators import categories, snapshots
