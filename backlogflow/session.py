@@ -31,8 +31,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "backlogflow",
-                  shuffle_partitions: int | None = None, **extra) -> SparkSession:
-    """A SparkSession with :data:`RECOMMENDED_CONF` applied."""
+                  shuffle_partitions: int | None = None, initial_partitions: int | None = None,
+                  **extra) -> SparkSession:
+    """A SparkSession with :data:`RECOMMENDED_CONF` applied.
+
+    ``initial_partitions`` sets how many partitions a shuffle starts with before
+    AQE merges small ones; size it to the shuffled bytes / 128 MB for the
+    largest (date, ticket) shuffle so that no reducer holds more than fits in
+    its memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -40,6 +47,10 @@ def build_session(master: str | None = None, app_name: str = "backlogflow",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        builder = builder.config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions)
+        )
     for key, value in extra.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
