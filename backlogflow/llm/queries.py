@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlogflow.llm.embeddings import near_duplicate_vectors
 from backlogflow.llm.near_duplicates import near_duplicate_components
 
 
@@ -12,3 +13,8 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near copies among all documents: three-word shingles, Jaccard similarity of 0.85 or more."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return near_duplicate_components(docs, words=3, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of near copies among all embedding vectors of one label: cosine similarity of 0.93 or more."""
+    return near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), least=0.93)
