@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from backlogflow.llm.embeddings import near_duplicate_vectors
 from backlogflow.llm.near_duplicates import near_duplicate_components
+from backlogflow.llm.token_counts import token_counts
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -18,3 +20,9 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near copies among all embedding vectors of one label: cosine similarity of 0.93 or more."""
     return near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), least=0.93)
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document under the 50k byte-level BPE vocabulary in the folder TOKENIZER_DIR."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

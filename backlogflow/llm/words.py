@@ -21,7 +21,7 @@ LONG_WORD = 1 << 16
 _random = np.random.default_rng(20240229)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+_BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _FILLER = np.uint64(0x5851F42D4C957F2D)
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -96,6 +96,31 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
+def span_hashes(symbols: np.ndarray, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``symbols``, equal for equal content; ``values`` has a random number per symbol.
+
+    Spans follow each other without overlap.  Sums over powers of one base are
+    taken once per slice, so a span costs two lookups; a very long span is
+    hashed on its own.
+    """
+    power, inverse = _Tables.load()
+    hashes = np.empty(len(start), np.uint64)
+    span = 0
+    while span < len(start):
+        base = start[span]
+        last = max(span + 1, int(np.searchsorted(end, base + SLICE_BYTES, "right")))
+        if end[last - 1] - base <= SLICE_BYTES:
+            piece = symbols[base : end[last - 1]]
+            sums = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum(values[piece] * power[: len(piece)], out=sums[1:])
+            here = start[span:last] - base
+            hashes[span:last] = (sums[end[span:last] - base] - sums[here]) * inverse[here]
+        span = last
+    for span in np.flatnonzero(end - start > LONG_WORD):
+        hashes[span] = xxhash.xxh64_intdigest(symbols[start[span] : end[span]].tobytes())
+    return mix(hashes)
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE) -> Words:
     """Runs of bytes of the class ``inside``; A-Z and a-z hash alike."""
     member = inside[data]
@@ -106,22 +131,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     begin[heads], stop[tails] = member[heads], member[tails]
     start, end = np.flatnonzero(begin), np.flatnonzero(stop) + 1
-    power, inverse = _Tables.load()
-    hashes = np.empty(len(start), np.uint64)
-    word = 0
-    while word < len(start):
-        base = start[word]
-        last = max(word + 1, int(np.searchsorted(end, base + SLICE_BYTES, "right")))
-        if end[last - 1] - base <= SLICE_BYTES:
-            piece = data[base : end[last - 1]]
-            sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(_BYTE_VALUE[piece] * power[: len(piece)], out=sums[1:])
-            here = start[word:last] - base
-            hashes[word:last] = (sums[end[word:last] - base] - sums[here]) * inverse[here]
-        word = last
-    for word in np.flatnonzero(end - start > LONG_WORD):
-        hashes[word] = xxhash.xxh64_intdigest(_LOWER[data[start[word] : end[word]]].tobytes())
-    return Words(mix(hashes), start, end, np.searchsorted(start, offsets))
+    hashes = span_hashes(_LOWER[data], _BYTE_VALUE, start, end)
+    return Words(hashes, start, end, np.searchsorted(start, offsets))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
