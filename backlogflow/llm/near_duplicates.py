@@ -209,3 +209,15 @@ def near_duplicate_components(
         .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(False)))
     )
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies, and of each group of near copies the one with the smallest id.
+
+    Of rows with the same id one stays.  Rows without an id cannot be named in
+    a group and stay as they are.
+    """
+    found = near_duplicate_components(docs, id_column, text_column, words, percent)
+    gone = materialize(found.where(~F.col("kept") & F.col(id_column).isNotNull()).select(F.col(id_column).alias("gone")).distinct())
+    left = docs.join(gone, F.col(id_column) == F.col("gone"), "left_anti")
+    return left.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(left.where(F.col(id_column).isNull()))

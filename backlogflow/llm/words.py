@@ -68,6 +68,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
 def strings(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The column as one array of strings, null read as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -131,7 +136,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     begin[heads], stop[tails] = member[heads], member[tails]
     start, end = np.flatnonzero(begin), np.flatnonzero(stop) + 1
-    hashes = span_hashes(_LOWER[data], _BYTE_VALUE, start, end)
+    hashes = span_hashes(lower_case(data), _BYTE_VALUE, start, end)
     return Words(hashes, start, end, np.searchsorted(start, offsets))
 
 
