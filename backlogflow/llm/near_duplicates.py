@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlogflow.llm.components import connected_components
+from backlogflow.llm.membership import key_filter, with_possible
 from backlogflow.llm.words import mix, shingle_sets, slices, strings
 from backlogflow.session import materialize
 
@@ -132,6 +133,25 @@ def confirm_links(hashes: np.ndarray, first: np.ndarray, side: np.ndarray, perce
     return links
 
 
+def deal_groups(members: DataFrame, least_blocks: Column) -> DataFrame:
+    """Repeat the members (``group``, ``id``, ...) so that each pair of a group meets in some (``group``, ``low``, ``high``).
+
+    Members fall into blocks by the hash of their id, every pair of blocks is
+    one task's work, and ``side`` tells the two blocks of a pair apart.  The
+    number of blocks grows with the square root of the group and is at least
+    the aggregate ``least_blocks``.
+    """
+    sizes = materialize(
+        members.groupBy("group").agg(F.greatest(F.ceil(F.sqrt(F.count("*")) / 4), least_blocks).alias("blocks"))
+    )
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    return (
+        members.join(sizes, "group").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+        .withColumn("side", (F.col("own") > F.col("other")).cast("int")).drop("own", "other", "blocks")
+    )
+
+
 def _confirmed(groups: DataFrame, words: int, percent: int, kind: str) -> DataFrame:
     """Links among the texts of each ``group``, ``low``, ``high``."""
 
@@ -179,24 +199,12 @@ def near_duplicate_components(
     candidates = connected_components(banded.join(shared, "band"), "class", "lowest")
     groups = candidates.select(F.col("node").alias("class"), F.col("component").alias("group"))
     groups = materialize(groups.union(groups.select("group", "group").distinct()))
-    lengths = docs.select(F.col(id_column).alias("class"), F.length(text_column).alias("chars"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("class"), F.length(text_column).alias("chars"), F.col(text_column).alias("text"))
+    possible = with_possible(texts, F.xxhash64("class"), materialize(key_filter(groups, F.xxhash64("class"))), "possible")
     members = materialize(
-        groups.join(lengths, "class").join(classes.select("class", "set_a", "set_b"), "class")
-    )
-    sizes = materialize(
-        members.groupBy("group").agg(
-            F.greatest(F.ceil(F.sqrt(F.count("*")) / 4), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks")
-        )
-    )
-    block = F.pmod(F.xxhash64("class"), "blocks")
-    dealt = (
-        members.join(sizes, "group")
-        .select("group", F.col("class").alias("id"), "text", "set_a", "set_b", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-        .select(
-            "group", "id", "text", "set_a", "set_b", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-            (F.col("block") > F.col("with")).cast("int").alias("side"),
-        )
+        possible.where("possible").drop("possible").join(groups, "class").join(classes.select("class", "set_a", "set_b"), "class")
     )
+    dealt = deal_groups(members.withColumnRenamed("class", "id"), F.ceil(F.sum("chars") / BLOCK_CHARS))
     links = materialize(_confirmed(dealt, words, percent, kind))
     found = connected_components(links, "one", "other")
     components = materialize(
@@ -217,7 +225,13 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Of rows with the same id one stays.  Rows without an id cannot be named in
     a group and stay as they are.
     """
-    found = near_duplicate_components(docs, id_column, text_column, words, percent)
-    gone = materialize(found.where(~F.col("kept") & F.col(id_column).isNotNull()).select(F.col(id_column).alias("gone")).distinct())
-    left = docs.join(gone, F.col(id_column) == F.col("gone"), "left_anti")
-    return left.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(left.where(F.col(id_column).isNull()))
+    found = materialize(near_duplicate_components(docs, id_column, text_column, words, percent).select(F.col(id_column).alias("id"), "kept"))
+    judged = materialize(
+        found.where("id is not null").groupBy("id").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("rows"))
+        .where("not stays or rows > 1").select("id", "stays")
+    )
+    packed = docs.select(F.col(id_column).alias("id"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"))
+    split = with_possible(packed, F.xxhash64("id"), materialize(key_filter(judged, F.xxhash64("id"))), "possible")
+    split = split.withColumn("possible", F.col("possible") & F.col("id").isNotNull())
+    checked = split.where("possible").join(judged, "id", "left").where("coalesce(stays, true)").dropDuplicates(["id"])
+    return split.where("not possible").select("doc.*").unionByName(checked.select("doc.*"))

@@ -14,6 +14,7 @@ from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components
 from backlogflow.llm.personal_data import learn_segments, personal_data
 from backlogflow.llm.quality import learn_quality, quality_score
+from backlogflow.llm.repeated_passages import repeated_passages
 from backlogflow.llm.token_counts import token_counts
 from backlogflow.llm.toxicity import learn_toxicity, toxicity_score
 
@@ -94,3 +95,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     model = learn_quality(docs, spark.read.parquet(f"{tables}/labels.parquet").where(~held_out()))
     return docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that repeat within or across documents, and which of them a cleaned corpus would drop."""
+    return repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
