@@ -1,7 +1,7 @@
 """A filter of fixed size that tells which rows may have a key of a given set.
 
 Joining whole texts to a list of ids would shuffle every text.  This filter has
-one bit per slot and at most 2 MB, whatever the number of keys, so it can be
+one bit per slot and a size that does not depend on the number of keys, so it can be
 sent everywhere; rows whose bit is not set need no join.  With very many keys
 more rows pass it, never fewer.
 """
@@ -15,28 +15,30 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 24
 
 
-def _slot(key: Column) -> Column:
-    return key.bitwiseAND(F.lit(SLOTS - 1))
-
-
-def key_filter(keys: DataFrame, key: Column) -> DataFrame:
-    """The set bits of the 64-bit hashes ``key``, as at most ``SLOTS`` / 64 rows."""
-    slots = keys.select(_slot(key).alias("slot"))
+def key_filter(keys: DataFrame, key: Column, slots: int = SLOTS) -> DataFrame:
+    """The set bits of the 64-bit hashes ``key``, as at most ``slots`` / 64 rows; ``slots`` is a power of two."""
+    slots = keys.select(key.bitwiseAND(F.lit(slots - 1)).alias("slot"))
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
     return slots.groupBy(F.floor(F.col("slot") / 64).alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
 
 
 def with_possible(rows: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
     """The rows with ``flag``: whether their ``key`` may be in the filter ``keys``; false for null."""
-    slot = _slot(key)
+    slot = key.bitwiseAND(F.lit(SLOTS - 1))
     joined = rows.withColumn(f"{flag}_slot", slot).join(F.broadcast(keys), F.floor(F.col(f"{flag}_slot") / 64) == F.col("filter_word"), "left")
     here = F.expr(f"(shiftright(filter_bits, cast({flag}_slot % 64 as int)) & 1L) = 1")
     return joined.withColumn(flag, F.coalesce(here, F.lit(False))).drop("filter_word", "filter_bits", f"{flag}_slot")
 
 
-def as_bits(keys: DataFrame) -> np.ndarray:
-    """The filter as an array of one boolean per slot."""
-    table = keys.toPandas()
-    words = np.zeros(SLOTS // 64, np.int64)
-    words[table["filter_word"].to_numpy(np.int64)] = table["filter_bits"].to_numpy(np.int64)
-    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+class BitFilter:
+    """A filter from :func:`key_filter` with the same number of ``slots``, for use on arrays of keys."""
+
+    def __init__(self, keys: DataFrame, slots: int):
+        table = keys.toPandas()
+        self.slots = slots
+        self.words = np.zeros(slots // 64, np.int64)
+        self.words[table["filter_word"].to_numpy(np.int64)] = table["filter_bits"].to_numpy(np.int64)
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        slot = keys & (self.slots - 1)
+        return (self.words[slot >> 6] >> (slot & 63)) & 1 == 1

@@ -1,6 +1,6 @@
 """Passages that repeat within or across documents, wherever they stand in a line.
 
-Texts are cut into paragraphs of about ten words where the hash of two
+Texts are cut into paragraphs of about a dozen words where the hash of two
 neighbouring words is the smallest around, so a passage is cut alike in every
 document.  Paragraphs with a common MinHash of their word shingles are compared
 exactly, those similar enough form clusters, and neighbouring repeated
@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlogflow.llm.components import connected_components
-from backlogflow.llm.membership import as_bits, key_filter
+from backlogflow.llm.membership import BitFilter, key_filter
 from backlogflow.llm.near_duplicates import confirm_links, deal_groups
 from backlogflow.llm.words import Words, distinct, mix, shingles, slices, split_words, strings, text_bytes
 from backlogflow.session import materialize
 
-RADIUS = 4
+RADIUS = 6
 BANDS = 2
 LEAST_WORDS = 20
+FILTER_SLOTS = 1 << 26
 
 _SALTS = (np.arange(1, BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
 
@@ -47,10 +48,11 @@ def paragraph_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
-def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[np.ndarray] | None) -> DataFrame:
+def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None) -> DataFrame:
     """Rows of (``doc``, ``place``, ``first_word``, ``n_words``, ``keys``, ``shingles``); the first key is a digest of all shingles.
 
-    Without ``shared`` only the keys are given; with it, only paragraphs that may have a shared key.
+    Without ``shared`` the result is how often each ``key`` occurs (``n``, in parts); with it, only paragraphs
+    that may have a shared key are given.  Shingles are cut to 32 bits.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,12 +70,11 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[np.ndarray] | Non
                 keys += [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:BANDS]]
                 table = np.stack(keys, axis=1).view(np.int64)
                 rows = np.flatnonzero(np.diff(bounds) >= words)
-                if shared is not None:
-                    rows = rows[shared.value[table[rows] & (len(shared.value) - 1)].any(axis=1)]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(rows) + 1, dtype=np.int32) * (BANDS + 1)), pa.array(table[rows].ravel()))
                 if shared is None:
-                    yield pa.RecordBatch.from_arrays([lists], names=["keys"])
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(table[rows], return_counts=True))], names=["key", "n"])
                     continue
+                rows = rows[shared.value.may_have(table[rows]).any(axis=1)]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(rows) + 1, dtype=np.int32) * (BANDS + 1)), pa.array(table[rows].ravel()))
                 text = np.searchsorted(split.first, starts[rows], "right") - 1
                 lengths = np.diff(first)[rows]
                 ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -85,14 +86,14 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[np.ndarray] | Non
                         pa.array(starts[rows] - split.first[text], pa.int64()),
                         pa.array(np.diff(bounds)[rows], pa.int64()),
                         lists,
-                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[inside].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                     ],
                     names=["doc", "place", "first_word", "n_words", "keys", "shingles"],
                 )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    full = f"doc {kind}, place long, first_word long, n_words long, keys array<long>, shingles array<long>"
-    return docs.mapInArrow(cut, "keys array<long>" if shared is None else full)
+    full = f"doc {kind}, place long, first_word long, n_words long, keys array<long>, shingles array<int>"
+    return docs.mapInArrow(cut, "key long, n long" if shared is None else full)
 
 
 def _similar(classes: DataFrame, percent: int) -> DataFrame:
@@ -131,9 +132,9 @@ def repeated_passages(
     left out; a row that is repeated with its id repeats its passages.
     """
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
-    counted = _paragraphs(rows, words, None).select(F.explode("keys").alias("key")).groupBy("key").count()
-    bits = as_bits(key_filter(counted.where("count > 1"), F.col("key")))
-    found = materialize(_paragraphs(rows, words, docs.sparkSession.sparkContext.broadcast(bits)).withColumn("id", F.col("keys")[0]))
+    counted = _paragraphs(rows, words, None).groupBy("key").agg(F.sum("n").alias("n"))
+    shared = BitFilter(key_filter(counted.where("n > 1"), F.col("key"), FILTER_SLOTS), FILTER_SLOTS)
+    found = materialize(_paragraphs(rows, words, docs.sparkSession.sparkContext.broadcast(shared)).withColumn("id", F.col("keys")[0]))
     classes = materialize(found.groupBy("id").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles")))
     clusters = _similar(classes, percent)
     placed = materialize(
