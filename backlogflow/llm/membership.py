@@ -34,10 +34,10 @@ class BitFilter:
     """A filter from :func:`key_filter` with the same number of ``slots``, for use on arrays of keys."""
 
     def __init__(self, keys: DataFrame, slots: int):
-        table = keys.toPandas()
+        table = keys.toArrow()
         self.slots = slots
         self.words = np.zeros(slots // 64, np.int64)
-        self.words[table["filter_word"].to_numpy(np.int64)] = table["filter_bits"].to_numpy(np.int64)
+        self.words[table["filter_word"].to_numpy()] = table["filter_bits"].to_numpy()
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         slot = keys & (self.slots - 1)

@@ -160,20 +160,22 @@ class ToxicityModel:
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word beginning occurs, by batch."""
+    """In how many toxic and other texts each word beginning occurs, in parts."""
     for batch in batches:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
-        texts = strings(batch.column("text"))
-        for text, toxic in zip(texts, batch.column("toxic").to_pylist()):
-            data, offsets = text_bytes(strings(pa.array([text.as_py()])))
+        texts, labels = strings(batch.column("text")), batch.column("toxic").to_pylist()
+        for begin, end in slices(texts):
+            data, offsets = text_bytes(texts[begin:end])
             words, low = split_words(data, offsets, LETTERS_AND_DIGITS), lower_case(data).tobytes()
-            distinct = {low[a : min(b, a + LONGEST_TERM)] for a, b in zip(words.start.tolist(), words.end.tolist()) if b - a >= SHORTEST_TERM}
-            counts[toxic].update({word[:length] for word in distinct for length in range(SHORTEST_TERM, len(word) + 1)})
-        terms = [*(counts[0].keys() | counts[1].keys())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.binary()), pa.array([counts[1][x] for x in terms], pa.int64()), pa.array([counts[0][x] for x in terms], pa.int64())],
-            names=["term", "toxic", "other"],
-        )
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
+            for row, toxic in enumerate(labels[begin:end]):
+                own = slice(words.first[row], words.first[row + 1])
+                distinct = {low[a : min(b, a + LONGEST_TERM)] for a, b in zip(words.start[own].tolist(), words.end[own].tolist()) if b - a >= SHORTEST_TERM}
+                counts[toxic].update({word[:length] for word in distinct for length in range(SHORTEST_TERM, len(word) + 1)})
+            terms = [*(counts[0].keys() | counts[1].keys())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(terms, pa.binary()), *(pa.array([counts[kind][x] for x in terms], pa.int64()) for kind in (1, 0))],
+                names=["term", "toxic", "other"],
+            )
 
 
 def choose_terms(rows: list[tuple[bytes, int, int]], toxic: int, other: int) -> dict[bytes, float]:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 LONG_WORD = 1 << 16
 
 _random = np.random.default_rng(20240229)
