@@ -2,7 +2,7 @@
 
 Texts are cut into paragraphs of about a dozen words where the hash of two
 neighbouring words is the smallest around, so a passage is cut alike in every
-document.  Paragraphs with a common MinHash of their word shingles are compared
+document.  Paragraphs with a common pair of MinHashes of their word shingles are compared
 exactly, those similar enough form clusters, and neighbouring repeated
 paragraphs are joined into passages again.
 """
@@ -24,11 +24,11 @@ from backlogflow.llm.words import Words, distinct, mix, shingles, slices, split_
 from backlogflow.session import materialize
 
 RADIUS = 6
-BANDS = 2
+BANDS = 3
 LEAST_WORDS = 20
 FILTER_SLOTS = 1 << 26
 
-_SALTS = (np.arange(1, BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
+_SALTS = (np.arange(1, 2 * BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
 
 
 def paragraph_starts(words: Words) -> np.ndarray:
@@ -67,7 +67,8 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None
                 hashes, first = distinct(*shingles(Words(split.hashes, split.start, split.end, bounds), words))
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(_SALTS[-1])))])
                 keys = [sums[first[1:]] - sums[first[:-1]]]
-                keys += [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:BANDS]]
+                lowest = [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:-1]]
+                keys += [mix(one * np.uint64(3) + other) for one, other in zip(lowest[::2], lowest[1::2])]
                 table = np.stack(keys, axis=1).view(np.int64)
                 rows = np.flatnonzero(np.diff(bounds) >= words)
                 if shared is None:
