@@ -6,8 +6,8 @@ from pyspark.sql import types as T
 
 # Accepted shapes of the Date cell: ISO day, optionally followed by a time of
 # day after a space or a 'T'; or day/month/year.
-_ISO = r"^\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
-_DMY = r"^\d{2}/\d{2}/\d{4}$"
+_ISO = r"^\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_DMY = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def _col(c) -> Column:

@@ -193,7 +193,7 @@ def exception_pivot_wide(long: DataFrame, headers: DataFrame | None = None) -> D
     names = short if use_short else [d.isoformat() for d in dates]
     pivot = long.groupBy(EXCEPTION, "total", "rank").pivot(DATE, dates).agg(F.first("occurrences"))
     cols = [F.col(f"`{d.isoformat()}`").alias(n) for d, n in zip(dates, names)]
-    return pivot.select(EXCEPTION, *cols, "total", "rank").orderBy("rank")
+    return pivot.orderBy("rank").select(EXCEPTION, *cols, "total")
 
 
 def exception_daily_series(rows: DataFrame, exception: str, start, end) -> DataFrame:

@@ -96,16 +96,16 @@ def _mix(start: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def steady_state(transitions: DataFrame, squarings: int = 10, tolerance: float = 1e-7,
-                 min_squarings: int | None = None) -> DataFrame:
+def steady_state(transitions: DataFrame, squarings: int = 20, tolerance: float = 1e-7,
+                 min_squarings: int = 4) -> DataFrame:
     """Long-run share of the staying backlog per exception.
 
     Starting from the observed mix of exceptions (the ``from`` side of all
     moves), the transition matrix is applied repeatedly by repeated squaring:
-    after k squarings the mix has moved 2**k steps (1024 by default).  With
-    ``min_squarings`` below ``squarings`` it checks, from that squaring on,
-    whether two successive mixes differ by less than ``tolerance`` in every
-    share and stops early if so.  The work depends on the number of distinct
+    after k squarings the mix has moved 2**k steps.  From ``min_squarings`` on it
+    stops when two successive mixes differ by less than ``tolerance`` in every
+    share.  An exception that no ticket leaves goes back to the observed mix, so
+    the shares always sum to 1.  The work depends on the number of distinct
     exceptions, not on the number of rows.  Each squaring is one join and aggregation over at
     most exceptions**2 entries, written to the shared folder to cut the
     lineage.  NULL (no exception) is a state of its own.
@@ -114,15 +114,19 @@ def steady_state(transitions: DataFrame, squarings: int = 10, tolerance: float =
     start = materialize(start.select(
         F.col("from_exception").alias("_from"),
         (F.col("_m") / F.sum("_m").over(Window.partitionBy())).alias("_w"),
-    ).coalesce(1))
-    matrix = materialize(transition_matrix(transitions).coalesce(1))
-    min_squarings = squarings if min_squarings is None else min_squarings
+    ))
+    ends = transitions.select(F.col("to_exception").alias("_end")).distinct()
+    ends = ends.join(start, F.col("_end").eqNullSafe(F.col("_from")), "left_anti").withColumn("_all", F.lit(1))
+    returns = ends.join(start.withColumn("_all", F.lit(1)), "_all").select(
+        F.col("_end").alias("from_exception"), F.col("_from").alias("to_exception"), F.col("_w").alias("probability")
+    )
+    matrix = materialize(transition_matrix(transitions).unionByName(returns))
     previous = None
     for k in range(1, squarings + 1):
-        matrix = materialize(_multiply(matrix, matrix).coalesce(1))
+        matrix = materialize(_multiply(matrix, matrix))
         if k < min_squarings and k < squarings:
             continue
-        current = materialize(_mix(start, matrix).coalesce(1))
+        current = materialize(_mix(start, matrix))
         if previous is not None:
             change = current.join(
                 previous.withColumnRenamed("steady_share", "_before"), EXCEPTION, "full"

@@ -100,7 +100,7 @@ def header_problems(files: DataFrame, required=REQUIRED_HEADERS) -> DataFrame:
     deliveries = files.select("extract_file", "delivered_at", "headers").distinct()
     cleaned = F.transform("headers", lambda h: F.trim(h))
     wanted = F.array(*[F.lit(h) for h in required])
-    missing = F.filter(wanted, lambda h: ~F.array_contains(cleaned, h))
+    missing = F.filter(wanted, lambda h: ~F.coalesce(F.array_contains(cleaned, h), F.lit(False)))
     checked = deliveries.select(
         "extract_file", "delivered_at",
         F.when(F.col("headers").isNull(), F.lit("unreadable"))

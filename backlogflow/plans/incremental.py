@@ -33,7 +33,7 @@ PRESENCE = T.StructType([
 
 def _presence(spark: SparkSession, out_dir: str, batches) -> DataFrame:
     path = f"{out_dir}/presence"
-    if not batches or not _exists(path):
+    if not batches or not _exists(spark, path):
         return spark.createDataFrame([], PRESENCE)
     store = spark.read.schema(PRESENCE).option("basePath", path).parquet(path)
     return store.where(F.col("batch").isin(sorted(batches)))

@@ -13,8 +13,8 @@ adds), and whole-row copies from a double load appear once.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,16 +56,20 @@ def latest_delivery_rows(rows: DataFrame) -> DataFrame:
     return rows.join(latest, ["extract_file", "loaded_at"], "left_semi").dropDuplicates(list(COPY_KEY))
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    if "://" in local:
-        raise ValueError("ingestion state must live on a file system path Spark and Python both see")
-    return os.path.exists(local)
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path``, on any file system Spark reads."""
+    try:
+        spark.read.schema("batch date").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def _committed(spark: SparkSession, out_dir: str, name: str) -> set:
     path = f"{out_dir}/_progress/{name}"
-    if not _exists(path):
+    if not _exists(spark, path):
         return set()
     return {r[0] for r in spark.read.parquet(path).select("batch").collect()}
 
@@ -125,7 +129,7 @@ def compact(spark: SparkSession, out_dir: str, batches) -> None:
     with dynamic partition overwrite, leaving every other date untouched.
     """
     batches = sorted(batch_label(b) for b in batches)
-    if not batches or not _exists(f"{out_dir}/deliveries"):
+    if not batches or not _exists(spark, f"{out_dir}/deliveries"):
         return
     deliveries = _deliveries(spark, out_dir)
     touched_files = deliveries.where(F.col("batch").isin(batches)).select("extract_file").distinct()
@@ -159,7 +163,7 @@ def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
         [f for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)]
         + [T.StructField(DATE, T.DateType())]
     )
-    if not _exists(f"{out_dir}/table"):
+    if not _exists(spark, f"{out_dir}/table"):
         return spark.createDataFrame([], schema).select(*TABLE_COLUMNS)
     table = spark.read.schema(schema).parquet(f"{out_dir}/table")
     latest = _deliveries(spark, out_dir).groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at"))

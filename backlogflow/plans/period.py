@@ -42,7 +42,7 @@ def exception_pivot_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exception_pivot_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The matrix in report shape: one row per exception, one column per date, total, rank."""
+    """The matrix in report shape: one row per exception, one column per date, total."""
     return categories.exception_pivot_wide(categories.exception_pivot_long(snapshot(spark, tables_dir)))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,12 +82,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under :func:`shared_dir` for one run of a job."""
-    base = shared_dir(spark)
-    folder = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    """The path of a new folder under :func:`shared_dir` for one run of a job; Spark creates it when writing."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from backlogflow.functions.dates import parse_date_cell
+from backlogflow.operators.quality import header_problems
 from backlogflow.functions import (
     date_label,
     file_day_of,
@@ -72,3 +74,13 @@ def test_select_snapshot_columns_types_the_source(spark):
     assert text.select(to_snapshot_date("d", T.StringType(), ["dd.MM.yyyy"])).first()[0] == D(2026, 1, 5)
     with pytest.raises(TypeError):
         to_snapshot_date(F.col("d"), T.BooleanType())
+
+
+def test_cell_ending_in_a_line_break_is_no_date(spark):
+    cells = spark.createDataFrame([("2026-01-05\n",), ("05/01/2026\n",), ("2026-01-05",)], "cell string")
+    assert [row[0] is None for row in cells.select(parse_date_cell("cell")).collect()] == [True, True, False]
+
+
+def test_missing_header_is_reported_beside_an_empty_one(spark):
+    files = spark.createDataFrame([("q/a.xlsx", None, ["Date", None])], "extract_file string, delivered_at timestamp, headers array<string>")
+    assert header_problems(files, ["Date", "Exception"]).collect()[0]["missing"] == ["Exception"]

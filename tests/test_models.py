@@ -79,3 +79,9 @@ def test_treatment_likelihood_ranks_held_out_outcomes(spark, tables_root):
     open_last = rows.where(F.col("snapshot_date") == F.lit(last)).select("ticket_ref").distinct().count()
     assert full.count() == open_last
     assert overrides_frame(spark).count() == 2
+
+
+def test_steady_state_shares_sum_to_one_with_a_dead_end(spark):
+    moves = spark.createDataFrame([("A", "B", 3), ("A", "A", 1), ("C", "A", 2)], "from_exception string, to_exception string, moves long")
+    shares = {row[0]: row[1] for row in models.steady_state(moves).collect()}
+    assert abs(sum(shares.values()) - 1) < 1e-9 and shares["B"] > 0
