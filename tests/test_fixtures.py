@@ -178,7 +178,7 @@ def test_repeated_day_month_headers_use_iso(spark):
     headers = {r["snapshot_date"]: r["header"] for r in categories.pivot_date_headers(rows).collect()}
     assert headers == {D(2025, 2, 1): "2025-02-01", D(2026, 2, 1): "2026-02-01"}
     wide = categories.exception_pivot_wide(categories.exception_pivot_long(rows))
-    assert wide.columns == ["exception", "2025-02-01", "2026-02-01", "total", "rank"]
+    assert wide.columns == ["exception", "2025-02-01", "2026-02-01", "total"]
 
 
 def test_degenerate_inputs(spark, cal, core):
