@@ -6,7 +6,8 @@ dates whose business predecessor gained one, are recomputed; the new flow
 table version replaces exactly those dates and keeps the rest.  A batch is
 committed with a marker after its version is written, so a restart resumes
 after the last committed batch, and a half-written batch is redone from
-scratch.  The flow table holds one row per date, so each version is small.
+scratch.  The markers list the deliveries processed, so one that arrives late
+is taken up by the next run whatever its load time.  The flow table holds one row per date, so each version is small.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from backlogflow.operators.calendar import overrides_frame, tag_comparisons, with_previous_date
 from backlogflow.operators.flow import FLOW_COLUMNS, daily_flow
-from backlogflow.plans.ingest import _committed, _exists, _mark, batch_label, batch_start
+from backlogflow.plans.ingest import _exists, batch_label, commit_batch, last_batch, new_batches
 from backlogflow.schema import DATE, FLOW, TICKET
 from backlogflow.session import run_folder
 from backlogflow.sources.tables import dated_rows, read_table
@@ -31,12 +32,11 @@ PRESENCE = T.StructType([
 ])
 
 
-def _presence(spark: SparkSession, out_dir: str, batches) -> DataFrame:
+def _presence(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/presence"
-    if not batches or not _exists(spark, path):
+    if not _exists(spark, path):
         return spark.createDataFrame([], PRESENCE)
-    store = spark.read.schema(PRESENCE).option("basePath", path).parquet(path)
-    return store.where(F.col("batch").isin(sorted(batches)))
+    return spark.read.schema(PRESENCE).option("basePath", path).parquet(path)
 
 
 def _flow_version(spark: SparkSession, out_dir: str, batch) -> DataFrame:
@@ -56,10 +56,10 @@ def affected_dates(changed: list[dt.date], overrides: DataFrame) -> list[dt.date
 
 
 def update_flow_batch(spark: SparkSession, pairs: DataFrame, overrides: DataFrame, out_dir: str,
-                      batch, committed: set) -> DataFrame:
+                      batch: int | str) -> DataFrame:
     """Fold one batch of (date, ticket) pairs into the presence store and the flow table.
 
-    ``committed`` holds the labels of earlier committed batches.  Returns the
+    Batches are folded in order, each committed before the next.  Returns the
     flow rows of the dates this batch changed (the updates to emit).
     """
     batch = batch_label(batch)
@@ -67,7 +67,7 @@ def update_flow_batch(spark: SparkSession, pairs: DataFrame, overrides: DataFram
     days = sorted(r[0] for r in pairs.select(DATE).distinct().collect())
     # Only the batch's own dates of the store can hold its pairs; the store is
     # partitioned by date, so this reads those partitions alone.
-    known = _presence(spark, out_dir, committed).where(F.col(DATE).isin(days))
+    known = _presence(spark, out_dir).where((F.col("batch") < batch) & F.col(DATE).isin(days))
     new = pairs.join(
         known.select(F.col(DATE).alias("_d"), F.col(TICKET).alias("_t")),
         (pairs[DATE] == F.col("_d")) & pairs[TICKET].eqNullSafe(F.col("_t")),
@@ -80,14 +80,14 @@ def update_flow_batch(spark: SparkSession, pairs: DataFrame, overrides: DataFram
     )
     changed = sorted(r[0] for r in fresh.select(DATE).distinct().collect())
     touched = affected_dates(changed, overrides)
-    previous = max(committed) if committed else None
+    previous = last_batch(spark, out_dir, "flow", before=batch)
     if touched:
         needed_days = spark.createDataFrame([(d,) for d in touched], f"{DATE} date")
         needed = sorted(
             {r[0] for r in with_previous_date(needed_days, overrides).select("previous_date").collect()}
             | set(touched)
         )
-        store = _presence(spark, out_dir, committed | {batch}).where(F.col(DATE).isin(needed))
+        store = _presence(spark, out_dir).where((F.col("batch") <= batch) & F.col(DATE).isin(needed))
         recomputed = daily_flow(store.select(DATE, TICKET), overrides, shift=False).where(
             F.col(DATE).isin(touched)
         )
@@ -100,28 +100,14 @@ def update_flow_batch(spark: SparkSession, pairs: DataFrame, overrides: DataFram
     return _flow_version(spark, out_dir, batch).where(F.col(DATE).isin(touched))
 
 
-def update_flow(spark: SparkSession, raw: DataFrame, overrides, out_dir: str, batch_days: int = 7,
-                stop_after: int | None = None) -> DataFrame:
-    """Process every uncommitted load-time batch and return the current flow table."""
+def update_flow(spark: SparkSession, raw: DataFrame, overrides, out_dir: str, batch_days: int = 7) -> DataFrame:
+    """Process every delivery of ``raw`` not processed yet and return the current flow table."""
     out_dir = out_dir.rstrip("/")
     overrides = overrides_frame(spark, overrides)
-    starts = sorted(
-        r[0] for r in raw.select(batch_start("loaded_at", batch_days).alias("b")).distinct().collect()
-    )
-    committed = _committed(spark, out_dir, "flow")
-    todo = [b for b in starts if batch_label(b) not in committed]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for b in todo:
-        end = b + dt.timedelta(days=batch_days)
-        in_batch = (F.col("loaded_at") >= F.lit(dt.datetime.combine(b, dt.time()))) & (
-            F.col("loaded_at") < F.lit(dt.datetime.combine(end, dt.time()))
-        )
-        pairs = dated_rows(raw.where(in_batch)).select(DATE, TICKET).distinct()
-        update_flow_batch(spark, pairs, overrides, out_dir, b, committed)
-        _mark(spark, out_dir, "flow", b)
-        committed = committed | {batch_label(b)}
-    return _flow_version(spark, out_dir, max(committed) if committed else None)
+    for label, rows, deliveries in new_batches(spark, raw, out_dir, "flow", batch_days):
+        update_flow_batch(spark, dated_rows(rows).select(DATE, TICKET).distinct(), overrides, out_dir, label)
+        commit_batch(spark, out_dir, "flow", label, deliveries)
+    return _flow_version(spark, out_dir, last_batch(spark, out_dir, "flow"))
 
 
 def incremental_flow_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -1,18 +1,21 @@
 """Load delivered workbook rows into the clean snapshot table, safely rerunnable.
 
-Deliveries are processed in batches of load time.  Each batch is written to
-its own folder (rows with a date, quarantined rows without one, header
-problems) and then committed with a marker; rerunning a batch rewrites the
-same folders, so a stop at any point followed by a restart neither loses nor
-duplicates rows.  The clean table, partitioned by snapshot date, is then
-brought up to date for the dates the new batches touch: for every workbook
-only the rows of its latest delivery are kept (a re-delivery replaces, never
-adds), and whole-row copies from a double load appear once.
+A run takes the deliveries (workbook and load time) that no earlier run has
+processed, in batches of load time.  Each batch is written to its own folders
+(rows with a date, quarantined rows without one) and then committed by one file
+that lists its deliveries and their dates; a batch that was stopped before that
+is written again, so no row is lost or duplicated, and a delivery that arrives
+late is loaded by the next run whatever its load time.  The clean table,
+partitioned by snapshot date, is then brought up to date for the dates the new
+batches touch: for every workbook only the rows of its latest delivery are kept
+(a re-delivery replaces, never adds), and whole-row copies from a double load
+appear once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,7 @@ from pyspark.sql import types as T
 from backlogflow.functions.dates import parse_date_cell
 from backlogflow.operators.quality import header_problems
 from backlogflow.schema import DATE, SNAPSHOT_ROWS
-from backlogflow.session import run_folder
+from backlogflow.session import materialize, run_folder
 from backlogflow.sources.tables import read_table
 
 # Columns of the clean snapshot table, in order.
@@ -31,8 +34,18 @@ TABLE_COLUMNS = (
     "opened_at", "updated_at", "summary", "assignee_group", "priority", "comment",
 )
 COPY_KEY = ("extract_file", "loaded_at", "sheet_row")
+DELIVERY = ["extract_file", "loaded_at"]
+# Most files that one write adds to a date of a table.
+FILES_PER_DATE = 16
 _EPOCH = dt.date(1970, 1, 1)
 
+PROGRESS = T.StructType([
+    T.StructField("batch", T.StringType()),
+    T.StructField("extract_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("dates", T.ArrayType(T.DateType())),
+])
+
 DELIVERY_SCHEMA = T.StructType(
     [f for f in SNAPSHOT_ROWS.fields if f.name != "date_cell"]
     + [T.StructField("batch", T.StringType()), T.StructField(DATE, T.DateType())]
@@ -59,7 +72,7 @@ def latest_delivery_rows(rows: DataFrame) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written to ``path``, on any file system Spark reads."""
     try:
-        spark.read.schema("batch date").parquet(path)
+        spark.read.schema("batch string").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -67,52 +80,81 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _committed(spark: SparkSession, out_dir: str, name: str) -> set:
+def read_progress(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The committed batches of a job, one row per delivery they processed."""
     path = f"{out_dir}/_progress/{name}"
     if not _exists(spark, path):
-        return set()
-    return {r[0] for r in spark.read.parquet(path).select("batch").collect()}
+        return spark.createDataFrame([], PROGRESS)
+    return spark.read.schema(PROGRESS).parquet(path)
 
 
-def batch_label(batch) -> str:
-    """Folder label of a batch: an ISO day for load-time batches, a padded number for micro-batches."""
-    if isinstance(batch, (dt.date, dt.datetime)):
-        return batch.isoformat()[:10]
-    if isinstance(batch, int):
-        return f"{batch:012d}"
-    return str(batch)
+def last_batch(spark: SparkSession, out_dir: str, name: str, before: str | None = None) -> str | None:
+    """The label of the last committed batch of a job, or of the last one ``before`` a label."""
+    done = read_progress(spark, out_dir, name)
+    if before is not None:
+        done = done.where(F.col("batch") < before)
+    return done.agg(F.max("batch")).first()[0]
 
 
-def _mark(spark: SparkSession, out_dir: str, name: str, batch) -> None:
-    marker = spark.createDataFrame(
-        [(batch_label(batch), dt.datetime.now())], "batch string, committed_at timestamp_ntz"
-    )
-    marker.write.mode("append").parquet(f"{out_dir}/_progress/{name}")
+def batch_label(batch: int | str) -> str:
+    """Folder label of a batch number; labels sort like the numbers."""
+    return f"{int(batch):012d}"
+
+
+def commit_batch(spark: SparkSession, out_dir: str, name: str, batch: int | str, deliveries: DataFrame | None = None) -> None:
+    """Record a batch of a job as done, with the deliveries it processed, as one file that appears at once."""
+    if deliveries is None:
+        deliveries = spark.createDataFrame([(None, None, None)], T.StructType(PROGRESS.fields[1:]))
+    if "dates" not in deliveries.columns:
+        deliveries = deliveries.withColumn("dates", F.lit(None).cast("array<date>"))
+    rows = deliveries.withColumn("batch", F.lit(batch_label(batch))).select(PROGRESS.names)
+    rows.coalesce(1).write.mode("append").parquet(f"{out_dir}/_progress/{name}")
+
+
+def new_batches(spark: SparkSession, raw: DataFrame, out_dir: str, name: str,
+                batch_days: int) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Label, rows and deliveries of each batch of ``raw`` that the job has not processed yet.
+
+    A batch holds the new deliveries of ``batch_days`` days of load time.
+    Commit each batch before taking the next.
+    """
+    found = raw.select(DELIVERY).distinct().join(read_progress(spark, out_dir, name), DELIVERY, "left_anti")
+    new = materialize(found.withColumn("start", batch_start("loaded_at", batch_days)))
+    for (start,) in new.select("start").distinct().sort("start").collect():
+        begin = dt.datetime.combine(start, dt.time())
+        deliveries = new.where(F.col("start") == F.lit(start)).drop("start")
+        rows = raw.where(
+            (F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(begin + dt.timedelta(days=batch_days)))
+        ).join(deliveries, DELIVERY, "left_semi")
+        last = last_batch(spark, out_dir, name)
+        yield batch_label(0 if last is None else int(last) + 1), rows, deliveries
+
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows gathered by date before a write partitioned by it, a large date over several tasks."""
+    return rows.repartition(DATE, F.pmod(F.xxhash64("extract_file", "sheet_row"), F.lit(FILES_PER_DATE)))
 
-def ingest_batch(spark: SparkSession, rows: DataFrame, files: DataFrame | None, out_dir: str,
-                 batch) -> None:
-    """Write one batch of delivered rows: dated rows, quarantined rows, header problems.
+
+def ingest_batch(spark: SparkSession, rows: DataFrame, out_dir: str, batch: int | str) -> None:
+    """Write one batch of delivered rows (dated and quarantined ones) and commit it.
 
     ``rows`` are raw snapshot rows of the batch.  Every output goes to a
     folder named after the batch and is overwritten as a whole, so writing
     the same batch twice gives the same result.
     """
-    batch = batch_label(batch)
-    kept = latest_delivery_rows(rows).select("*", parse_date_cell("date_cell").alias(DATE)).persist()
+    label = batch_label(batch)
+    parsed = rows.select("*", parse_date_cell("date_cell").alias(DATE)).persist()
     try:
-        kept.where(F.col(DATE).isNotNull()).select(
+        kept = latest_delivery_rows(parsed)
+        by_date(kept.where(F.col(DATE).isNotNull())).select(
             *[f.name for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)], DATE
-        ).write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/deliveries/batch={batch}")
+        ).write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/deliveries/batch={label}")
         kept.where(F.col(DATE).isNull()).select(
             "extract_file", "sheet_row", "loaded_at", "date_cell", "ticket_ref"
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch}")
-        if files is not None:
-            header_problems(files).write.mode("overwrite").parquet(
-                f"{out_dir}/header_problems/batch={batch}"
-            )
+        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={label}")
+        commit_batch(spark, out_dir, "batches", label, parsed.groupBy(DELIVERY).agg(F.collect_set(DATE).alias("dates")))
     finally:
-        kept.unpersist()
+        parsed.unpersist()
 
 
 def _deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -121,36 +163,37 @@ def _deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, out_dir: str, batches) -> None:
-    """Rewrite the clean table's date partitions touched by ``batches``.
+def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each workbook's latest delivery, also when none of its rows has a date."""
+    return read_progress(spark, out_dir, "batches").groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at"))
+
 
-    Touched dates are those holding any delivery (old or new) of a workbook
-    delivered in those batches; each is rewritten from the latest deliveries
-    with dynamic partition overwrite, leaving every other date untouched.
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Rewrite the clean table's dates touched by the batches since the last call.
+
+    Touched dates are those of any delivery (old or new) of a workbook
+    delivered in those batches, as the committed batches list them; each is
+    rewritten from the latest deliveries with dynamic partition overwrite,
+    leaving every other date untouched.
     """
-    batches = sorted(batch_label(b) for b in batches)
-    if not batches or not _exists(spark, f"{out_dir}/deliveries"):
+    done = read_progress(spark, out_dir, "batches")
+    newest, compacted = last_batch(spark, out_dir, "batches"), last_batch(spark, out_dir, "compacted")
+    if newest is None or newest == compacted:
         return
-    deliveries = _deliveries(spark, out_dir)
-    touched_files = deliveries.where(F.col("batch").isin(batches)).select("extract_file").distinct()
-    dates = [
-        r[0] for r in deliveries.join(touched_files, "extract_file", "left_semi")
-        .select(DATE).distinct().collect()
-    ]
+    files = done.where(F.col("batch") > (compacted or "")).select("extract_file").distinct()
+    touched = done.join(files, "extract_file", "left_semi").select(F.explode("dates").alias(DATE)).distinct()
+    dates = [r[0] for r in touched.collect()]
     if dates:
-        fresh = latest_delivery_rows(deliveries.where(F.col(DATE).isin(dates)).join(
-            deliveries.groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at")),
-            ["extract_file", "loaded_at"], "left_semi",
-        ))
+        rows = _deliveries(spark, out_dir).where(F.col(DATE).isin(dates))
+        fresh = rows.join(_latest(spark, out_dir), DELIVERY, "left_semi").dropDuplicates(list(COPY_KEY))
         (
-            fresh.select(*TABLE_COLUMNS)
+            by_date(fresh.select(*TABLE_COLUMNS))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE)
             .parquet(f"{out_dir}/table")
         )
-    for batch in batches:
-        _mark(spark, out_dir, "compacted", batch)
+    commit_batch(spark, out_dir, "compacted", newest)
 
 
 def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,38 +209,22 @@ def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     if not _exists(spark, f"{out_dir}/table"):
         return spark.createDataFrame([], schema).select(*TABLE_COLUMNS)
     table = spark.read.schema(schema).parquet(f"{out_dir}/table")
-    latest = _deliveries(spark, out_dir).groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return table.join(latest, ["extract_file", "loaded_at"], "left_semi").select(*TABLE_COLUMNS)
+    return table.join(_latest(spark, out_dir), DELIVERY, "left_semi").select(*TABLE_COLUMNS)
 
 
 def ingest_deliveries(spark: SparkSession, raw: DataFrame, files: DataFrame | None, out_dir: str,
-                      batch_days: int = 7, stop_after: int | None = None) -> DataFrame:
-    """Ingest every uncommitted load-time batch of ``raw``, then update the clean table.
+                      batch_days: int = 7) -> DataFrame:
+    """Ingest every delivery of ``raw`` not processed yet, then update and return the clean table.
 
-    ``stop_after`` processes at most that many new batches (to load a backlog
-    in steps).  Returns the clean table.
+    With ``files``, the deliveries whose header lacks required columns are
+    written to ``header_problems``.
     """
     out_dir = out_dir.rstrip("/")
-    starts = sorted(
-        r[0] for r in raw.select(batch_start("loaded_at", batch_days).alias("b")).distinct().collect()
-    )
-    done = _committed(spark, out_dir, "batches")
-    todo = [b for b in starts if batch_label(b) not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for b in todo:
-        end = b + dt.timedelta(days=batch_days)
-        in_batch = (F.col("loaded_at") >= F.lit(dt.datetime.combine(b, dt.time()))) & (
-            F.col("loaded_at") < F.lit(dt.datetime.combine(end, dt.time()))
-        )
-        batch_files = files.where(
-            (F.col("delivered_at") >= F.lit(dt.datetime.combine(b, dt.time())))
-            & (F.col("delivered_at") < F.lit(dt.datetime.combine(end, dt.time())))
-        ) if files is not None else None
-        ingest_batch(spark, raw.where(in_batch), batch_files, out_dir, b)
-        _mark(spark, out_dir, "batches", b)
-    pending = _committed(spark, out_dir, "batches") - _committed(spark, out_dir, "compacted")
-    compact(spark, out_dir, pending)
+    if files is not None:
+        header_problems(files).write.mode("overwrite").parquet(f"{out_dir}/header_problems")
+    for label, rows, _ in new_batches(spark, raw, out_dir, "batches", batch_days):
+        ingest_batch(spark, rows, out_dir, label)
+    compact(spark, out_dir)
     return read_clean_table(spark, out_dir)
 
 

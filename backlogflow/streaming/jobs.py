@@ -10,17 +10,17 @@ from backlogflow.functions.dates import parse_date_cell
 from backlogflow.operators.calendar import overrides_frame, tag_comparisons, with_previous_date
 from backlogflow.plans.incremental import affected_dates, update_flow_batch
 from backlogflow.plans.ingest import (
-    _committed,
-    _mark,
     batch_label,
+    commit_batch,
     compact,
     ingest_batch,
+    last_batch,
     read_clean_table,
 )
 from backlogflow.schema import DATE, EXCEPTION, FLOW, SNAPSHOT_ROWS, TICKET
 
 
-def snapshot_row_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def snapshot_row_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1000) -> DataFrame:
     """Raw snapshot rows arriving as Parquet files in ``landing_dir`` (oldest file first)."""
     return (
         spark.readStream.schema(SNAPSHOT_ROWS)
@@ -38,29 +38,24 @@ def _run(query_writer, checkpoint: str, available_now: bool):
     return query
 
 
-def _latest_version(spark: SparkSession, out_dir: str, name: str):
-    done = _committed(spark, out_dir, name)
-    return max(done) if done else None
-
-
 def _versioned_merge(spark: SparkSession, out_dir: str, name: str, schema: T.StructType,
                      updates: DataFrame, keys: list[str], batch) -> None:
     """Write version ``batch`` of a small keyed table: the last committed version with
     ``updates`` replacing rows of the same keys, then commit it."""
     label = batch_label(batch)
-    previous = [b for b in _committed(spark, out_dir, name) if b < label]
+    previous = last_batch(spark, out_dir, name, before=label)
     base = (
-        spark.read.schema(schema).parquet(f"{out_dir}/{name}/version={max(previous)}")
+        spark.read.schema(schema).parquet(f"{out_dir}/{name}/version={previous}")
         if previous else spark.createDataFrame([], schema)
     )
     merged = base.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*schema.names))
     merged.write.mode("overwrite").parquet(f"{out_dir}/{name}/version={label}")
-    _mark(spark, out_dir, name, label)
+    commit_batch(spark, out_dir, name, label)
 
 
 def read_version(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """The latest committed version of a table kept by a stream."""
-    latest = _latest_version(spark, out_dir, name)
+    latest = last_batch(spark, out_dir, name)
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out_dir}/{name}/version={latest}")
@@ -79,8 +74,8 @@ def run_ingest_stream(stream: DataFrame, out_dir: str, checkpoint: str,
     out_dir = out_dir.rstrip("/")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, None, out_dir, batch_id)
-        compact(spark, out_dir, [batch_id])
+        ingest_batch(spark, batch, out_dir, batch_id)
+        compact(spark, out_dir)
 
     return _run(stream.writeStream.foreachBatch(load), checkpoint, available_now)
 
@@ -155,13 +150,11 @@ def run_daily_flow_stream(stream: DataFrame, overrides, out_dir: str, checkpoint
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        committed = {b for b in _committed(spark, out_dir, "flow") if b < label}
-        changed = update_flow_batch(spark, batch.select(DATE, TICKET).distinct(), overrides,
-                                    out_dir, label, committed)
+        changed = update_flow_batch(spark, batch.select(DATE, TICKET).distinct(), overrides, out_dir, label)
         changed.withColumn("batch", F.lit(label)).write.mode("overwrite").parquet(
             f"{out_dir}/updates/batch={label}"
         )
-        _mark(spark, out_dir, "flow", label)
+        commit_batch(spark, out_dir, "flow", label)
 
     return _run(pairs.writeStream.foreachBatch(fold), checkpoint, available_now)
 
@@ -198,16 +191,16 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        committed = {b for b in _committed(spark, out_dir, "alerts") if b < label}
+        previous = last_batch(spark, out_dir, "alerts", before=label)
         keyed = batch.groupBy(DATE, TICKET).agg(F.min(EXCEPTION).alias("min_exception"))
         keyed.write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/presence/batch={label}")
         store_path = f"{out_dir}/presence"
         store = spark.read.schema(ALERT_PRESENCE).option("basePath", store_path).parquet(store_path).where(
-            F.col("batch").isin(sorted(committed | {label}))
+            F.col("batch") <= label
         )
         before = (
-            spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts/version={max(committed)}")
-            if committed else spark.createDataFrame([], ALERTS)
+            spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts/version={previous}")
+            if previous else spark.createDataFrame([], ALERTS)
         )
         changed = sorted(r[0] for r in keyed.select(DATE).distinct().collect())
         touched = affected_dates(changed, overrides)
@@ -243,7 +236,7 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
         else:
             merged = before
         merged.write.mode("overwrite").parquet(f"{out_dir}/alerts/version={label}")
-        _mark(spark, out_dir, "alerts", label)
+        commit_batch(spark, out_dir, "alerts", label)
 
     return _run(rows.writeStream.foreachBatch(fold), checkpoint, available_now)
 

@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from backlogflow.plans import daily, incremental, ingest
+from backlogflow.schema import SNAPSHOT_ROWS
 from backlogflow.sources.tables import read_table
 from tests.compare import spark_rows
 
 
-def test_ingest_resumes_without_loss_or_duplicates(spark, tables_root):
+def test_deliveries_of_a_loaded_period_are_not_missed(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     raw = read_table(spark, tables, "snapshot_rows")
     files = read_table(spark, tables, "extract_files")
     stepwise = tempfile.mkdtemp(prefix="ingest-steps-")
-    ingest.ingest_deliveries(spark, raw, files, stepwise, batch_days=14, stop_after=3)
-    resumed = ingest.ingest_deliveries(spark, raw, files, stepwise, batch_days=14)
-    again = ingest.ingest_deliveries(spark, raw, files, stepwise, batch_days=14)
-    at_once = ingest.ingest_deliveries(spark, raw, files, tempfile.mkdtemp(prefix="ingest-once-"),
-                                       batch_days=60)
-    assert spark_rows(resumed) == spark_rows(at_once) == spark_rows(again)
-    keys = resumed.groupBy("extract_file", "sheet_row").count()
-    assert keys.where("count > 1").count() == 0
+    # The first run sees the workbooks of some queues up to the middle of a batch of load time.
+    early = raw.where("loaded_at < timestamp_ntz'2025-12-24 12:00:00' and crc32(extract_file) % 3 > 0")
+    ingest.ingest_deliveries(spark, early, files, stepwise, batch_days=60)
+    resumed = ingest.ingest_deliveries(spark, raw, files, stepwise, batch_days=60)
+    at_once = ingest.ingest_deliveries(spark, raw, files, tempfile.mkdtemp(prefix="ingest-once-"), batch_days=200)
+    assert spark_rows(resumed) == spark_rows(at_once)
+    assert resumed.groupBy("extract_file", "sheet_row").count().where("count > 1").count() == 0
+
+
+def test_undated_redelivery_replaces_the_rows_of_its_workbook(spark):
+    # Three deliveries made up for the test.
+    columns = "extract_file string, sheet_row int, loaded_at timestamp_ntz, date_cell string, ticket_ref string"
+    day = lambda number: dt.datetime(2026, 1, number, 8)
+    rows = [("q/a.xlsx", 2, day(5), "2026-01-05", "INC1"), ("q/b.xlsx", 2, day(5), "2026-01-05", "INC2")]
+    missing = [field for field in SNAPSHOT_ROWS.fields if field.name not in columns]
+    frame = lambda data: spark.createDataFrame(data, columns).select(
+        "*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in missing]
+    )
+    out = tempfile.mkdtemp(prefix="ingest-undated-")
+    assert ingest.ingest_deliveries(spark, frame(rows), None, out).count() == 2
+    again = frame([*rows, ("q/a.xlsx", 2, day(6), "?", "INC1")])
+    assert [r["ticket_ref"] for r in ingest.ingest_deliveries(spark, again, None, out).collect()] == ["INC2"]
+    assert spark.read.parquet(f"{out}/table").count() == 1
 
 
 def test_ingest_quarantine_and_table_split_the_latest_deliveries(spark, tables_root):
@@ -39,6 +58,7 @@ def test_incremental_flow_equals_full_flow_after_a_restart(spark, tables_root):
     raw = read_table(spark, tables, "snapshot_rows")
     overrides = read_table(spark, tables, "calendar_overrides")
     out = tempfile.mkdtemp(prefix="flow-steps-")
-    incremental.update_flow(spark, raw, overrides, out, batch_days=14, stop_after=4)
-    final = incremental.update_flow(spark, raw, overrides, out, batch_days=14)
+    early = raw.where("loaded_at < timestamp_ntz'2025-12-24 12:00:00'")
+    incremental.update_flow(spark, early, overrides, out, batch_days=60)
+    final = incremental.update_flow(spark, raw, overrides, out, batch_days=60)
     assert spark_rows(final) == spark_rows(daily.daily_flow_unshifted(spark, tables))
