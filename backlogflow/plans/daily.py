@@ -102,17 +102,17 @@ def daily_flow_unshifted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_dates_flow_report(spark: SparkSession, tables_dir: str, shift: bool = True,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, day_overrides=None) -> DataFrame:
     """The all-dates flow as the daily report shows it (shifted one observed date).
 
-    Writes the table to ``out_dir/all_dates_flow`` when a folder is given and
-    returns it read back.
+    Writes the table to ``all_dates_flow`` in ``out_dir``, or in a new folder
+    for this run, and returns it read back.  ``day_overrides`` (a table or a
+    mapping of day to predecessor) replaces the calendar_overrides table.
     """
-    result = flow.daily_flow(snapshot(spark, tables_dir), overrides(spark, tables_dir), shift=shift)
-    if out_dir is None:
-        return result
-    path = write_table(result, f"{out_dir.rstrip('/')}/all_dates_flow")
-    return spark.read.parquet(path)
+    known = overrides(spark, tables_dir) if day_overrides is None else calendar.overrides_frame(spark, day_overrides)
+    result = flow.daily_flow(snapshot(spark, tables_dir), known, shift=shift)
+    out = out_dir or run_folder(spark, "flow-report")
+    return spark.read.parquet(write_table(result, f"{out.rstrip('/')}/all_dates_flow"))
 
 
 def snapshot_predecessors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from backlogflow.plans import daily
 from backlogflow.session import materialize, run_folder, shared_dir
 from backlogflow.sinks.reports import write_daily_report, write_exception_report, write_table, write_tables
 from tests.compare import spark_rows
@@ -45,8 +46,18 @@ def test_concurrent_writes_and_materialize(spark):
     a = spark.range(100).toDF("n")
     paths = write_tables({f"{out}/a": a, f"{out}/b": a.where("n < 10")})
     assert spark.read.parquet(paths[f"{out}/b"]).count() == 10
-    assert shared_dir(spark)
     folder = run_folder(spark, "check")
-    assert os.path.isdir(folder.removeprefix("file:"))
+    assert folder.startswith(shared_dir(spark)) and folder != run_folder(spark, "check")
     stored = materialize(a.selectExpr("n * 2 AS m"))
     assert stored.agg({"m": "sum"}).first()[0] == 9900
+
+
+def test_all_dates_report_is_written_and_takes_overrides(spark, tables_root, tmp_path):
+    tables = f"{tables_root}/sf0.001"
+    default = daily.all_dates_flow_report(spark, tables, shift=False, out_dir=str(tmp_path / "default"))
+    assert spark.read.parquet(str(tmp_path / "default" / "all_dates_flow")).count() == default.count()
+    day, previous = dt.date(2026, 1, 15), dt.date(2026, 1, 12)
+    report = daily.all_dates_flow_report(spark, tables, shift=False, day_overrides={day: previous})
+    expected = daily.day_summary(spark, tables, day, previous).first()
+    row = report.where(f"snapshot_date = date'{day}'").first()
+    assert (row["treated_count"], row["new_count"]) == (expected["treated_count"], expected["new_count"])
