@@ -32,7 +32,10 @@ _SALTS = (np.arange(1, 2 * BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4
 
 
 def paragraph_starts(words: Words) -> np.ndarray:
-    """The first words of all paragraphs: each text's first word, and words whose hash with the one before is a local minimum."""
+    """The first words of all paragraphs: each text's first word, and words whose hash with the one before is a local minimum.
+
+    Where up to ``RADIUS`` words are said over and over, no hash stands out; such a run is a paragraph of its own.
+    """
     counts = np.diff(words.first)
     shift = np.repeat(np.arange(len(counts)), counts) * RADIUS + RADIUS
     place = np.arange(len(words.hashes)) + shift
@@ -44,6 +47,15 @@ def paragraph_starts(words: Words) -> np.ndarray:
     lowest = np.ones(len(pairs), bool)
     for step in range(1, RADIUS + 1):
         lowest &= (pairs < padded[place - step]) & (pairs <= padded[place + step])
+    since_head = place - shift - np.repeat(words.first[:-1], counts)
+    for period in range(1, RADIUS + 1):
+        again = np.zeros(len(pairs) + 2, np.int8)
+        again[period + 1 : -1] = (words.hashes[period:] == words.hashes[:-period]) & (since_head[period:] >= period)
+        edges = np.flatnonzero(np.diff(again))
+        begin, end = edges[::2], edges[1::2]
+        long = end - begin >= 2 * RADIUS
+        lowest[begin[long] - period] = True
+        lowest[end[long & (end < len(pairs))]] = True
     lowest[heads] = True
     return np.flatnonzero(lowest)
 

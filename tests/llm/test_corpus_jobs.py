@@ -69,6 +69,15 @@ def test_shared_passage_is_found(docs):
         assert 60 <= found[number]["first_word"] <= 85 and 20 <= found[number]["n_words"] <= 60
 
 
+def test_passages_of_one_repeated_word_are_found(spark):
+    texts = [prose(21, 40) + ["ea"] * 60 + prose(22, 40), prose(23, 40) + ["ea"] * 90, ["u", "v"] * 40, prose(24, 30) + ["v", "u"] * 30, prose(25, 80)]
+    rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
+    found = {row["doc_id"]: (row["first_word"], row["n_words"]) for row in repeated_passages(rows).collect()}
+    assert found.keys() == {0, 1, 2, 3}
+    for number, (first, words) in enumerate([(40, 60), (40, 90), (0, 80), (30, 60)]):
+        assert first <= found[number][0] <= first + 2 and words - 2 <= found[number][1] <= words
+
+
 def test_mix_reaches_targets(docs):
     rows = mix_sources(docs).select("source", "mix.*").collect()
     by_source = {}
