@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlogflow.operators.calendar import previous_snapshot_date, tag_comparisons
-from backlogflow.operators.skew import salted_join
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
@@ -116,38 +115,40 @@ def pair_rows(rows: DataFrame, day, previous) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def new_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET,
-                salts: int = 32, hot_fraction: float = 0.001, min_hot_rows: int = 100_000) -> DataFrame:
-    """Rows of ``current`` whose ticket has no row in ``previous`` (null-safe).
-
-    A null-safe anti join against the distinct tickets of ``previous``; the
-    rows of a reference holding more than ``hot_fraction`` of ``current``
-    (and ``min_hot_rows``) are spread over ``salts`` tasks
-    (:func:`backlogflow.operators.skew.salted_join`).
-    """
-    return salted_join(current, previous.select(ticket), ticket, "left_anti",
-                       salts, hot_fraction, min_hot_rows)
+def new_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET) -> DataFrame:
+    """Rows of ``current`` whose ticket has no row in ``previous`` (null-safe)."""
+    known = previous.select(F.col(ticket).alias("_known")).distinct()
+    return current.join(known, F.col(ticket).eqNullSafe(F.col("_known")), "left_anti")
 
 
-def treated_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET, **skew) -> DataFrame:
+def treated_tickets(previous: DataFrame, current: DataFrame, ticket: str = TICKET) -> DataFrame:
     """Rows of ``previous`` whose ticket has no row in ``current``; they keep their date."""
-    return new_tickets(current, previous, ticket, **skew)
+    return new_tickets(current, previous, ticket)
 
 
-def with_exception_frequency(rows: DataFrame, exception: str = EXCEPTION) -> DataFrame:
-    """Add ``occurrences``: rows of ``rows`` sharing the row's exception, copies included.
+def ticket_changes(rows: DataFrame, day, previous) -> DataFrame:
+    """Rows of day j and its predecessor whose ticket is on one of the two only, with ``change``: 'new' or 'treated'.
+
+    One grouping by ticket decides both directions.  A ticket on both days (a
+    placeholder reference, say) leaves before the join, which is an inner one
+    so that AQE can split a skewed partition.
+    """
+    changed = ticket_id_diff(rows, day, previous).withColumnRenamed(TICKET, "_ticket")
+    pair = rows.where(F.col(DATE).isin(F.lit(day).cast("date"), F.lit(previous).cast("date")))
+    return pair.join(changed, F.col(TICKET).eqNullSafe(F.col("_ticket"))).drop("_ticket")
+
+
+def with_exception_frequency(rows: DataFrame, exception: str = EXCEPTION, by=()) -> DataFrame:
+    """Add ``occurrences``: rows of ``rows`` sharing the row's exception (and ``by`` columns), copies included.
 
     A NULL exception gets a NULL count.  The counts (one row per distinct
     exception) are joined back rather than computed with a window by
     exception, so the dominant exception never lands in a single task; AQE
     broadcasts the counts after measuring them.
     """
-    counts = (
-        rows.where(F.col(exception).isNotNull())
-        .groupBy(exception)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    return rows.join(counts, exception, "left")
+    keys = [*by, exception]
+    counts = rows.where(F.col(exception).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+    return rows.join(counts, keys, "left")
 
 
 def sort_by_frequency(rows: DataFrame) -> DataFrame:

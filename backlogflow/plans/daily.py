@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from backlogflow.functions.text import queue_of
 from backlogflow.operators import calendar, flow
 from backlogflow.operators.flow import as_date
-from backlogflow.plans.common import overrides, snapshot
+from backlogflow.plans.common import ROW_COLUMNS, overrides, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize, run_folder
 from backlogflow.sinks.reports import write_daily_report, write_table
 
-ARRIVAL_ROW = (DATE, TICKET, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
-
 
 def _pair_days(spark, tables_dir, day, previous=None):
     j = as_date(day)
@@ -55,31 +53,29 @@ def snapshot_pair_rows(spark: SparkSession, tables_dir: str, day="2026-02-01",
     )
 
 
-def _pair_slice(rows: DataFrame, j, p) -> DataFrame:
-    """Rows of the two compared days, checkpointed: the comparison reads them three times."""
-    return materialize(rows.where(F.col(DATE).isin(F.lit(j), F.lit(p))).select(*ARRIVAL_ROW))
+def _changed_rows(rows: DataFrame, j, p) -> DataFrame:
+    """Rows of new and treated tickets with ``change`` and ``occurrences``, the other columns of ``rows`` last."""
+    changed = flow.with_exception_frequency(flow.ticket_changes(rows, j, p), by=["change"])
+    first = ["change", DATE, TICKET, EXCEPTION, "occurrences"]
+    return changed.select(*first, *[name for name in rows.columns if name not in first])
 
 
-def _detail(rows: DataFrame) -> DataFrame:
-    return flow.with_exception_frequency(rows.select(*ARRIVAL_ROW)).select(
-        DATE, TICKET, EXCEPTION, "occurrences", "extract_file", "sheet_row", "loaded_at"
-    )
+def _detail(spark, tables_dir, day, previous, change: str) -> DataFrame:
+    j, p = _pair_days(spark, tables_dir, day, previous)
+    rows = snapshot(spark, tables_dir).where(F.col(DATE).isin(F.lit(j), F.lit(p))).select(*ROW_COLUMNS)
+    return _changed_rows(materialize(rows), j, p).where(F.col("change") == change).drop("change")
 
 
 def new_ticket_rows(spark: SparkSession, tables_dir: str, day="2026-01-16",
                     previous=None) -> DataFrame:
     """Rows of day j whose ticket is absent from its predecessor, with exception frequency."""
-    j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.pair_rows(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
-    return _detail(flow.new_tickets(prev, cur))
+    return _detail(spark, tables_dir, day, previous, "new")
 
 
 def treated_ticket_rows(spark: SparkSession, tables_dir: str, day="2025-12-16",
                         previous=None) -> DataFrame:
     """Rows of the predecessor whose ticket is gone on day j, with exception frequency."""
-    j, p = _pair_days(spark, tables_dir, day, previous)
-    prev, cur = flow.pair_rows(_pair_slice(snapshot(spark, tables_dir), j, p), j, p)
-    return _detail(flow.treated_tickets(prev, cur))
+    return _detail(spark, tables_dir, day, previous, "treated")
 
 
 def ticket_id_diff(spark: SparkSession, tables_dir: str, day="2026-02-01",
@@ -154,8 +150,8 @@ def run_daily_analysis(spark: SparkSession, rows: DataFrame, overrides_df: DataF
 
     ``previous`` overrides the calendar predecessor (with a warning when it
     differs from the rule).  Writes the one-row summary, the new and treated
-    rows sorted by exception frequency, and the shifted all-dates summary
-    (always under the calendar rule).  Fails when both snapshots are empty.
+    rows with all their columns sorted by exception frequency, and the shifted
+    all-dates summary (always under the calendar rule).  Fails when both snapshots are empty.
     Returns the written tables, read back.
     """
     j = as_date(day)
@@ -164,13 +160,14 @@ def run_daily_analysis(spark: SparkSession, rows: DataFrame, overrides_df: DataF
     p = as_date(previous) if previous is not None else rule
     for message in flow.check_pair(j, p, rule):
         warnings.warn(message, stacklevel=2)
-    pair = _pair_slice(rows, j, p)
+    pair = materialize(rows.where(F.col(DATE).isin(F.lit(j), F.lit(p))))
     if not pair.take(1):
         raise ValueError(f"no rows dated {j} nor {p}: nothing to compare")
-    prev, cur = flow.pair_rows(pair, j, p)
     summary = flow.day_summary(pair, j, p)
-    new = flow.sort_by_frequency(_detail(flow.new_tickets(prev, cur)))
-    treated = flow.sort_by_frequency(_detail(flow.treated_tickets(prev, cur)))
+    changed = materialize(_changed_rows(pair, j, p))
+    new, treated = (
+        flow.sort_by_frequency(changed.where(F.col("change") == change).drop("change")) for change in ("new", "treated")
+    )
     all_dates = flow.daily_flow(rows, overrides_df, shift=True)
     folder = write_daily_report(summary, new, treated, all_dates, out_dir, j, fmt)
     reader = spark.read.format(fmt)

@@ -57,8 +57,26 @@ def test_windows_over_ticket_rows_are_partitioned(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     rows, cal = snapshot(spark, tables), overrides(spark, tables)
     plan = final_plan(flow.flow_by_exception(rows, cal))
-    for window in re.findall(r"Window \[[^\n]*", plan):
-        assert "partitionspec=[]" not in window.replace(" ", "").lower() or "snapshot_date" in window
+    windows = re.findall(r"windowspecdefinition\(([^,]*)", plan)
+    assert windows and all(re.fullmatch(r"snapshot_date#\d+", first) for first in windows), windows
+
+
+def test_daily_report_keeps_every_ticket_column(spark, tables_root, tmp_path):
+    tables = f"{tables_root}/sf0.001"
+    rows = snapshot(spark, tables)
+    report = daily.run_daily_analysis(spark, rows, overrides(spark, tables), "2026-01-16", str(tmp_path))
+    for name in ("new", "treated"):
+        assert set(report[name].columns) == {*rows.columns, "occurrences"}
+
+
+def test_ticket_changes_match_the_two_anti_joins(spark, tables_root):
+    rows = snapshot(spark, f"{tables_root}/odd").select("snapshot_date", "ticket_ref", "exception", "extract_file", "sheet_row")
+    previous, current = flow.snapshot_pair(rows, "2026-01-15", "2026-01-14")
+    changes = flow.ticket_changes(rows, "2026-01-15", "2026-01-14")
+    for change, expected in (("new", flow.new_tickets(previous, current)), ("treated", flow.treated_tickets(previous, current))):
+        found = changes.where(changes.change == change).drop("change")
+        assert found.count() == expected.count()
+        assert found.exceptAll(expected).isEmpty()
 
 
 def test_partitioned_table_prunes_dates(spark, tables_root):
