@@ -227,11 +227,6 @@ def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def observed_targets(status: DataFrame) -> DataFrame:
-    """Dates of a :func:`ticket_status` table that have rows of their own (one row per date)."""
-    return status.where(F.col("present")).select(DATE).distinct()
-
-
 def check_pair(day, previous, rule_previous) -> list[str]:
     """Warnings for a caller-chosen predecessor that differs from the calendar rule."""
     if previous is not None and previous != rule_previous:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlogflow.functions.text import queue_of
-from backlogflow.operators.calendar import tag_comparisons, with_previous_date
-from backlogflow.operators.flow import observed_targets, ticket_status
+from backlogflow.operators.calendar import observed_dates, tag_comparisons, with_previous_date
+from backlogflow.operators.flow import ticket_status
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
 
@@ -76,7 +76,7 @@ def age_at_treatment(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     status = ticket_status(rows, overrides)
     treated = (
         status.where(~F.col("present") & F.col("was_present"))
-        .join(F.broadcast(observed_targets(status)), DATE, "left_semi")
+        .join(F.broadcast(observed_dates(rows)), DATE, "left_semi")
         .select(TICKET, F.col(DATE).alias("treated_date"))
     )
     roots = presence_roots(rows, overrides).withColumnRenamed(DATE, "last_present")

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from backlogflow.functions.text import queue_of
-from backlogflow.operators.calendar import with_previous_date
-from backlogflow.operators.flow import observed_targets, ticket_status
+from backlogflow.operators.calendar import observed_dates, with_previous_date
+from backlogflow.operators.flow import ticket_status
 from backlogflow.operators.history import presence_roots
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize
@@ -203,7 +203,7 @@ def treatment_examples(rows: DataFrame, overrides: DataFrame,
     """
     status = ticket_status(rows, overrides)
     examples = status.where(F.col("was_present")).join(
-        F.broadcast(observed_targets(status)), DATE, "left_semi"
+        F.broadcast(observed_dates(rows)), DATE, "left_semi"
     ).select(TICKET, F.col(DATE).alias("_d"), (~F.col("present")).cast("int").alias("treated"))
     examples = with_previous_date(examples.withColumnRenamed("_d", DATE), overrides).select(
         TICKET, F.col(DATE).alias("outcome_date"), F.col("previous_date").alias(DATE), "treated"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -117,9 +117,8 @@ def _fold_exception(texts: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf(T.StringType())
-def _fold_reference(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: None if s is None else s.strip().upper())
+def _fold_reference(text: Column) -> Column:
+    return F.upper(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def _variants(raw: DataFrame, column: str, fold) -> DataFrame:
