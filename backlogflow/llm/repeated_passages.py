@@ -1,20 +1,21 @@
 """Passages that repeat within or across documents, wherever they stand in a line.
 
-Texts are cut into paragraphs of about a dozen words where the hash of two
+Texts are cut into paragraphs of about nine words where the hash of two
 neighbouring words is the smallest around, so a passage is cut alike in every
 document.  Paragraphs with a common pair of MinHashes of their word shingles are compared
 exactly, those similar enough form clusters, and neighbouring repeated
-paragraphs are joined into passages again.
+paragraphs are joined into passages again, whose ends are then found word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlogflow.llm.components import connected_components
@@ -23,7 +24,7 @@ from backlogflow.llm.near_duplicates import confirm_links, deal_groups
 from backlogflow.llm.words import Words, distinct, mix, shingles, slices, split_words, strings, text_bytes
 from backlogflow.session import materialize
 
-RADIUS = 6
+RADIUS = 4
 BANDS = 3
 LEAST_WORDS = 20
 FILTER_SLOTS = 1 << 26
@@ -60,53 +61,119 @@ def paragraph_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
+class _Cut(NamedTuple):
+    """The paragraphs of a slice of texts: where each begins in the words, its distinct shingles and their digest."""
+
+    rows: slice
+    words: Words
+    bounds: np.ndarray
+    shingles: np.ndarray
+    first: np.ndarray
+    ids: np.ndarray
+
+    def text(self, chosen: np.ndarray) -> np.ndarray:
+        """The text, counted from the start of the slice, of each chosen paragraph."""
+        return np.searchsorted(self.words.first, self.bounds[chosen], "right") - 1
+
+
+def _cuts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, _Cut]]:
+    for batch in batches:
+        texts = strings(batch.column("text"))
+        for begin, end in slices(texts):
+            split = split_words(*text_bytes(texts[begin:end]))
+            starts = paragraph_starts(split)
+            if len(starts):
+                bounds = np.append(starts, len(split.hashes))
+                hashes, first = distinct(*shingles(Words(split.hashes, split.start, split.end, bounds), words))
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(_SALTS[-1])))])
+                yield batch, _Cut(slice(begin, end), split, bounds, hashes, first, (sums[first[1:]] - sums[first[:-1]]).view(np.int64))
+
+
+def _lists(values: np.ndarray, first: np.ndarray, end: np.ndarray, step: int = 1) -> pa.ListArray:
+    """``values[first:end]`` for each pair of bounds, cut to 32 bits; backwards if ``step`` is -1."""
+    lengths = end - first
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    inside = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
+    inside = np.repeat(first, lengths) + inside if step == 1 else np.repeat(end, lengths) - 1 - inside
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((values[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+
+
 def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None) -> DataFrame:
-    """Rows of (``doc``, ``place``, ``first_word``, ``n_words``, ``keys``, ``shingles``); the first key is a digest of all shingles.
+    """The distinct paragraphs of parts of the texts: ``id`` (a digest of all shingles), ``n``, ``keys`` (``id`` first) and ``shingles``.
 
     Without ``shared`` the result is how often each ``key`` occurs (``n``, in parts); with it, only paragraphs
     that may have a shared key are given.  Shingles are cut to 32 bits.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = strings(batch.column("text"))
-            for begin, end in slices(texts):
-                split = split_words(*text_bytes(texts[begin:end]))
-                starts = paragraph_starts(split)
-                if not len(starts):
-                    continue
-                bounds = np.append(starts, len(split.hashes))
-                hashes, first = distinct(*shingles(Words(split.hashes, split.start, split.end, bounds), words))
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(_SALTS[-1])))])
-                keys = [sums[first[1:]] - sums[first[:-1]]]
-                lowest = [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:-1]]
-                keys += [mix(one * np.uint64(3) + other) for one, other in zip(lowest[::2], lowest[1::2])]
-                table = np.stack(keys, axis=1).view(np.int64)
-                rows = np.flatnonzero(np.diff(bounds) >= words)
-                if shared is None:
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(table[rows], return_counts=True))], names=["key", "n"])
-                    continue
-                rows = rows[shared.value.may_have(table[rows]).any(axis=1)]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(rows) + 1, dtype=np.int32) * (BANDS + 1)), pa.array(table[rows].ravel()))
-                text = np.searchsorted(split.first, starts[rows], "right") - 1
-                lengths = np.diff(first)[rows]
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                inside = np.arange(ends[-1]) + np.repeat(first[:-1][rows] - ends[:-1], lengths)
+        for _, part in _cuts(batches, words):
+            hashes, first = part.shingles, part.first
+            lowest = [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:-1]]
+            keys = [mix(one * np.uint64(3) + other).view(np.int64) for one, other in zip(lowest[::2], lowest[1::2])]
+            table = np.stack([part.ids, *keys], axis=1)
+            rows = np.flatnonzero(np.diff(part.bounds) >= words)
+            if shared is None:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(table[rows], return_counts=True))], names=["key", "n"])
+                continue
+            rows = rows[shared.value.may_have(table[rows]).any(axis=1)]
+            ids, one, counts = np.unique(part.ids[rows], return_index=True, return_counts=True)
+            rows = rows[one]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(rows) + 1, dtype=np.int32) * (BANDS + 1)), pa.array(table[rows].ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(counts), lists, _lists(hashes, first[:-1][rows], first[1:][rows])], names=["id", "n", "keys", "shingles"]
+            )
+
+    return docs.mapInArrow(cut, "key long, n long" if shared is None else "id long, n long, keys array<long>, shingles array<int>")
+
+
+def _places(docs: DataFrame, words: int, chosen: Broadcast[BitFilter]) -> DataFrame:
+    """Where the paragraphs stand whose ``id`` may be chosen: ``doc``, ``place``, ``first_word``, ``n_words``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, part in _cuts(batches, words):
+            rows = np.flatnonzero((np.diff(part.bounds) >= words) & chosen.value.may_have(part.ids))
+            text = part.text(rows)
+            heads = part.words.first[text]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc")[part.rows].take(pa.array(text)), pa.array(rows - np.searchsorted(part.bounds, heads)),
+                    pa.array(part.bounds[rows] - heads), pa.array(np.diff(part.bounds)[rows]), pa.array(part.ids[rows]),
+                ],
+                names=["doc", "place", "first_word", "n_words", "id"],
+            )
+
+    return docs.mapInArrow(find, f"doc {docs.schema['doc'].dataType.simpleString()}, place long, first_word long, n_words long, id long")
+
+
+def _surroundings(docs: DataFrame, words: int, chosen: Broadcast[BitFilter]) -> DataFrame:
+    """The words ``around`` paragraphs, going away from them: before them (``side`` -1, if ``~id`` may be chosen) and after (1, ``id``).
+
+    They reach past the neighbouring paragraph by as many words as can move a
+    cut.  What two texts share beyond that has a common cut, and so a common
+    paragraph of its own.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, part in _cuts(batches, words):
+            for side, keys in ((-1, ~part.ids), (1, part.ids)):
+                rows = np.flatnonzero((np.diff(part.bounds) >= words) & chosen.value.may_have(keys))
+                text = part.text(rows)
+                heads, tails = part.words.first[text], part.words.first[text + 1]
+                if side == 1:
+                    begin = part.bounds[rows + 1]
+                    end = np.minimum(part.bounds[np.minimum(rows + 2, len(part.bounds) - 1)] + 3 * RADIUS, tails)
+                else:
+                    begin, end = np.maximum(part.bounds[np.maximum(rows - 1, 0)] - 3 * RADIUS, heads), part.bounds[rows]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc")[begin:end].take(pa.array(text)),
-                        pa.array(rows - np.searchsorted(starts, split.first[text]), pa.int64()),
-                        pa.array(starts[rows] - split.first[text], pa.int64()),
-                        pa.array(np.diff(bounds)[rows], pa.int64()),
-                        lists,
-                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                        batch.column("doc")[part.rows].take(pa.array(text)), pa.array(rows - np.searchsorted(part.bounds, heads)),
+                        pa.array(np.full(len(rows), side)), pa.array(part.ids[rows]), _lists(part.words.hashes, begin, end, side),
                     ],
-                    names=["doc", "place", "first_word", "n_words", "keys", "shingles"],
+                    names=["doc", "place", "side", "id", "around"],
                 )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    full = f"doc {kind}, place long, first_word long, n_words long, keys array<long>, shingles array<int>"
-    return docs.mapInArrow(cut, "key long, n long" if shared is None else full)
+    return docs.mapInArrow(find, f"doc {kind}, place long, side long, id long, around array<int>").where(F.size("around") > 0)
 
 
 def _similar(classes: DataFrame, percent: int) -> DataFrame:
@@ -130,43 +197,100 @@ def _similar(classes: DataFrame, percent: int) -> DataFrame:
     return connected_components(links, "one", "other")
 
 
+def _filter(keys: DataFrame, key: str) -> Broadcast[BitFilter]:
+    return keys.sparkSession.sparkContext.broadcast(BitFilter(key_filter(keys, F.col(key), FILTER_SLOTS), FILTER_SLOTS))
+
+
+def _agreeing(one: str, other: Column) -> Column:
+    """How many words two arrays have in common from their start on; none with a null."""
+    differs = F.array_position(F.zip_with(one, other, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
+    return F.when(other.isNull(), 0).when(differs > 0, differs - 1).otherwise(F.size(one)).cast("long")
+
+
+def _extensions(docs: DataFrame, words: int, runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """By how many words (``more``) each end (``doc``, ``place``, ``side``) of the runs goes on as at another place of its cluster.
+
+    Among the sorted surroundings of a cluster, the one that agrees longest is
+    a neighbour.
+    """
+    ends = materialize(
+        runs.select("doc", F.explode(F.array(
+            F.struct(F.lit(-1).cast("long").alias("side"), F.col("head.place").alias("place"), F.col("head.cluster").alias("cluster")),
+            F.struct(F.lit(1).cast("long").alias("side"), F.col("tail.place").alias("place"), F.col("tail.cluster").alias("cluster")),
+        )).alias("end")).select("doc", "end.*")
+    )
+    wanted = repeated.join(ends.select("cluster", "side").distinct(), "cluster").select(F.when(F.col("side") < 0, F.bitwise_not("id")).otherwise(F.col("id")).alias("key"))
+    around = materialize(_surroundings(docs, words, _filter(wanted, "key")).join(repeated, "id").drop("id"))
+    kinds = around.groupBy("cluster", "side", "around").agg(F.count("*").alias("n"))
+    sorted_kinds = Window.partitionBy("cluster", "side", F.col("around")[0]).orderBy("around")
+    agreeing = kinds.select(
+        "cluster", "side", F.xxhash64("around").alias("words"),
+        F.when(F.col("n") > 1, F.size("around").cast("long")).otherwise(
+            F.greatest(*[_agreeing("around", near("around").over(sorted_kinds)) for near in (F.lag, F.lead)])
+        ).alias("more"),
+    ).where("more > 0")
+    own = around.select("doc", "place", "side", "cluster", F.xxhash64("around").alias("words")).join(ends.drop("cluster"), ["doc", "place", "side"])
+    return own.join(agreeing, ["cluster", "side", "words"]).groupBy("doc", "place", "side").agg(F.max("more").alias("more"))
+
+
 def repeated_passages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80, least_words: int = LEAST_WORDS
 ) -> DataFrame:
     """One row per passage that also stands elsewhere: id, ``first_word``, ``n_words``, ``cluster`` and ``removed``.
 
     Paragraphs repeat when the Jaccard similarity of their ``words``-word
-    shingles is at least ``percent`` / 100; a passage is a row of neighbouring
-    repeated paragraphs with at least ``least_words`` words in all.  Words at
-    its ends can be missing, since they may share a paragraph with what stands
-    around.  ``cluster`` names the cluster of its first paragraph, ``removed`` is
-    false where all its paragraphs are the first of their clusters by document
-    and place.  Texts without words have no passages; rows without an id are
+    shingles is at least ``percent`` / 100.  A row of neighbouring repeated
+    paragraphs is extended at both ends, word by word, as far as the text goes on
+    as at another place of the same cluster; a passage is what then touches,
+    with at least ``least_words`` words in all.  Where the paragraphs at an end are
+    similar but not equal, a few words can be missing there.  ``cluster`` names
+    the cluster of its first paragraph, ``removed`` is false where all its
+    paragraphs are the first of their clusters by document and place.  Texts without words have no passages; rows without an id are
     left out; a row that is repeated with its id repeats its passages.
     """
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
     counted = _paragraphs(rows, words, None).groupBy("key").agg(F.sum("n").alias("n"))
-    shared = BitFilter(key_filter(counted.where("n > 1"), F.col("key"), FILTER_SLOTS), FILTER_SLOTS)
-    found = materialize(_paragraphs(rows, words, docs.sparkSession.sparkContext.broadcast(shared)).withColumn("id", F.col("keys")[0]))
-    classes = materialize(found.groupBy("id").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles")))
-    clusters = _similar(classes, percent)
-    placed = materialize(
-        found.select("doc", "place", "first_word", "n_words", "id").join(clusters.withColumnRenamed("node", "id"), "id", "left")
-        .select("doc", "place", "first_word", "n_words", F.coalesce("component", "id").alias("cluster"))
+    classes = materialize(
+        _paragraphs(rows, words, _filter(counted.where("n > 1"), "key"))
+        .groupBy("id").agg(F.sum("n").alias("n"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
     )
-    sizes = materialize(
-        placed.groupBy("cluster").agg(F.count("*").alias("members"), F.min(F.struct("doc", "place")).alias("kept")).where("members > 1")
+    clusters = materialize(
+        classes.select("id", "n").join(_similar(classes, percent).withColumnRenamed("node", "id"), "id", "left")
+        .select("id", "n", F.coalesce("component", "id").alias("cluster"))
     )
+    repeated = materialize(clusters.join(clusters.groupBy("cluster").agg(F.sum("n").alias("members")).where("members > 1"), "cluster").select("id", "cluster"))
+    placed = materialize(_places(rows, words, _filter(repeated, "id")).join(repeated, "id").drop("id"))
+    kept = materialize(placed.groupBy("cluster").agg(F.min(F.struct("doc", "place")).alias("kept")))
     by_place = Window.partitionBy("doc").orderBy("place", "cluster")
-    repeated = (
-        placed.join(sizes, "cluster").withColumn("first", F.col("kept") == F.struct("doc", "place"))
+    runs = materialize(
+        placed.join(kept, "cluster").withColumn("first", F.col("kept") == F.struct("doc", "place"))
         .withColumn("step", (F.col("place") - F.lag("place", 1, -9).over(by_place) > 1).cast("int"))
         .withColumn("run", F.sum("step").over(by_place))
+        .groupBy("doc", "run").agg(
+            F.min("first_word").alias("begin"), F.max(F.col("first_word") + F.col("n_words")).alias("end"),
+            F.min(F.struct("place", "cluster")).alias("head"), F.max(F.struct("place", "cluster")).alias("tail"), (~F.bool_and("first")).alias("removed"),
+        )
+    )
+    more = materialize(_extensions(rows, words, runs, repeated))
+    before, after = (
+        more.where(F.col("side") == side).select("doc", F.col("place").alias(f"{end}_place"), F.col("more").alias(f"{end}_more"))
+        for side, end in ((-1, "head"), (1, "tail"))
+    )
+    extended = (
+        runs.withColumn("head_place", F.col("head.place")).withColumn("tail_place", F.col("tail.place"))
+        .join(before, ["doc", "head_place"], "left").join(after, ["doc", "tail_place"], "left")
+        .select(
+            "doc", (F.col("begin") - F.coalesce("head_more", F.lit(0))).alias("begin"), (F.col("end") + F.coalesce("tail_more", F.lit(0))).alias("end"),
+            F.col("head.cluster").alias("cluster"), "removed",
+        )
     )
+    by_begin = Window.partitionBy("doc").orderBy("begin", "end", "cluster")
+    reached = F.max("end").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeated.groupBy("doc", "run").agg(
-            F.min("first_word").alias("first_word"), (F.max(F.col("first_word") + F.col("n_words")) - F.min("first_word")).alias("n_words"),
-            F.min_by("cluster", "place").alias("cluster"), (~F.bool_and("first")).alias("removed"),
+        extended.withColumn("step", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int")).withColumn("passage", F.sum("step").over(by_begin))
+        .groupBy("doc", "passage").agg(
+            F.min("begin").alias("first_word"), (F.max("end") - F.min("begin")).alias("n_words"),
+            F.min_by("cluster", "begin").alias("cluster"), F.bool_or("removed").alias("removed"),
         )
         .where(F.col("n_words") >= least_words).select(F.col("doc").alias(id_column), "first_word", "n_words", "cluster", "removed")
     )

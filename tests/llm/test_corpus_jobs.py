@@ -69,6 +69,18 @@ def test_shared_passage_is_found(docs):
         assert 60 <= found[number]["first_word"] <= 85 and 20 <= found[number]["n_words"] <= 60
 
 
+def test_shared_passages_of_51_words_are_found_to_their_ends(spark):
+    texts = []
+    for number in range(300):
+        shared = prose(1000 + number, 51)
+        texts += [prose(3000 + number, 40) + shared + prose(5000 + number, 40), prose(7000 + number, 30) + shared + prose(9000 + number, 30)]
+    rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
+    found = {row["doc_id"]: (row["first_word"], row["n_words"]) for row in repeated_passages(rows).collect()}
+    assert found.keys() == set(range(600))
+    exact = sum(place == (30 if number % 2 else 40, 51) for number, place in found.items())
+    assert exact >= 550 and all(words >= 40 for _, words in found.values())
+
+
 def test_passages_of_one_repeated_word_are_found(spark):
     texts = [prose(21, 40) + ["ea"] * 60 + prose(22, 40), prose(23, 40) + ["ea"] * 90, ["u", "v"] * 40, prose(24, 30) + ["v", "u"] * 30, prose(25, 80)]
     rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
