@@ -5,7 +5,8 @@ compared by 64-bit SimHash fingerprints of their weighted word shingles: the
 fingerprint is cut into blocks, and within the radius at least one block differs
 in no more than its share of bits, so looking up each block's near values misses
 nothing.  Pairs within the radius are compared exactly.  Windows that share no
-shingle with any item cannot be similar and get no fingerprint.
+shingle with any item cannot be similar and get no fingerprint.  A text shorter
+than an item is one window, compared exactly with the items it shares a shingle with.
 """
 
 from __future__ import annotations
@@ -94,6 +95,21 @@ class ItemIndex:
                 index.append(_Length(length, items, fingerprints(np.array(sums))))
             self.groups[size] = (known, np.append(weights, 1 + np.log(len(members))), index)
         self.bits = {size: self._filter(known) for size, (known, _, _) in self.groups.items()}
+        self.holders = {size: self._holders(size, known, weights, index) for size, (known, weights, index) in self.groups.items()}
+
+    def _holders(self, size: int, known: np.ndarray, weights: np.ndarray, index: list[_Length]) -> tuple[np.ndarray, ...]:
+        """The items with each known shingle, where those of each shingle begin, and every item's length and weight."""
+        lengths, totals = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids))
+        places, items = [], []
+        for length in index:
+            for item in length.items.tolist():
+                own = np.searchsorted(known, np.array([*self.counts[item]], np.uint64))
+                lengths[item], totals[item] = length.size, weights[own] @ np.array([*self.counts[item].values()])
+                places.append(own)
+                items.append(np.full(len(own), item))
+        place = np.concatenate(places)
+        order = np.argsort(place, kind="stable")
+        return np.concatenate(items)[order], np.searchsorted(place[order], np.arange(len(known) + 1)), lengths, totals
 
     @staticmethod
     def _filter(known: np.ndarray) -> np.ndarray:
@@ -126,6 +142,16 @@ class ItemIndex:
             sums = np.zeros((len(near) + 1, 64))
             np.cumsum(signed_bits(hashes[near], weight), axis=0, out=sums[1:])
             table = dict(zip(known.tolist(), weights.tolist()))
+            holders, begins, sizes, totals = self.holders[size]
+            for row in np.unique(text[np.diff(first)[text] < widest]).tolist():
+                whole = hashes[first[row] : first[row + 1]]
+                shared = np.searchsorted(known, np.unique(hashes[hits[text == row]]))
+                items = np.unique(np.concatenate([holders[begins[x] : begins[x + 1]] for x in shared]))
+                most = sum(table.get(x, float(weights[-1])) for x in whole.tolist())
+                for number in items[(sizes[items] > len(whole)) & (self.least * totals[items] <= most * (1 + 1e-9))].tolist():
+                    value = self.similarity(number, whole, table, float(weights[-1]))
+                    if value >= self.least:
+                        found[row, number] = (value, 0)
             for length in lengths:
                 start = np.unique(hits[:, None] - np.arange(length.size))
                 owner = np.searchsorted(first, np.maximum(start, 0), "right") - 1
@@ -179,8 +205,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item found in it: ids, ``similarity`` and ``first_word`` of the best window.
 
-    Items of fewer than ``words`` words are compared as one shingle; empty and
-    null texts match nothing.  Repeated documents are answered row by row.
+    Items of fewer than ``words`` words are compared as one shingle; a document
+    shorter than an item is compared as a whole; empty and null texts match nothing.  Repeated documents are answered row by row.
     """
     found = F.concat(*[search(text_column) for search in item_matches(items, words, least, item_id_column, item_text_column)])
     return docs.select(F.col(id_column), F.explode(found).alias("match")).select(id_column, "match.*")

@@ -112,6 +112,15 @@ def test_benchmark_items_are_found(spark, docs):
     assert {row["item_id"] for row in benchmark_matches(docs, items).collect()} == {1}
 
 
+def test_documents_shorter_than_an_item_are_compared_as_a_whole(spark):
+    item = prose(31, 50)
+    texts = [item[:48], item[2:], item[:30], item, prose(32, 20)]
+    rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(prose(33, 50)))], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]): row["similarity"] for row in benchmark_matches(rows, items).collect()}
+    assert found == {(0, 1): pytest.approx(44 / 46), (1, 1): pytest.approx(44 / 46), (3, 1): 1}
+
+
 def test_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((6, 16))
