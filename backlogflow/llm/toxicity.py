@@ -23,7 +23,6 @@ from backlogflow.llm.words import LETTERS_AND_DIGITS, lower_case, slices, split_
 from backlogflow.session import materialize
 
 SAMPLE_ROWS = 20_000
-LEXICON_TERMS = 100
 SHORTEST_TERM, LONGEST_TERM = 4, 12
 SHORTEST_MISSPELT = 5
 WINDOW_WORDS = 8
@@ -179,20 +178,24 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_terms(rows: list[tuple[bytes, int, int]], toxic: int, other: int) -> dict[bytes, float]:
-    """The shortest sufficient beginnings among frequent ones, made as long as they lose few texts."""
-    strongest = max((row[1] for row in rows), default=0)
-    counts = {bytes(term): (yes, no) for term, yes, no in rows if 10 * yes >= strongest}
+    """All beginnings with high enough odds; of those that nest one stays, made as long as it loses few texts."""
+    odds = {bytes(term): math.log((yes + 0.5) / (toxic + 1)) - math.log((no + 0.5) / (other + 1)) for term, yes, no in rows}
+    counts = {bytes(term): yes for term, yes, _ in rows if odds[bytes(term)] >= LEAST_ODDS}
+    longer: dict[bytes, list[bytes]] = {term: [] for term in counts}
+    for term in counts:
+        for length in range(SHORTEST_TERM, len(term) + 1):
+            if term[:length] in longer:
+                longer[term[:length]].append(term)
     lexicon: dict[bytes, float] = {}
+    merged: set[bytes] = set()
     for term in sorted(counts, key=lambda x: (len(x), x)):
-        if any(term[:length] in counts for length in range(SHORTEST_TERM, len(term))):
+        if term in merged:
             continue
-        longer = [x for x in counts if x.startswith(term) and 10 * counts[x][0] >= 9 * counts[term][0]]
-        longest = max(longer, key=lambda x: (len(x), x))
-        yes, no = counts[longest]
-        lexicon[longest] = math.log((yes + 0.5) / (toxic + 1)) - math.log((no + 0.5) / (other + 1))
-    lexicon = {term: odds for term, odds in lexicon.items() if odds >= LEAST_ODDS}
-    best = sorted(lexicon, key=lambda x: (-counts[x][0], x))[:LEXICON_TERMS]
-    return {term: lexicon[term] for term in best}
+        longest = max((x for x in longer[term] if 10 * counts[x] >= 9 * counts[term]), key=lambda x: (len(x), x))
+        lexicon[longest] = odds[longest]
+        merged.update(longest[:length] for length in range(SHORTEST_TERM, len(longest)))
+        merged.update(longer[longest])
+    return lexicon
 
 
 def learn_toxicity(
@@ -227,11 +230,10 @@ def learn_toxicity(
         sample.where("part > 0").select("text", "toxic").mapInArrow(_beginnings, "term binary, toxic long, other long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     )
-    frequent = (
-        counted.where((F.col("toxic") > 0) & (F.col("toxic") > 4 * share * seen) & (evidence >= EVIDENCE))
-        .orderBy(F.desc("toxic"), "term").limit(20 * LEXICON_TERMS).collect()
+    telling = (
+        counted.where((F.col("toxic") > 0) & (F.col("toxic") > 4 * share * seen) & (evidence >= EVIDENCE)).orderBy("term").collect()
     )
-    model = ToxicityModel(choose_terms([tuple(row) for row in frequent], toxic, other))
+    model = ToxicityModel(choose_terms([tuple(row) for row in telling], toxic, other))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_ea
 from backlogflow.llm.personal_data import pattern_spans
 from backlogflow.llm.repeated_passages import repeated_passages
 from backlogflow.llm.token_counts import MergeTable, count_tokens
-from backlogflow.llm.toxicity import TermAutomaton
+from backlogflow.llm.toxicity import TermAutomaton, choose_terms
 from backlogflow.llm.words import strings
 
 SCHEMA = "doc_id long, text string, source string, n_shingles string, size string"
@@ -159,6 +159,14 @@ def test_terms_are_recognised_with_one_edit():
         assert automaton.term[automaton.match(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0]] < 0
 
 
+def test_rare_terms_with_clear_evidence_are_kept():
+    # Terms and counts made up for the test: one language has most of the toxic texts.
+    common = [(f"{a}{b}clown".encode(), 500, 0) for a in "abcdefghijkl" for b in "abcdefghij"]
+    rows = [*common, (b"payas", 12, 0), (b"payaso", 12, 0), (b"payasa", 1, 0), (b"often", 30, 900)]
+    assert choose_terms(rows, 2000, 8000).keys() == {*(term for term, _, _ in common), b"payaso"}
+    assert choose_terms([(b"toll", 20, 0), (b"tollpatsch", 19, 0), (b"tollwut", 9, 0)], 2000, 8000).keys() == {b"tollpatsch", b"tollwut"}
+
+
 def test_token_counts_equal_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
