@@ -25,7 +25,7 @@ from backlogflow.llm.words import Words, distinct, mix, shingles, slices, split_
 from backlogflow.session import materialize
 
 RADIUS = 4
-BANDS = 3
+BANDS = 6
 LEAST_WORDS = 20
 FILTER_SLOTS = 1 << 26
 
@@ -61,6 +61,12 @@ def paragraph_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
+def band_keys(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """``BANDS`` keys per set of shingles, each of two MinHashes; two sets of similarity 0.8 have one in common with a chance of 99.8%."""
+    lowest = [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:-1]]
+    return [mix(one * np.uint64(3) + other).view(np.int64) for one, other in zip(lowest[::2], lowest[1::2])]
+
+
 class _Cut(NamedTuple):
     """The paragraphs of a slice of texts: where each begins in the words, its distinct shingles and their digest."""
 
@@ -108,9 +114,7 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _cuts(batches, words):
             hashes, first = part.shingles, part.first
-            lowest = [mix(np.minimum.reduceat(mix(hashes ^ np.uint64(salt)), first[:-1]) + np.uint64(salt)) for salt in _SALTS[:-1]]
-            keys = [mix(one * np.uint64(3) + other).view(np.int64) for one, other in zip(lowest[::2], lowest[1::2])]
-            table = np.stack([part.ids, *keys], axis=1)
+            table = np.stack([part.ids, *band_keys(hashes, first)], axis=1)
             rows = np.flatnonzero(np.diff(part.bounds) >= words)
             if shared is None:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(table[rows], return_counts=True))], names=["key", "n"])

@@ -15,7 +15,7 @@ from backlogflow.llm.license_notices import license_notices
 from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_each_group
 from backlogflow.llm.personal_data import pattern_spans
-from backlogflow.llm.repeated_passages import repeated_passages
+from backlogflow.llm.repeated_passages import band_keys, repeated_passages
 from backlogflow.llm.token_counts import MergeTable, count_tokens
 from backlogflow.llm.toxicity import TermAutomaton, choose_terms
 from backlogflow.llm.words import strings
@@ -81,6 +81,16 @@ def test_shared_passages_of_51_words_are_found_to_their_ends(spark):
     assert exact >= 550 and all(words >= 40 for _, words in found.values())
 
 
+def test_similar_paragraphs_share_a_key():
+    draw = np.random.default_rng(5)
+    sets = []
+    for _ in range(4000):
+        shared = draw.integers(0, 1 << 63, 8, dtype=np.uint64)
+        sets += [np.append(shared, draw.integers(0, 1 << 63, 1, dtype=np.uint64)) for _ in range(2)]
+    keys = np.stack(band_keys(np.concatenate(sets), np.arange(0, 9 * len(sets) + 1, 9)), axis=1)
+    assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.99
+
+
 def test_passages_of_one_repeated_word_are_found(spark):
     texts = [prose(21, 40) + ["ea"] * 60 + prose(22, 40), prose(23, 40) + ["ea"] * 90, ["u", "v"] * 40, prose(24, 30) + ["v", "u"] * 30, prose(25, 80)]
     rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
