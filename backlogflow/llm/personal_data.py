@@ -24,7 +24,7 @@ from backlogflow.llm.words import strings
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 12
 LONGEST_UNIT = 80
-SAMPLE_TEXTS = 600
+SAMPLE_TEXTS = 2000
 MARGIN = 1.0
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -200,15 +200,27 @@ def rewritten(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
     return examples
 
 
+def windows(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Stretches (``text``) of some 400 characters from everywhere in the texts, those with digits or @; they end between words and numbers."""
+    pieces = F.regexp_extract_all(text_column, F.lit(r"(?s).{1,400}+(?:\S| (?=[0-9(])){0,40}+"), F.lit(0))
+    return docs.select(F.explode(pieces).alias("text")).where(F.col("text").rlike("[0-9@]"))
+
+
+def training_texts(docs: DataFrame, text_column: str, sample_texts: int) -> list[str]:
+    """At most ``sample_texts`` distinct windows, those with the smallest hashes; only hashes are shuffled to find them."""
+    found = windows(docs, text_column).withColumn("hash", F.xxhash64("text"))
+    last = found.select("hash").distinct().orderBy("hash").limit(sample_texts).agg(F.max("hash")).first()[0]
+    if last is None:
+        return []
+    return [row["text"] for row in found.where(F.col("hash") <= last).select("hash", "text").distinct().orderBy("hash", "text").limit(sample_texts).collect()]
+
+
 def learn_segments(docs: DataFrame, text_column: str = "text", sample_texts: int = SAMPLE_TEXTS) -> SegmentModel:
-    """Train on at most ``sample_texts`` texts with digits or @, chosen by their hash, and only their first such places."""
-    place = F.regexp_instr(text_column, F.lit("[0-9@]"))
-    texts = docs.where(place > 0).select(F.substring(text_column, F.greatest(place - 40, F.lit(1)), F.lit(440)).alias("text"))
-    rows = texts.orderBy(F.xxhash64("text"), "text").limit(sample_texts).collect()
+    """Train on at most ``sample_texts`` distinct stretches with digits or @ from all parts of the texts, chosen by their hash."""
     examples = []
-    for row in rows:
-        spans = pattern_spans(row["text"])
-        examples += [(row["text"], spans), *rewritten(row["text"], spans)]
+    for text in training_texts(docs, text_column, sample_texts):
+        spans = pattern_spans(text)
+        examples += [(text, spans), *rewritten(text, spans)]
     model = SegmentModel()
     model.fit(examples)
     return model

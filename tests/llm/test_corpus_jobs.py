@@ -14,7 +14,7 @@ from backlogflow.llm.embeddings import near_duplicate_vectors
 from backlogflow.llm.license_notices import license_notices
 from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_each_group
-from backlogflow.llm.personal_data import pattern_spans
+from backlogflow.llm.personal_data import pattern_spans, training_texts
 from backlogflow.llm.repeated_passages import band_keys, repeated_passages
 from backlogflow.llm.token_counts import MergeTable, count_tokens
 from backlogflow.llm.toxicity import TermAutomaton, choose_terms
@@ -160,6 +160,15 @@ def test_personal_data_patterns():
     assert [kind for kind, _, _ in pattern_spans("card 4539148803436467.")] == [2]
 
 
+def test_personal_data_is_learned_from_distinct_and_later_places(spark):
+    # Numbers and addresses made up for the test.
+    copies = [("room 7 " + "word " * 20,)] * 50
+    late = ("room 8 " + "word " * 500 + "call +1 (017) 555-7713 now",)
+    texts = training_texts(spark.createDataFrame([*copies, late], "text string"), "text", 3)
+    assert len(texts) == len(set(texts)) == 3
+    assert any("+1 (017) 555-7713" in text for text in texts)
+
+
 def test_terms_are_recognised_with_one_edit():
     automaton = TermAutomaton([b"clown", b"scum"])
     for word, edits in ((b"clown", 0), (b"clowns", 0), (b"clwn", 1), (b"cl0wn", 1), (b"cloown", 1), (b"scum", 0)):
