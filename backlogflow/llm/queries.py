@@ -16,7 +16,9 @@ from backlogflow.llm.personal_data import learn_segments, personal_data
 from backlogflow.llm.quality import learn_quality, quality_score
 from backlogflow.llm.repeated_passages import repeated_passages
 from backlogflow.llm.token_counts import token_counts
+from backlogflow.llm.sequence_packing import document_pieces, pack_sequences
 from backlogflow.llm.toxicity import learn_toxicity, toxicity_score
+from backlogflow.llm.whitening import whitened_vectors
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,3 +102,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that repeat within or across documents, and which of them a cleaned corpus would drop."""
     return repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the tokens of every document lie when all documents are packed into sequences of 2048 tokens."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return pack_sequences(document_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Four leading principal components of every embedding vector, scaled to variance 1."""
+    return whitened_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), components=4)
