@@ -20,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from backlogflow.llm.words import slices, strings
 from backlogflow.session import materialize
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 LONG_WORD = 100
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 PIECES_PER_PARTITION = 100_000
 EXCHANGES = 6
 GIVEN_BACK = 8
@@ -48,60 +49,77 @@ class WordIds:
         if len(self._encode(f"a {_MARK} b")) != 3 or len(self._encode(" \t\r\n\f\v")):
             raise ValueError("the vocabulary must drop white space")
         self.mark = self._encode(_MARK)[0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = Split(" ", "removed")
         self.known: dict[str, bytes] = {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        """Look up several words in one call; a marker between them shows where each one's ids end."""
-        alone = [word for word in words if _MARK in word]
-        self.known.update((word, self._encode(word).tobytes()) for word in alone)
-        together = sorted(words.difference(alone))
-        if not together:
-            return
-        ids = self._encode(f" {_MARK} ".join(together))
-        ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
         begin = 0
-        for word, end in zip(together, ends, strict=True):
+        for word, end in zip(words, ends.tolist(), strict=True):
             self.known[word] = ids[begin:end].tobytes()
-            begin = end + 1
+            begin = end + gap
 
-    def of_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as bytes of little-endian unsigned 32-bit numbers.
+    def _learn(self, words: list[str]) -> None:
+        """Look up many words in one call.
 
-        ASCII words are looked up in lower case and without the punctuation
-        behind their last letter, which is always a token of its own.
+        Words of a-z need no normalization, and each of them ends with a token
+        that says so; between other words a marker shows where ids end.
         """
+        plain, other = [], []
+        for word in words:
+            if _MARK in word:
+                self.known[word] = self._encode(word).tobytes()
+            else:
+                (plain if word.isascii() and word.isalpha() and word.islower() else other).append(word)
+        if plain:
+            ids = np.array(self.letters.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            self._keep(plain, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        if other:
+            ids = self._encode(f" {_MARK} ".join(other))
+            self._keep(other, ids, np.append(np.flatnonzero(ids == self.mark), len(ids)), 1)
+
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, each as little-endian unsigned 32-bit numbers."""
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {"": b""}
             new = words
-        parts = {}
-        for word in new:
-            core = word.rstrip(_ENDS)
-            if word.isascii() and core[-1:].isalpha() and "<|" not in word:
-                parts[word] = core.lower(), word[len(core):]
-        self._learn({part for word in new for part in parts.get(word, (word,)) if part not in self.known})
-        self.known.update((word, self.known[a] + self.known[b]) for word, (a, b) in parts.items())
+        self._learn(new)
         ids = [self.known[word] for word in words]
-        for word in {part for word in new for part in (word, *parts.get(word, ())) if len(part) > LONG_WORD}:
-            del self.known[word]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
         return ids
 
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, and where each text's begin (one more at the end)."""
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as :meth:`of_words` gives them.
+
+        ASCII words are looked up in lower case, and apart from the punctuation
+        behind their last letter, which never shares a token with it.
+        """
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = self.of_words(coded.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        word = coded.indices.to_numpy()
-        length = sizes[word]
-        ends = np.cumsum(length)
-        source = np.repeat((np.cumsum(sizes) - sizes)[word] - ends + length, length) + np.arange(length.sum())
+        spelled = coded.dictionary
+        core = pc.ascii_rtrim(spelled, _ENDS)
+        apart = pc.and_(pc.string_is_ascii(spelled), pc.match_substring_regex(core, "[A-Za-z]$"))
+        apart = pc.and_(apart, pc.invert(pc.match_substring(spelled, "<|")))
+        core = pc.if_else(apart, pc.ascii_lower(core), spelled)
+        tail = pc.if_else(apart, pc.replace_substring_regex(spelled, "(?s)^.*[A-Za-z]", ""), "")
+        parts = pa.concat_arrays([core, tail]).dictionary_encode()
+        ids = self.of_words(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        halves = parts.indices.to_numpy().tolist()
+        ids = [ids[a] + ids[b] for a, b in zip(halves[: len(spelled)], halves[len(spelled) :])]
+        word = coded.indices.to_numpy().tolist()
         first = words.offsets.to_numpy()
-        return flat[source], np.append(0, ends)[first - first[0]]
+        first = (first - first[0]).tolist()
+        for begin, end in zip(first, first[1:]):
+            yield b"".join([ids[place] for place in word[begin:end]])
 
 
 @functools.cache
@@ -129,14 +147,13 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_co
         for batch in batches:
             texts = strings(batch.column("text"))
             for begin, end in slices(texts, SLICE_BYTES):
-                ids, first = known.of_texts(texts[begin:end])
                 owner, start, length, check = [], [], [], []
-                for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist()), begin):
-                    whole = ids[a:b].tobytes() + bytes(4)
-                    for place in range(0, b - a + 1, capacity):
-                        piece = whole[4 * place : 4 * (place + capacity)]
+                for row, ids in enumerate(known.of_texts(texts[begin:end]), begin):
+                    ids += bytes(4)
+                    for place in range(0, len(ids), 4 * capacity):
+                        piece = ids[place : place + 4 * capacity]
                         owner.append(row)
-                        start.append(place)
+                        start.append(place // 4)
                         length.append(len(piece) // 4)
                         check.append(zlib.crc32(piece))
                 places = np.array(start, np.int64)
