@@ -4,8 +4,9 @@ Exceptions are compared as exact text (case, spaces, accents and Unicode form
 count).  Rankings order counts descending and break ties by exception text
 ascending, which in Spark's binary string order is code-point order.
 
-The ranking windows below run over one row per distinct exception (or over a
-top-N of them); never over ticket-level rows.
+Free text may hold very many distinct exceptions, so full rankings are sorted by
+ranges (:func:`~backlogflow.operators.ranking.number_rows`); windows without a
+partition key only number a top-N.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from backlogflow.functions.dates import date_label
 from backlogflow.functions.text import short_label
 from backlogflow.operators.flow import as_date
+from backlogflow.operators.ranking import number_rows
 from backlogflow.operators.snapshots import filter_exceptions
 from backlogflow.schema import DATE, EXCEPTION
 from backlogflow.session import materialize
@@ -40,14 +42,13 @@ def _rank_order(value: str):
 
 def rank_exceptions(counts: DataFrame, value: str = "occurrences", name: str = "rank") -> DataFrame:
     """Number every exception by ``value`` descending, then text ascending (1-based)."""
-    w = Window.orderBy(*_rank_order(value))
-    return counts.withColumn(name, F.row_number().over(w).cast("int"))
+    return number_rows(counts, _rank_order(value), name)
 
 
 def top_counts(counts: DataFrame, n: int = TOP_N, value: str = "occurrences") -> DataFrame:
     """The ``n`` largest counts with their rank; fewer when fewer exceptions exist."""
     top = counts.orderBy(*_rank_order(value)).limit(n)
-    return rank_exceptions(top, value)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order(value))).cast("int"))
 
 
 def top_exceptions(last_rows: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -102,14 +103,10 @@ def distinct_labels(series: DataFrame, column: str = "label", order: str = "labe
     """
     present = series.where(F.col(column).isNotNull())
     if order == "label":
-        labels = present.select(column).distinct()
-        return labels.select(
-            column, F.row_number().over(Window.orderBy(column)).cast("int").alias("position")
-        )
+        return number_rows(present.select(column).distinct(), [F.col(column).asc()], "position")
     if order == "total":
         totals = present.groupBy(column).agg(F.sum(value).cast("long").alias("total"))
-        w = Window.orderBy(F.col("total").desc(), F.col(column).asc())
-        return totals.select(column, "total", F.row_number().over(w).cast("int").alias("position"))
+        return number_rows(totals, [F.col("total").desc(), F.col(column).asc()], "position")
     raise ValueError(f"unknown order {order!r}")
 
 
@@ -179,11 +176,11 @@ def pivot_date_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def exception_pivot_wide(long: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def exception_pivot_wide(long: DataFrame) -> DataFrame:
     """The report shape of a long pivot: one row per exception, one column per date, total.
 
     Column names are ``dd-MM`` unless two dates share one, then ISO.  Rows are
-    ordered by rank.
+    ordered by total descending, then exception.
     """
     dates = sorted(
         r[0] for r in long.select(DATE).distinct().collect()
@@ -191,9 +188,9 @@ def exception_pivot_wide(long: DataFrame, headers: DataFrame | None = None) -> D
     short = [d.strftime("%d-%m") for d in dates]
     use_short = len(set(short)) == len(short)
     names = short if use_short else [d.isoformat() for d in dates]
-    pivot = long.groupBy(EXCEPTION, "total", "rank").pivot(DATE, dates).agg(F.first("occurrences"))
+    pivot = long.groupBy(EXCEPTION, "total").pivot(DATE, dates).agg(F.first("occurrences"))
     cols = [F.col(f"`{d.isoformat()}`").alias(n) for d, n in zip(dates, names)]
-    return pivot.orderBy("rank").select(EXCEPTION, *cols, "total")
+    return pivot.orderBy(*_rank_order("total")).select(EXCEPTION, *cols, "total")
 
 
 def exception_daily_series(rows: DataFrame, exception: str, start, end) -> DataFrame:
@@ -262,3 +259,26 @@ def exception_short_labels(raw: DataFrame) -> DataFrame:
         short_label(EXCEPTION).alias("label"),
         F.length(EXCEPTION).cast("int").alias("length"),
     ).withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("label")))
+
+
+def surge_scores(rows: DataFrame, days: int = 14) -> DataFrame:
+    """Each exception's rows per snapshot date, scored against its own ``days`` preceding snapshots.
+
+    One row per non-NULL exception and snapshot date with at least ``days``
+    earlier ones, zeros included.  ``baseline`` is the mean of the preceding
+    counts and ``score`` the distance from it in (population) standard
+    deviations, of which less than 1 counts as 1.  Both come from whole sums, so
+    equal counts have no deviation at all.
+    """
+    counts = materialize(rows.groupBy(EXCEPTION, DATE).agg(F.count(F.lit(1)).alias("_n")))
+    dates = sorted(row[0] for row in counts.select(DATE).distinct().collect())
+    known = counts.where(F.col(EXCEPTION).isNotNull())
+    if len(dates) <= days:
+        return known.select(EXCEPTION, DATE, F.col("_n").alias("occurrences"), F.lit(0.0).alias("baseline"), F.lit(0.0).alias("score")).where("false")
+    grid = known.select(EXCEPTION).distinct().select(EXCEPTION, F.explode(F.array(*map(F.lit, dates))).alias(DATE))
+    series = grid.join(known, [EXCEPTION, DATE], "left").select(EXCEPTION, DATE, F.coalesce("_n", F.lit(0)).cast("long").alias("occurrences"))
+    before = Window.partitionBy(EXCEPTION).orderBy(DATE).rowsBetween(-days, -1)
+    total, squares = F.sum("occurrences").over(before), F.sum(F.col("occurrences") * F.col("occurrences")).over(before)
+    moving = series.select("*", (total / days).alias("baseline"), (F.sqrt(days * squares - total * total) / days).alias("_spread"))
+    score = (F.col("occurrences") - F.col("baseline")) / F.greatest("_spread", F.lit(1.0))
+    return moving.where(F.col(DATE) >= F.lit(dates[days])).select(EXCEPTION, DATE, "occurrences", "baseline", score.alias("score"))

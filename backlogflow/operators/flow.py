@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlogflow.operators.calendar import previous_snapshot_date, tag_comparisons
+from backlogflow.operators.calendar import observed_dates, previous_snapshot_date, tag_comparisons, with_previous_date
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
+from backlogflow.session import materialize
 
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
 
@@ -191,12 +192,11 @@ def ticket_id_diff(rows: DataFrame, day, previous) -> DataFrame:
     )
 
 
-def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """New and treated tickets per date, broken down by the exception they carry.
+def _exception_presence(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """One row per (date, ticket, exception) on the date or its predecessor.
 
-    A new ticket on d counts under every exception of its rows on d; a
-    treated ticket counts under every exception of its rows on pred(d).  NULL
-    is an exception group of its own.
+    ``_on_day``, ``_on_prev``: the ticket carries the exception there;
+    ``_present``, ``_was_present``: it has any row there.
     """
     keyed = (
         tag_comparisons(rows.select(DATE, TICKET, EXCEPTION), overrides)
@@ -207,11 +207,21 @@ def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
         )
     )
     per_ticket = Window.partitionBy(DATE, TICKET)
-    flagged = keyed.select(
+    return keyed.select(
         "*",
         F.bool_or("_on_day").over(per_ticket).alias("_present"),
         F.bool_or("_on_prev").over(per_ticket).alias("_was_present"),
     )
+
+
+def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """New and treated tickets per date, broken down by the exception they carry.
+
+    A new ticket on d counts under every exception of its rows on d; a
+    treated ticket counts under every exception of its rows on pred(d).  NULL
+    is an exception group of its own.
+    """
+    flagged = _exception_presence(rows, overrides)
     counts = flagged.groupBy(DATE, EXCEPTION).agg(
         F.count_if(F.col("_on_prev") & ~F.col("_present")).alias("treated_count"),
         F.count_if(F.col("_on_day") & ~F.col("_was_present")).alias("new_count"),
@@ -227,6 +237,93 @@ def flow_by_exception(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+def exception_flow_balance(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Open, new, treated and reclassified tickets per date and exception.
+
+    ``moved_in`` and ``moved_out`` are tickets on both dates that carry the
+    exception only on d or only on pred(d).  They close the balance:
+    ``net_change = new_count - treated_count + moved_in - moved_out``.
+    """
+    on_day, on_prev, present, was = (F.col(name) for name in ("_on_day", "_on_prev", "_present", "_was_present"))
+    counts = _exception_presence(rows, overrides).groupBy(DATE, EXCEPTION).agg(
+        F.count_if(on_day).alias("open_count"),
+        F.count_if(on_day & ~was).alias("new_count"),
+        F.count_if(on_prev & ~present).alias("treated_count"),
+        F.count_if(on_day & was & ~on_prev).alias("moved_in"),
+        F.count_if(on_prev & present & ~on_day).alias("moved_out"),
+        (F.count_if(on_day) - F.count_if(on_prev)).alias("net_change"),
+    )
+    observed = F.max("open_count").over(Window.partitionBy(DATE)) > 0
+    return counts.withColumn("_observed", observed).where("_observed").drop("_observed")
+
+
+def flow_by_priority(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The unshifted flow per priority of the tickets' rows, in upper case; NULL is a group of its own.
+
+    New and treated mean without any row on the other date, whatever its
+    priority, so a ticket that only changes priority is neither.
+    """
+    by_priority = rows.select(DATE, TICKET, F.upper("priority").alias(EXCEPTION))
+    counts = exception_flow_balance(by_priority, overrides).where("open_count + new_count + treated_count > 0")
+    return counts.select(DATE, F.col(EXCEPTION).alias("priority"), "treated_count", "new_count", F.col("open_count").alias("ticket_count"))
+
+
+def flow_restatements(rows: DataFrame, overrides: DataFrame, due_days: int = 1) -> DataFrame:
+    """The flow of every date as first reported beside the flow from all data.
+
+    First reported means from rows loaded at most ``due_days`` days after the
+    date, for the date and its predecessor alike; these figures are NULL when
+    none of the date's rows had been loaded by then.  Both states of knowledge
+    come from one pass and one grouping by date and ticket.
+    """
+    loaded = rows.select(DATE, TICKET, F.to_date("loaded_at").alias("_loaded"))
+    tagged = tag_comparisons(loaded, overrides)
+    current, early = F.col("_is_current"), F.col("_loaded") <= F.date_add("_target", due_days)
+    status = tagged.groupBy(F.col("_target").alias(DATE), TICKET).agg(
+        F.bool_or(current).alias("_on_day"), F.bool_or(~current).alias("_on_prev"),
+        F.bool_or(current & early).alias("_first_on_day"), F.bool_or(~current & early).alias("_first_on_prev"),
+    )
+
+    def counts(prefix: str, on_day: str, on_prev: str) -> list[Column]:
+        day, prev = F.col(on_day), F.col(on_prev)
+        return [
+            F.count_if(day).alias(f"{prefix}ticket_count"), F.count_if(day & ~prev).alias(f"{prefix}new_count"),
+            F.count_if(prev & ~day).alias(f"{prefix}treated_count"),
+        ]
+
+    flow = status.groupBy(DATE).agg(*counts("first_", "_first_on_day", "_first_on_prev"), *counts("", "_on_day", "_on_prev"))
+    first = [F.when(F.col("first_ticket_count") > 0, F.col(name)).alias(name) for name in ("first_ticket_count", "first_new_count", "first_treated_count")]
+    return flow.where("ticket_count > 0").select(DATE, *first, "ticket_count", "new_count", "treated_count")
+
+
+def report_rows(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The new and treated rows of every date's report, with all their columns.
+
+    Adds ``report_date``, ``change`` ('new': rows of the date; 'treated': rows of
+    its predecessor) and ``occurrences`` (rows of the same report, change and
+    exception; NULL without exception).  A row may serve several reports.
+
+    The changed tickets are found first, each with the date of the rows that
+    show it, so that a full row moves once however many reports it serves and
+    tickets that stay leave the join.
+    """
+    status = ticket_status(rows, overrides).where(F.col("present") != F.col("was_present"))
+    status = status.join(F.broadcast(observed_dates(rows)), DATE, "left_semi")
+    shown = F.when(F.col("present"), F.col(DATE)).otherwise(F.col("previous_date"))
+    changed = materialize(with_previous_date(status, overrides).select(
+        F.col(DATE).alias("report_date"), F.when(F.col("present"), "new").otherwise("treated").alias("change"),
+        shown.alias("_shown"), F.col(TICKET).alias("_ticket"),
+    ))
+
+    def of_reports(part: DataFrame) -> DataFrame:
+        same = (part[DATE] == changed["_shown"]) & part[TICKET].eqNullSafe(changed["_ticket"])
+        return part.join(changed, same).drop("_shown", "_ticket")
+
+    keys = ["report_date", "change", EXCEPTION]
+    counts = of_reports(rows.select(DATE, TICKET, EXCEPTION).where(F.col(EXCEPTION).isNotNull()))
+    return of_reports(rows).join(counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")), keys, "left")
+
+
 def check_pair(day, previous, rule_previous) -> list[str]:
     """Warnings for a caller-chosen predecessor that differs from the calendar rule."""
     if previous is not None and previous != rule_previous:

@@ -20,6 +20,7 @@ from backlogflow.functions.text import queue_of
 from backlogflow.operators.calendar import observed_dates, tag_comparisons, with_previous_date
 from backlogflow.operators.flow import ticket_status
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
+from backlogflow.session import materialize
 
 
 def presence_roots(rows: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -185,3 +186,50 @@ def queue_transfers(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     return moved.groupBy(
         DATE, F.col("before")[0].alias("from_queue"), F.col("after")[0].alias("to_queue")
     ).agg(F.count(F.lit(1)).alias("tickets"))
+
+
+STATE = (EXCEPTION, "priority", "assignee_group")
+
+
+def ticket_versions(rows: DataFrame, state=STATE) -> DataFrame:
+    """The history of every non-NULL ticket: one row per unbroken run of snapshots with the same ``state``.
+
+    The state on a date is that of the ticket's last row in arrival order.
+    Snapshot dates are numbered, and in a run the date's number grows as fast as
+    the row's number among the ticket's dates in that state, so their difference
+    names the run.  Days without any snapshot have no number and end nothing.
+    Every (ticket, date) with rows lies in exactly one version.
+    """
+    in_order = Window.orderBy(DATE)  # one row per calendar day
+    dates = observed_dates(rows).select(
+        DATE, F.row_number().over(in_order).alias("_number"), F.lead(DATE).over(in_order).isNull().alias("_latest")
+    )
+    last = rows.where(F.col(TICKET).isNotNull()).groupBy(DATE, TICKET).agg(F.max(F.struct(*ARRIVAL, *state)).alias("_last"))
+    daily = last.select(DATE, TICKET, *[F.col(f"_last.{name}").alias(name) for name in state]).join(F.broadcast(dates), DATE)
+    among = F.row_number().over(Window.partitionBy(TICKET, *state).orderBy("_number"))
+    return daily.withColumn("_run", F.col("_number") - among).groupBy(TICKET, *state, "_run").agg(
+        F.min(DATE).alias("valid_from"), F.max(DATE).alias("valid_to"), F.count(F.lit(1)).alias("snapshots"), F.bool_or("_latest").alias("is_current"),
+    ).select(TICKET, "valid_from", "valid_to", *state, "snapshots", "is_current")
+
+
+def survival_by_exception(rows: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival of tickets in the backlog per exception of their last row.
+
+    A ticket's age is the days from its first to its last date; it is treated
+    unless that is the last date of all, in which case it counts as still open
+    at its age.  Tickets first seen on the first date of all are left out, since
+    their start is unknown.  One row per exception (NULL is a group of its own)
+    and age at which a ticket was treated: ``at_risk`` tickets reached that age.
+    """
+    tickets = rows.where(F.col(TICKET).isNotNull())
+    last = F.max(F.struct(DATE, *ARRIVAL, EXCEPTION))
+    spans = materialize(tickets.groupBy(TICKET).agg(F.min(DATE).alias("_first"), last.alias("_last")).select("_first", F.col(f"_last.{DATE}").alias("_end"), f"_last.{EXCEPTION}"))
+    start, end = spans.agg(F.min("_first"), F.max("_end")).first()
+    by_age = spans.where(F.col("_first") > F.lit(start)).groupBy(EXCEPTION, F.datediff("_end", "_first").alias("age_days")).agg(
+        F.count(F.lit(1)).alias("_tickets"), F.count_if(F.col("_end") < F.lit(end)).alias("treated")
+    )
+    older = Window.partitionBy(EXCEPTION).orderBy(F.col("age_days").desc())
+    younger = Window.partitionBy(EXCEPTION).orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = by_age.select("*", F.sum("_tickets").over(older).alias("at_risk")).where("treated > 0")
+    survival = F.product(1 - F.col("treated") / F.col("at_risk")).over(younger)
+    return at_risk.select(EXCEPTION, "age_days", "at_risk", "treated", survival.alias("survival"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backlogflow.operators import categories, quality
-from backlogflow.plans.common import raw_rows, snapshot
+from backlogflow.operators import categories, extracts, quality
+from backlogflow.plans.common import overrides, raw_rows, snapshot
 from backlogflow.session import run_folder
 from backlogflow.sinks.reports import write_table
 from backlogflow.sources.tables import read_table
@@ -72,3 +72,10 @@ def ticket_ref_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs and distinct values of every snapshot_rows column."""
     return quality.column_profile(raw_rows(spark, tables_dir))
+
+
+def missing_extract_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts that are missing, why, and how many of their tickets the flow wrongly counts as treated."""
+    return extracts.missing_extract_impact(
+        raw_rows(spark, tables_dir), snapshot(spark, tables_dir), read_table(spark, tables_dir, "extract_files"), overrides(spark, tables_dir)
+    )

@@ -18,7 +18,7 @@ from backlogflow.operators.flow import as_date
 from backlogflow.plans.common import ROW_COLUMNS, overrides, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize, run_folder
-from backlogflow.sinks.reports import write_daily_report, write_table
+from backlogflow.sinks.reports import write_daily_archive, write_daily_report, write_table
 
 
 def _pair_days(spark, tables_dir, day, previous=None):
@@ -216,3 +216,34 @@ __all__ = [
     "ticket_id_diff",
     "treated_ticket_rows",
 ]
+
+
+def flow_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each date's flow as first reported, from deliveries on time, beside the flow from all data."""
+    return flow.flow_restatements(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def exception_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, new, treated and reclassified tickets per date and exception, with the net change."""
+    return flow.exception_flow_balance(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def flow_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unshifted flow per priority of the tickets' rows."""
+    return flow.flow_by_priority(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def daily_report_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily report of every observed date: its new and treated rows with all ticket columns.
+
+    All reports are written together, one folder per date (see
+    :func:`~backlogflow.sinks.reports.write_daily_archive`), under ``out_dir`` or
+    a new folder for this run; the rows are returned as read back.
+    """
+    rows, known = snapshot(spark, tables_dir).drop("date_cell"), overrides(spark, tables_dir)
+    out = out_dir or run_folder(spark, "daily-reports")
+    archive = write_daily_archive(flow.report_rows(rows, known), flow.daily_flow(rows, known), out)
+    return spark.read.parquet(archive).select(
+        "report_date", "change", DATE, TICKET, EXCEPTION, "occurrences", "opened_at", "updated_at", "summary",
+        "assignee_group", "priority", "comment", "extract_file", "sheet_row", "loaded_at",
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from backlogflow.operators import history
 from backlogflow.plans.common import overrides, snapshot
 from backlogflow.schema import TICKET
+from backlogflow.session import run_folder
+from backlogflow.sinks.reports import write_table
 
 
 def ticket_presence_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +51,19 @@ def new_ticket_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queue_transfer_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets moving from one queue's extract to another's, per date and pair of queues."""
     return history.queue_transfers(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def ticket_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each ticket's history as versions with unchanged exception, priority and group.
+
+    Writes the table to ``ticket_versions`` in ``out_dir``, or in a new folder
+    for this run, and returns it read back.
+    """
+    out = out_dir or run_folder(spark, "ticket-history")
+    versions = history.ticket_versions(snapshot(spark, tables_dir))
+    return spark.read.parquet(write_table(versions, f"{out.rstrip('/')}/ticket_versions"))
+
+
+def ticket_survival_by_exception(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tickets still open after a number of days, per exception."""
+    return history.survival_by_exception(snapshot(spark, tables_dir))

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backlogflow.functions.dates import parse_date_cell
+from backlogflow.operators import snapshots
 from backlogflow.operators.quality import header_problems
-from backlogflow.schema import DATE, SNAPSHOT_ROWS
+from backlogflow.schema import DATE, EXCEPTION, SNAPSHOT_ROWS, TICKET
 from backlogflow.session import materialize, run_folder
 from backlogflow.sources.tables import read_table
 
@@ -239,3 +240,20 @@ def ingest_extract_deliveries(spark: SparkSession, tables_dir: str, out_dir: str
         out,
         batch_days,
     )
+
+
+# Column names of the event export that load_renamed_export reads by default.
+EVENT_COLUMNS = {"ts": DATE, "user_id": TICKET, "event_type": EXCEPTION}
+
+
+def load_renamed_export(spark: SparkSession, tables_dir: str, table: str = "events", mapping=None) -> DataFrame:
+    """Another tool's ticket export in the snapshot schema, its other columns kept.
+
+    ``mapping`` gives the snapshot name of each source column.  Missing ones are
+    reported together before anything is read; rows without a date are dropped
+    and numeric references become plain digits.
+    """
+    export = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    rows = snapshots.drop_undated(snapshots.select_snapshot_columns(export, EVENT_COLUMNS if mapping is None else mapping))
+    rest = [name for name in rows.columns if name not in snapshots.REQUIRED]
+    return rows.select(DATE, F.col(TICKET).alias("ticket_id"), EXCEPTION, *rest)

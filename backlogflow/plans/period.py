@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlogflow.operators import categories, snapshots
@@ -179,17 +179,22 @@ def run_selection_export(spark: SparkSession, rows: DataFrame, out_dir: str, sta
         return chosen
     path = write_table(chosen, f"{out_dir.rstrip('/')}/selection_long_{s}_{e}")
     chosen = spark.read.parquet(path)
-    ranked = chosen.withColumn(
-        "rank", F.dense_rank().over(Window.orderBy(F.col("total").desc(), EXCEPTION)).cast("int")
-    )
-    write_exception_report(categories.exception_pivot_wide(ranked), out_dir, s, e,
+    write_exception_report(categories.exception_pivot_wide(chosen), out_dir, s, e,
                            selected=True, fmt=fmt)
     return chosen
 
 
 def exception_selection_export(spark: SparkSession, tables_dir: str, start="2026-01-01",
                                end="2026-01-31", selected=DEFAULT_EXPORT_SELECTION,
-                               out_dir: str | None = None) -> DataFrame:
-    """Write the chosen exceptions' pivot rows and return them in long form."""
+                               dedup: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Write the chosen exceptions' pivot rows and return them in long form.
+
+    ``dedup`` counts only each ticket's last row, as in the period report.
+    """
     out = out_dir or run_folder(spark, "selection-export")
-    return run_selection_export(spark, snapshot(spark, tables_dir), out, start, end, selected)
+    return run_selection_export(spark, snapshot(spark, tables_dir), out, start, end, selected, dedup)
+
+
+def exception_surge_scores(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Each exception's count per date against its own preceding snapshots, to spot sudden rises."""
+    return categories.surge_scores(snapshot(spark, tables_dir), days)

@@ -7,12 +7,14 @@ joined back to every request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backlogflow.operators import categories, snapshots
 from backlogflow.plans.common import overrides, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
+from backlogflow.session import materialize, run_folder
+from backlogflow.sinks.reports import write_selection_reports, write_table
 from backlogflow.sources.tables import read_table
 
 ROW_COLUMNS = (DATE, TICKET, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
@@ -67,12 +69,11 @@ def answer_daily_requests(requests: DataFrame, rows: DataFrame, overrides_df: Da
     )
 
 
-def answer_period_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of each period request's selected exceptions within its period.
+def period_inputs(requests: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Period requests with resolved bounds, and rows per exception and date with (``_dedup``) and without keep-last.
 
-    Deduplicated requests use each ticket's last row (before the period
-    filter).  Missing bounds are the first or last date of the rows in use.
-    Status 'invalid' (NULL total) when the start follows the end.
+    Deduplicated requests use each ticket's last row, chosen before any period
+    filter.  Missing bounds are the first or last date of the rows in use.
     """
     rows = rows.select(*ROW_COLUMNS)
     sets = rows.withColumn("_dedup", F.lit(False)).unionByName(
@@ -92,6 +93,17 @@ def answer_period_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce("period_start", "_first").alias("period_start"),
         F.coalesce("period_end", "_last").alias("period_end"),
     )
+    return req, counts
+
+
+def answer_period_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of each period request's selected exceptions within its period.
+
+    Deduplicated requests use each ticket's last row (before the period
+    filter).  Missing bounds are the first or last date of the rows in use.
+    Status 'invalid' (NULL total) when the start follows the end.
+    """
+    req, counts = period_inputs(requests, rows)
     picks = req.select(
         "request_id", "_dedup", "period_start", "period_end",
         F.explode(F.array_distinct("selected")).alias(EXCEPTION),
@@ -110,6 +122,28 @@ def answer_period_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def period_selections(req: DataFrame, counts: DataFrame) -> DataFrame:
+    """The selection export of every period request: its chosen exceptions by date, zero-filled, with totals.
+
+    Dates are those of the period that carry any exception.  A start after the
+    end, an empty choice and exceptions without rows in the period give nothing.
+    Counts are computed once for all requests; each request only looks up its
+    own exceptions and the list of dates (one entry per calendar day).
+    ``req`` and ``counts`` come from :func:`period_inputs`.
+    """
+    counts = materialize(counts)
+    dates = counts.groupBy("_dedup").agg(F.array_sort(F.collect_set(DATE)).alias("_dates"))
+    inside = F.filter("_dates", lambda day: day.between(F.col("period_start"), F.col("period_end")))
+    picks = req.join(F.broadcast(dates), "_dedup").select(
+        "request_id", "_dedup", "period_start", "period_end", inside.alias("_dates"), F.explode(F.array_distinct("selected")).alias(EXCEPTION)
+    )
+    cells = picks.select("*", F.explode("_dates").alias(DATE)).drop("_dates").join(counts, ["_dedup", EXCEPTION, DATE], "left")
+    total = F.sum("_n").over(Window.partitionBy("request_id", EXCEPTION))
+    return cells.withColumn("total", total).where("total > 0").select(
+        "request_id", "period_start", "period_end", EXCEPTION, DATE, F.coalesce("_n", F.lit(0)).cast("long").alias("occurrences"), "total"
+    )
+
+
 def answer_dashboard_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Trend total of each dashboard request's selected exceptions within its top_n."""
     last = snapshots.latest_per_ticket(rows.select(*ROW_COLUMNS), "date")
@@ -144,3 +178,20 @@ def run_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_dashboard_requests(
         read_table(spark, tables_dir, "analysis_requests"), snapshot(spark, tables_dir)
     )
+
+
+def export_period_selections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the selection export of every period request and return all of them in long form.
+
+    Writes under ``out_dir``, or a new folder for this run: ``selections`` (a wide
+    report per request), ``selections_long`` (what is returned) and
+    ``invalid_requests`` (period requests whose start is after their end).
+    """
+    requests = read_table(spark, tables_dir, "analysis_requests")
+    out = (out_dir or run_folder(spark, "selection-exports")).rstrip("/")
+    req, counts = period_inputs(requests, snapshot(spark, tables_dir))
+    req = materialize(req)
+    cells = spark.read.parquet(write_table(period_selections(req, counts), f"{out}/selections_long"))
+    write_selection_reports(cells, out)
+    write_table(req.where("period_start > period_end").drop("_dedup"), f"{out}/invalid_requests")
+    return cells

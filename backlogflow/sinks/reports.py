@@ -11,6 +11,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "csv")
 
@@ -72,3 +73,50 @@ def write_exception_report(wide: DataFrame, out_dir: str, start, end, selected:
     prefix = "exceptions_selectionnees" if selected else "exceptions"
     path = f"{out_dir.rstrip('/')}/{prefix}_{_day(start)}_{_day(end)}"
     return write_table(wide, path, fmt)
+
+
+def write_daily_archive(changes: DataFrame, all_dates: DataFrame, out_dir: str) -> str:
+    """Write the daily reports of all dates in one job and return their folder.
+
+    ``changes`` has ``report_date``, ``change`` and ``exception``.  Each report is
+    the folder ``report=analyse_tickets_<date>`` with one table per change
+    (``change=new``, ``change=treated``), its files sorted by exception.  Rows are
+    dealt out by ranges, so a large report is written by several tasks.  The
+    flow of all dates goes to ``all_dates_summary`` beside them.
+    """
+    folder = f"{out_dir.rstrip('/')}/daily_reports"
+    order = ["report", "change", "exception", "extract_file", "sheet_row"]
+    named = changes.withColumn("report", F.concat(F.lit("analyse_tickets_"), F.col("report_date").cast("string")))
+    write_table(named.repartitionByRange(*order).sortWithinPartitions(*order), folder, partition_by=["report", "change"])
+    write_table(all_dates, f"{out_dir.rstrip('/')}/all_dates_summary")
+    return folder
+
+
+def write_selection_reports(cells: DataFrame, out_dir: str) -> str:
+    """Write the wide selection report of many requests in one job and return their folder.
+
+    ``cells`` has ``request_id``, ``period_start``, ``period_end``, ``exception``,
+    ``snapshot_date``, ``occurrences`` and ``total``.  Each request gets a CSV file
+    in ``report=exceptions_selectionnees_<start>_<end>_<request>``: a row per
+    exception by falling total, a column per date (``dd-MM``, or ISO when two dates
+    share that), then the total.  As every report has columns of its own, its
+    lines are made by Spark and written as text.
+    """
+    quoted = F.concat(F.lit('"'), F.regexp_replace("exception", '"', '""'), F.lit('"'))
+    in_order = F.array_sort(F.collect_list(F.struct("snapshot_date", "occurrences")))
+    keys = ["request_id", "period_start", "period_end"]
+    lines = cells.groupBy(*keys, "exception", "total").agg(in_order.alias("cells")).select(
+        *keys, F.lit(1).alias("line"), "total", "exception", F.col("cells.snapshot_date").alias("dates"),
+        F.concat_ws(",", quoted, F.array_join(F.col("cells.occurrences").cast("array<string>"), ","), F.col("total").cast("string")).alias("value"),
+    )
+    short = F.transform("dates", lambda day: F.date_format(day, "dd-MM"))
+    names = F.when(F.size(F.array_distinct(short)) == F.size(short), short).otherwise(F.col("dates").cast("array<string>"))
+    headers = lines.groupBy(*keys).agg(F.first("dates").alias("dates")).select(
+        *keys, F.lit(0).alias("line"), F.concat_ws(",", F.lit("exception"), F.array_join(names, ","), F.lit("total")).alias("value")
+    )
+    report = F.concat_ws("_", F.lit("exceptions_selectionnees"), *[F.col(name).cast("string") for name in ("period_start", "period_end", "request_id")])
+    every = lines.drop("dates").unionByName(headers, allowMissingColumns=True).withColumn("report", report)
+    ordered = every.repartition("report").sortWithinPartitions("report", "line", F.col("total").desc(), "exception")
+    folder = f"{out_dir.rstrip('/')}/selections"
+    ordered.select("report", "value").write.mode("overwrite").partitionBy("report").text(folder)
+    return folder

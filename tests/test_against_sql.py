@@ -78,6 +78,15 @@ JOBS = {
     "weekly_backlog_summary": daily.weekly_backlog_summary,
     "exception_backlog": daily.exception_backlog,
     "queue_transfer_flow": history.queue_transfer_flow,
+    "ticket_version_history": history.ticket_version_history,
+    "ticket_survival_by_exception": history.ticket_survival_by_exception,
+    "flow_restatements": daily.flow_restatements,
+    "flow_by_priority": daily.flow_by_priority,
+    "exception_flow_balance": daily.exception_flow_balance,
+    "daily_report_archive": daily.daily_report_archive,
+    "missing_extract_impact": audit.missing_extract_impact,
+    "exception_surge_scores": period.exception_surge_scores,
+    "export_period_selections": requests.export_period_selections,
 }
 
 # Statements of the stream jobs; those jobs are checked where their arrivals are staged.
