@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from backlogflow.functions.text import file_day_of, queue_of
 from backlogflow.operators.calendar import with_previous_date
+from backlogflow.operators.flow import ticket_status
 from backlogflow.schema import DATE, TICKET
 from backlogflow.session import materialize
 
 
 def missing_extracts(raw: DataFrame) -> DataFrame:
-    """``queue`` and ``missing_date`` of every file that is missing among the delivered rows ``raw``.
+    """``queue`` and ``missing_date`` of every file that is missing among the delivered rows ``raw``, and the days of the queue's files around it.
 
     The expected days of a queue are the days of all files between its first and
     last; what it has is taken off.  Both lists hold one entry per calendar day.
@@ -27,7 +28,11 @@ def missing_extracts(raw: DataFrame) -> DataFrame:
     days = own.select(F.explode("_own").alias("_day")).distinct().agg(F.collect_set("_day").alias("_days"))
     every = F.lit(days.first()[0] or []).cast("array<date>")
     inside = F.filter(every, lambda day: (day > F.array_min("_own")) & (day < F.array_max("_own")))
-    return own.select("queue", F.explode(F.array_except(inside, "_own")).alias("missing_date"))
+    return own.select("queue", "_own", F.explode(F.array_except(inside, "_own")).alias("missing_date")).select(
+        "queue", "missing_date",
+        F.array_max(F.filter("_own", lambda day: day < F.col("missing_date"))).alias("file_before"),
+        F.array_min(F.filter("_own", lambda day: day > F.col("missing_date"))).alias("file_after"),
+    )
 
 
 def missing_extract_impact(raw: DataFrame, rows: DataFrame, deliveries: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -59,3 +64,26 @@ def missing_extract_impact(raw: DataFrame, rows: DataFrame, deliveries: DataFram
     return missing.join(counts, ["queue", "missing_date"], "left").select(
         "queue", "missing_date", "cause", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("treated_count", "returned_count")]
     )
+
+
+def bridged_flow(raw: DataFrame, rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The unshifted flow in which tickets of missing extracts count as still open.
+
+    A ticket is open on a date with a row of that date, or if a queue's file for
+    the date is missing and the ticket is in the queue's nearest files before and
+    after.  ``bridged_count``: open tickets of the second kind only.
+    """
+    around = materialize(missing_extracts(raw)).select(
+        "queue", "missing_date", F.explode(F.array("file_before", "file_after")).alias("_day"), (F.col("_day") > F.col("missing_date")).alias("_after")
+    )
+    listed = raw.select(queue_of("extract_file").alias("queue"), file_day_of("extract_file").alias("_day"), TICKET).distinct()
+    bridged = listed.join(around, ["queue", "_day"]).groupBy("queue", "missing_date", TICKET).agg(
+        F.bool_or("_after").alias("_later"), F.bool_or(~F.col("_after")).alias("_earlier")
+    ).where("_later AND _earlier").select(F.col("missing_date").alias(DATE), TICKET)
+    seen = rows.select(DATE, TICKET, F.lit(True).alias("_seen")).unionByName(bridged.withColumn("_seen", F.lit(False)))
+    status = ticket_status(seen, overrides, extra={"_listed": F.col("_is_current") & F.col("_seen")})
+    present, was = F.col("present"), F.col("was_present")
+    return status.groupBy(DATE).agg(
+        F.count_if(~present & was).alias("treated_count"), F.count_if(present & ~was).alias("new_count"),
+        F.count_if(present).alias("ticket_count"), F.count_if(present & ~F.col("_listed")).alias("bridged_count"),
+    ).where("ticket_count > 0")

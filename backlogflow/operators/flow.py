@@ -27,17 +27,20 @@ from backlogflow.session import materialize
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
 
 
-def ticket_status(rows: DataFrame, overrides: DataFrame, by=(), ticket: str = TICKET) -> DataFrame:
+def ticket_status(rows: DataFrame, overrides: DataFrame, by=(), ticket: str = TICKET, extra=None) -> DataFrame:
     """One row per (``by``..., date, ticket) that takes part in a comparison.
 
     ``present``: the ticket has a row on the date; ``was_present``: it has a
     row on the date's business predecessor.  Dates are the observed dates.
+    ``extra`` maps further column names to conditions, true if any of the
+    ticket's rows meets them.
     """
-    by = list(by)
-    tagged = tag_comparisons(rows.select(*by, DATE, ticket), overrides)
+    by, extra = list(by), extra or {}
+    tagged = tag_comparisons(rows if extra else rows.select(*by, DATE, ticket), overrides)
     return tagged.groupBy(*by, F.col("_target").alias(DATE), ticket).agg(
         F.bool_or("_is_current").alias("present"),
         F.bool_or(~F.col("_is_current")).alias("was_present"),
+        *[F.bool_or(condition).alias(name) for name, condition in extra.items()],
     )
 
 
@@ -296,6 +299,23 @@ def flow_restatements(rows: DataFrame, overrides: DataFrame, due_days: int = 1)
     return flow.where("ticket_count > 0").select(DATE, *first, "ticket_count", "new_count", "treated_count")
 
 
+def changed_tickets(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """New and treated tickets of every observed date: ``report_date``, ``change``, the ticket and the date of the rows that show it."""
+    status = ticket_status(rows, overrides).where(F.col("present") != F.col("was_present"))
+    status = status.join(F.broadcast(observed_dates(rows)), DATE, "left_semi")
+    shown = F.when(F.col("present"), F.col(DATE)).otherwise(F.col("previous_date"))
+    return materialize(with_previous_date(status, overrides).select(
+        F.col(DATE).alias("report_date"), F.when(F.col("present"), "new").otherwise("treated").alias("change"),
+        shown.alias("_shown"), F.col(TICKET).alias("_ticket"),
+    ))
+
+
+def rows_of_reports(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows that show the tickets of :func:`changed_tickets`, each with the report and change it serves."""
+    same = (rows[DATE] == changed["_shown"]) & rows[TICKET].eqNullSafe(changed["_ticket"])
+    return rows.join(changed, same).drop("_shown", "_ticket")
+
+
 def report_rows(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """The new and treated rows of every date's report, with all their columns.
 
@@ -307,21 +327,45 @@ def report_rows(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     show it, so that a full row moves once however many reports it serves and
     tickets that stay leave the join.
     """
-    status = ticket_status(rows, overrides).where(F.col("present") != F.col("was_present"))
-    status = status.join(F.broadcast(observed_dates(rows)), DATE, "left_semi")
-    shown = F.when(F.col("present"), F.col(DATE)).otherwise(F.col("previous_date"))
-    changed = materialize(with_previous_date(status, overrides).select(
-        F.col(DATE).alias("report_date"), F.when(F.col("present"), "new").otherwise("treated").alias("change"),
-        shown.alias("_shown"), F.col(TICKET).alias("_ticket"),
-    ))
+    changed = changed_tickets(rows, overrides)
+    keys = ["report_date", "change", EXCEPTION]
+    counts = rows_of_reports(rows.select(DATE, TICKET, EXCEPTION).where(F.col(EXCEPTION).isNotNull()), changed)
+    return rows_of_reports(rows, changed).join(counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")), keys, "left")
 
-    def of_reports(part: DataFrame) -> DataFrame:
-        same = (part[DATE] == changed["_shown"]) & part[TICKET].eqNullSafe(changed["_ticket"])
-        return part.join(changed, same).drop("_shown", "_ticket")
 
-    keys = ["report_date", "change", EXCEPTION]
-    counts = of_reports(rows.select(DATE, TICKET, EXCEPTION).where(F.col(EXCEPTION).isNotNull()))
-    return of_reports(rows).join(counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")), keys, "left")
+def renumbered_tickets(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Treated and new tickets of the same date that agree in ``opened_at`` and ``summary``: one ticket under two references.
+
+    ``spelling_only``: the references differ only by case or surrounding white
+    space.  Only rows of changed tickets are compared, by equality.
+    """
+    known = rows.where(F.col(TICKET).isNotNull())
+    same = ["report_date", "opened_at", "summary"]
+    details = known.where("opened_at IS NOT NULL AND summary IS NOT NULL").select(DATE, TICKET, "opened_at", "summary")
+    found = materialize(rows_of_reports(details, changed_tickets(known, overrides)).select(*same, "change", TICKET).distinct())
+    old = found.where("change = 'treated'").select(*same, F.col(TICKET).alias("old_ref"))
+    new = found.where("change = 'new'").select(*same, F.col(TICKET).alias("new_ref"))
+    spelled = lambda ref: F.lower(F.regexp_replace(ref, r"^\s+|\s+$", ""))
+    return old.join(new, same).select(
+        F.col("report_date").alias(DATE), "old_ref", "new_ref", (spelled("old_ref") == spelled("new_ref")).alias("spelling_only")
+    ).distinct()
+
+
+def proposed_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """A predecessor for every date after a gap, with the flow it would give.
+
+    After a gap a date's predecessor has no rows, so every ticket counts as new.
+    ``previous_day`` is the latest earlier date with rows; the flow is computed
+    under these proposals and only over the dates they compare.
+    """
+    days = with_previous_date(observed_dates(rows), overrides)
+    dates = [(row[0], row[1]) for row in days.orderBy(DATE).collect()]  # one row per calendar day
+    known = {day for day, _ in dates}
+    gaps = [(day, rule, before) for (day, rule), (before, _) in zip(dates[1:], dates) if rule not in known]
+    proposals = rows.sparkSession.createDataFrame(gaps, "day date, current_previous_day date, previous_day date")
+    compared = rows.where(F.col(DATE).isin(sorted({day for gap in gaps for day in (gap[0], gap[2])})))
+    counts = daily_flow(compared, proposals.select("day", "previous_day"), shift=False)
+    return proposals.join(counts, F.col("day") == F.col(DATE)).select(*proposals.columns, "ticket_count", "new_count", "treated_count")
 
 
 def check_pair(day, previous, rule_previous) -> list[str]:

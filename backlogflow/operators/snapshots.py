@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlogflow.functions.dates import to_snapshot_date
-from backlogflow.functions.text import ticket_key
+from backlogflow.functions.dates import parse_date_cell, to_snapshot_date
+from backlogflow.functions.text import file_day_of, queue_of, ticket_key
 from backlogflow.operators.flow import as_date
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 
@@ -138,3 +138,76 @@ def duplicate_stats(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_tickets"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_rows"),
     ).select("distinct_tickets", (F.col("_rows") - F.col("distinct_tickets")).alias("duplicate_rows"))
+
+
+def backlog_ageing(rows: DataFrame) -> DataFrame:
+    """How old the open tickets of every date are.
+
+    A ticket opened on the date of the earliest ``opened_at`` among all its rows;
+    ``unknown_count`` tickets have none.  ``median_age``, ``p90_age`` and
+    ``oldest_age`` are ages in days: the smallest that half and nine tenths of the
+    tickets don't exceed, and the greatest.  One grouping by ticket gathers its
+    dates (one entry per calendar day); ages are then counted per date, and the
+    quantiles are read off these counts.
+    """
+    tickets = rows.where(F.col(TICKET).isNotNull()).groupBy(TICKET).agg(F.collect_set(DATE).alias("_dates"), F.min("opened_at").alias("_opened"))
+    aged = tickets.select("_opened", F.explode("_dates").alias(DATE))
+    counts = aged.groupBy(DATE, F.datediff(DATE, F.to_date("_opened")).alias("_age")).agg(F.count(F.lit(1)).alias("_n"))
+    known = Window.partitionBy(DATE, F.col("_age").isNull())
+    reached = F.sum("_n").over(known.orderBy("_age")) / F.sum("_n").over(known)
+    age = F.col("_age")
+    return counts.withColumn("_reached", reached).groupBy(DATE).agg(
+        F.sum("_n").cast("long").alias("ticket_count"),
+        F.coalesce(F.sum(F.when(age.isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("unknown_count"),
+        F.min(F.when(F.col("_reached") >= 0.5, age)).alias("median_age"),
+        F.min(F.when(F.col("_reached") >= 0.9, age)).alias("p90_age"),
+        F.max(age).alias("oldest_age"),
+    )
+
+
+CUBE = ("queue", EXCEPTION, "priority")
+
+
+def backlog_cube(rows: DataFrame) -> DataFrame:
+    """Distinct open tickets per date for every combination of queue, exception and priority, with all subtotals.
+
+    ``by_<column>`` tells whether a column takes part; others are NULL.  Rows are
+    reduced to distinct tickets per combination before they are counted, since a
+    ticket in several parts counts once in their subtotal.
+    """
+    named = rows.where(F.col(TICKET).isNotNull()).select(
+        DATE, TICKET, queue_of("extract_file").alias("queue"), EXCEPTION, F.upper("priority").alias("priority")
+    ).distinct()
+    subsets = [[name for place, name in enumerate(CUBE) if number >> place & 1] for number in range(8)]
+    flags = [F.grouping(name).alias(f"_{name}") for name in CUBE]
+    tickets = named.groupingSets([[DATE, TICKET, *subset] for subset in subsets], DATE, TICKET, *CUBE).agg(*flags)
+    return tickets.groupBy(DATE, *[(F.col(f"_{name}") == 0).alias(f"by_{name}") for name in CUBE], *CUBE).agg(F.count(F.lit(1)).alias("ticket_count"))
+
+
+# Stands for unknown references, so its rows do not belong to one ticket.
+UNKNOWN_TICKET = "INC0000000"
+
+
+def repaired_history(raw: DataFrame) -> DataFrame:
+    """All delivered rows with lost dates and exceptions filled in where the data tells them.
+
+    A row without a readable date takes the day in its workbook's name.  A NULL
+    exception is taken from the same ticket's latest snapshot up to the row's date
+    that has one, else from its earliest later one; within a date the last row in
+    arrival order counts.  Missing and placeholder references stay as they are.
+    Only rows that lack an exception are joined, to one short list per ticket
+    (an entry per calendar day).
+    """
+    found = parse_date_cell("date_cell")
+    rows = raw.select(*ARRIVAL, TICKET, F.coalesce(found, file_day_of("extract_file")).alias(DATE), EXCEPTION, (found.isNull() & file_day_of("extract_file").isNotNull()).alias("date_repaired"))
+    real = F.col(TICKET).isNotNull() & (F.col(TICKET) != UNKNOWN_TICKET)
+    lost = F.col(EXCEPTION).isNull() & F.coalesce(real, F.lit(False))
+    daily = rows.where(real & F.col(EXCEPTION).isNotNull() & F.col(DATE).isNotNull()).groupBy(TICKET, DATE).agg(F.max(F.struct(*ARRIVAL, EXCEPTION))[EXCEPTION].alias("_text"))
+    donors = daily.groupBy(TICKET).agg(F.collect_list(F.struct(DATE, "_text")).alias("_known"))
+    earlier = F.array_max(F.filter("_known", lambda x: x[DATE] <= F.col(DATE)))["_text"]
+    later = F.array_min(F.filter("_known", lambda x: x[DATE] > F.col(DATE)))["_text"]
+    filled = rows.where(lost).join(donors, TICKET, "left").withColumn(EXCEPTION, F.coalesce(earlier, later)).drop("_known")
+    columns = ["extract_file", "sheet_row", "loaded_at", TICKET, DATE, EXCEPTION, "date_repaired"]
+    return rows.where(~lost).select(*columns, F.lit(False).alias("exception_repaired")).unionByName(
+        filled.select(*columns, F.col(EXCEPTION).isNotNull().alias("exception_repaired"))
+    )

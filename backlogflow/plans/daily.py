@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlogflow.functions.text import queue_of
-from backlogflow.operators import calendar, flow
+from backlogflow.operators import calendar, extracts, flow
 from backlogflow.operators.flow import as_date
-from backlogflow.plans.common import ROW_COLUMNS, overrides, snapshot
+from backlogflow.plans.common import ROW_COLUMNS, overrides, raw_rows, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize, run_folder
 from backlogflow.sinks.reports import write_daily_archive, write_daily_report, write_table
@@ -247,3 +247,18 @@ def daily_report_archive(spark: SparkSession, tables_dir: str, out_dir: str | No
         "report_date", "change", DATE, TICKET, EXCEPTION, "occurrences", "opened_at", "updated_at", "summary",
         "assignee_group", "priority", "comment", "extract_file", "sheet_row", "loaded_at",
     )
+
+
+def renumbered_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets counted as treated that are back the same day under another reference."""
+    return flow.renumbered_tickets(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def propose_calendar_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A predecessor for each day after a gap, with the flow figures it would give."""
+    return flow.proposed_overrides(snapshot(spark, tables_dir), overrides(spark, tables_dir))
+
+
+def bridged_daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily flow in which tickets missing only with their queue's extract count as still open."""
+    return extracts.bridged_flow(raw_rows(spark, tables_dir), snapshot(spark, tables_dir), overrides(spark, tables_dir))

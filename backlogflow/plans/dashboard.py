@@ -10,7 +10,7 @@ from backlogflow.operators import categories, snapshots
 from backlogflow.plans.common import raw_rows, snapshot
 from backlogflow.schema import DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize, run_folder
-from backlogflow.sinks.reports import write_tables
+from backlogflow.sinks.reports import write_table, write_tables
 from backlogflow.sources.tables import snapshot_rows_with_date
 
 LAST_ROW_COLUMNS = (TICKET, DATE, EXCEPTION, "extract_file", "sheet_row", "loaded_at")
@@ -107,3 +107,14 @@ def dashboard_report(spark: SparkSession, tables_dir: str, n: int = 10,
         f"{out}/trend": categories.top_exception_trend(last, n),
     })
     return spark.read.parquet(f"{out}/top_exceptions")
+
+
+def backlog_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the open tickets of every date are."""
+    return snapshots.backlog_ageing(snapshot(spark, tables_dir))
+
+
+def backlog_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open tickets per date by queue, exception and priority with all subtotals, written as the table ``backlog_cube``."""
+    out = out_dir or run_folder(spark, "backlog-cube")
+    return spark.read.parquet(write_table(snapshots.backlog_cube(snapshot(spark, tables_dir)), f"{out.rstrip('/')}/backlog_cube"))

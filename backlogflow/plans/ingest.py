@@ -27,6 +27,7 @@ from backlogflow.operators import snapshots
 from backlogflow.operators.quality import header_problems
 from backlogflow.schema import DATE, EXCEPTION, SNAPSHOT_ROWS, TICKET
 from backlogflow.session import materialize, run_folder
+from backlogflow.sinks.reports import write_table
 from backlogflow.sources.tables import read_table
 
 # Columns of the clean snapshot table, in order.
@@ -257,3 +258,10 @@ def load_renamed_export(spark: SparkSession, tables_dir: str, table: str = "even
     rows = snapshots.drop_undated(snapshots.select_snapshot_columns(export, EVENT_COLUMNS if mapping is None else mapping))
     rest = [name for name in rows.columns if name not in snapshots.REQUIRED]
     return rows.select(DATE, F.col(TICKET).alias("ticket_id"), EXCEPTION, *rest)
+
+
+def repair_snapshot_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All delivered rows with lost dates and exceptions filled in, written as the table ``repaired_history``."""
+    out = out_dir or run_folder(spark, "repaired-history")
+    repaired = snapshots.repaired_history(read_table(spark, tables_dir, "snapshot_rows"))
+    return spark.read.parquet(write_table(repaired, f"{out.rstrip('/')}/repaired_history"))

@@ -87,6 +87,12 @@ JOBS = {
     "missing_extract_impact": audit.missing_extract_impact,
     "exception_surge_scores": period.exception_surge_scores,
     "export_period_selections": requests.export_period_selections,
+    "backlog_ageing": dashboard.backlog_ageing,
+    "backlog_cube": dashboard.backlog_cube,
+    "renumbered_tickets": daily.renumbered_tickets,
+    "propose_calendar_overrides": daily.propose_calendar_overrides,
+    "bridged_daily_flow": daily.bridged_daily_flow,
+    "repair_snapshot_history": ingest.repair_snapshot_history,
 }
 
 # Statements of the stream jobs; those jobs are checked where their arrivals are staged.
