@@ -27,7 +27,10 @@ from backlogflow.session import materialize
 RADIUS = 4
 BANDS = 6
 LEAST_WORDS = 20
-FILTER_SLOTS = 1 << 26
+FILTER_SLOTS = 16
+MOST_SLOTS = 1 << 30
+KEY_BITS = 40
+KEYS_AT_ONCE = 1 << 22
 
 _SALTS = (np.arange(1, 2 * BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
 
@@ -104,21 +107,75 @@ def _lists(values: np.ndarray, first: np.ndarray, end: np.ndarray, step: int = 1
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((values[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
-def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None) -> DataFrame:
-    """The distinct paragraphs of parts of the texts: ``id`` (a digest of all shingles), ``n``, ``keys`` (``id`` first) and ``shingles``.
+def _table(part: _Cut, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs of at least ``words`` words, and the keys (digest first) of every paragraph."""
+    return np.flatnonzero(np.diff(part.bounds) >= words), np.stack([part.ids, *band_keys(part.shingles, part.first)], axis=1)
 
-    Without ``shared`` the result is how often each ``key`` occurs (``n``, in parts); with it, only paragraphs
-    that may have a shared key are given.  Shingles are cut to 32 bits.
+
+def packed_keys(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, bytes]]:
+    """Sorted keys as steps from one to the next, for each of ``ranges`` (a power of two) equal parts: its number, size and bytes.
+
+    Equal places of all steps lie together, so the upper ones, nearly all zero,
+    vanish when Spark compresses them.  A key occurs twice at most.
+    """
+    keys = np.sort(keys & ((1 << KEY_BITS) - 1))
+    keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]
+    width = (1 << KEY_BITS) // ranges
+    bounds = np.searchsorted(keys, np.arange(ranges + 1) * width)
+    for number in np.flatnonzero(np.diff(bounds)).tolist():
+        inside = keys[bounds[number] : bounds[number + 1]]
+        steps = np.diff(inside, prepend=number * width).astype("<u8")
+        yield number, len(inside), steps.view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8].T.tobytes()
+
+
+def unpacked_keys(number: int, count: int, steps: bytes, ranges: int) -> np.ndarray:
+    """The keys of one part of :func:`packed_keys`."""
+    wide = np.zeros((count, 8), np.uint8)
+    wide[:, : KEY_BITS // 8] = np.frombuffer(steps, np.uint8).reshape(-1, count).T
+    return np.cumsum(wide.view("<u8").ravel().astype(np.int64)) + number * ((1 << KEY_BITS) // ranges)
+
+
+def _shared_keys(docs: DataFrame, words: int) -> DataFrame:
+    """The lower ``KEY_BITS`` bits of every ``key`` that at least two paragraphs have.
+
+    Each task sends its keys packed by ranges, and each range is merged on its
+    own; there are as many ranges as keep one about as large as a task's input.
     """
+    ranges = 1 << (2 * docs.rdd.getNumPartitions()).bit_length()
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            columns = list(zip(*packed_keys(np.concatenate(waiting), ranges))) or [[], [], []]
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], names=["part", "n", "steps"])
+
+        for _, cut in _cuts(batches, words):
+            rows, table = _table(cut, words)
+            waiting.append(table[rows].ravel())
+            size += waiting[-1].size
+            if size >= KEYS_AT_ONCE:
+                yield packed()
+                size = 0
+        if waiting:
+            yield packed()
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = zip(*(table.column(name).to_pylist() for name in ("part", "n", "steps")))
+        keys = np.sort(np.concatenate([unpacked_keys(*part, ranges) for part in parts]))
+        return pa.table({"key": pa.array(np.unique(keys[1:][keys[1:] == keys[:-1]]))})
+
+    return docs.mapInArrow(collect, "part long, n long, steps binary").groupBy("part").applyInArrow(merge, "key long")
+
+
+def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter]) -> DataFrame:
+    """The distinct paragraphs of parts of the texts that may have a shared key: ``id`` (a digest of all shingles), ``n``, ``keys`` (``id`` first) and ``shingles``, cut to 32 bits."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _cuts(batches, words):
             hashes, first = part.shingles, part.first
-            table = np.stack([part.ids, *band_keys(hashes, first)], axis=1)
-            rows = np.flatnonzero(np.diff(part.bounds) >= words)
-            if shared is None:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(table[rows], return_counts=True))], names=["key", "n"])
-                continue
+            rows, table = _table(part, words)
             rows = rows[shared.value.may_have(table[rows]).any(axis=1)]
             ids, one, counts = np.unique(part.ids[rows], return_index=True, return_counts=True)
             rows = rows[one]
@@ -127,7 +184,7 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter] | None
                 [pa.array(ids), pa.array(counts), lists, _lists(hashes, first[:-1][rows], first[1:][rows])], names=["id", "n", "keys", "shingles"]
             )
 
-    return docs.mapInArrow(cut, "key long, n long" if shared is None else "id long, n long, keys array<long>, shingles array<int>")
+    return docs.mapInArrow(cut, "id long, n long, keys array<long>, shingles array<int>")
 
 
 def _places(docs: DataFrame, words: int, chosen: Broadcast[BitFilter]) -> DataFrame:
@@ -202,7 +259,9 @@ def _similar(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _filter(keys: DataFrame, key: str) -> Broadcast[BitFilter]:
-    return keys.sparkSession.sparkContext.broadcast(BitFilter(key_filter(keys, F.col(key), FILTER_SLOTS), FILTER_SLOTS))
+    """A filter with ``FILTER_SLOTS`` slots or more per key, ``MOST_SLOTS`` at most; with more keys than suit these more rows pass, never fewer."""
+    slots = min(MOST_SLOTS, max(1 << 16, 1 << (FILTER_SLOTS * keys.count() - 1).bit_length()))
+    return keys.sparkSession.sparkContext.broadcast(BitFilter(key_filter(keys, F.col(key), slots), slots))
 
 
 def _agreeing(one: str, other: Column) -> Column:
@@ -253,9 +312,8 @@ def repeated_passages(
     left out; a row that is repeated with its id repeats its passages.
     """
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
-    counted = _paragraphs(rows, words, None).groupBy("key").agg(F.sum("n").alias("n"))
     classes = materialize(
-        _paragraphs(rows, words, _filter(counted.where("n > 1"), "key"))
+        _paragraphs(rows, words, _filter(materialize(_shared_keys(rows, words)), "key"))
         .groupBy("id").agg(F.sum("n").alias("n"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
     )
     clusters = materialize(

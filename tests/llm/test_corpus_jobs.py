@@ -15,7 +15,7 @@ from backlogflow.llm.license_notices import license_notices
 from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_each_group
 from backlogflow.llm.personal_data import pattern_spans, training_texts
-from backlogflow.llm.repeated_passages import band_keys, repeated_passages
+from backlogflow.llm.repeated_passages import band_keys, packed_keys, repeated_passages, unpacked_keys
 from backlogflow.llm.token_counts import MergeTable, count_tokens
 from backlogflow.llm.toxicity import TermAutomaton, choose_terms
 from backlogflow.llm.words import strings
@@ -197,3 +197,33 @@ def test_token_counts_equal_the_library():
     texts = ["", None, "a" * 3000, "x<|endoftext|>y", *("".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000))]
     expected = [len(found.ids) for found in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
     assert count_tokens(strings(pa.array(texts)), MergeTable(path)).tolist() == expected
+
+
+def test_packed_keys_come_back_twice_at_most():
+    keys = np.random.default_rng(2).integers(-(1 << 62), 1 << 62, 5000)
+    keys = np.concatenate([keys, keys[:300], keys[:100], keys[:100]])
+    back = np.concatenate([unpacked_keys(*part, 16) for part in packed_keys(keys, 16)])
+    low = np.sort(keys & ((1 << 40) - 1))
+    values, counts = np.unique(low, return_counts=True)
+    assert back.tolist() == np.repeat(values, np.minimum(counts, 2)).tolist()
+    assert list(packed_keys(keys[:0], 16)) == []
+
+
+def test_every_long_shared_passage_is_found(spark):
+    """Against all windows of 51 words: each document with one that stands elsewhere has a passage there."""
+    draw = random.Random(4)
+    shared = [prose(100 + n, 52 + n) for n in range(30)]
+    texts = [prose(200 + n, draw.randint(5, 60)) + shared[n % 30] + prose(300 + n, draw.randint(0, 40)) for n in range(60)] + [prose(400 + n, 90) for n in range(20)]
+    frame = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string").repartition(5)
+    windows = {}
+    for n, text in enumerate(texts):
+        for start in range(len(text) - 50):
+            windows.setdefault(tuple(text[start : start + 51]), set()).add(n)
+    expected = {n for docs_of in windows.values() if len(docs_of) > 1 for n in docs_of}
+    assert len(expected) == 60
+    found = repeated_passages(frame).collect()
+    assert {row["doc_id"] for row in found} == expected
+    for row in found:
+        own = shared[row["doc_id"] % 30]
+        start = texts[row["doc_id"]].index(own[0])
+        assert start - 3 <= row["first_word"] <= start + 3 and abs(row["n_words"] - len(own)) <= 6
