@@ -11,6 +11,7 @@ the same spans rewritten in other notations.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Callable
 
@@ -79,6 +80,8 @@ def segment_features(text: str, start: int, end: int) -> list[float]:
     digits = _NOT_DIGIT.sub("", span)
     count, name, parts = len(digits), span.partition("@"), span.split(".")
     letters = any(c.isalpha() for c in span)
+    groups = _NOT_DIGIT.sub(" ", span).split()
+    years = any(len(group) == 4 and group[:2] in ("19", "20") for group in groups)
     before, after = text[start - 1 : start], text[end : end + 1]
     return [
         1.0,
@@ -97,6 +100,8 @@ def segment_features(text: str, start: int, end: int) -> list[float]:
         float(sum(c in "()-" for c in span) > 0),
         float(sum(c == " " for c in span)),
         (end - start) / 20,
+        float(not letters and len(groups) >= 3 and 10 <= count <= 15 and len(groups[-1]) >= 4 and not years),
+        float(not letters and years),
     ]
 
 
@@ -104,7 +109,7 @@ class SegmentModel:
     """Weights per feature and kind; text outside of any span scores zero."""
 
     def __init__(self) -> None:
-        self.weights = np.zeros((16, len(KINDS)))
+        self.weights = np.zeros((18, len(KINDS)))
 
     @staticmethod
     def candidates(text: str, begin: int, end: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
@@ -200,6 +205,22 @@ def rewritten(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
     return examples
 
 
+def other_numbers(count: int) -> list[tuple[str, list[Span]]]:
+    """Numbers that are no personal data, drawn by rule: dates, times, ranges, versions, amounts, book and order numbers."""
+    draw = random.Random(count)
+    n = lambda low, high, width=1: f"{draw.randint(low, high):0{width}d}"
+    forms = [
+        lambda: f"{n(1900, 2050)}-{n(1, 12, 2)}-{n(1, 31, 2)} {n(0, 23, 2)}:{n(0, 59, 2)}", lambda: f"{n(1900, 2050)}-{n(1, 12, 2)}-{n(1, 31, 2)}",
+        lambda: f"{n(1, 31, 2)}.{n(1, 12, 2)}.{n(1900, 2050)}", lambda: f"{n(1, 31)}/{n(1, 12)}/{n(1900, 2050)}",
+        lambda: f"{n(0, 23, 2)}:{n(0, 59, 2)} - {n(0, 23, 2)}:{n(0, 59, 2)}", lambda: f"{n(1, 500)}-{n(500, 999)}, {n(1900, 1999)}-{n(2000, 2050)}",
+        lambda: f"{n(1900, 1999)}-{n(2000, 2050)}", lambda: f"97{n(8, 9)}-{n(0, 9)}-{n(10, 99)}-{n(100000, 999999)}-{n(0, 9)}",
+        lambda: f"97{n(8, 9)}{n(10**9, 10**10 - 1)}", lambda: f"{n(0, 9)}-{n(100, 999)}-{n(10000, 99999)}-{n(0, 9)}",
+        lambda: n(10**5, 10**9), lambda: n(10**9, 10**12), lambda: f"{n(0, 20)}.{n(0, 40)}.{n(0, 40)}", lambda: f"{n(1, 999)} {n(0, 999, 3)} {n(0, 999, 3)}",
+        lambda: f"{n(1, 999)}.{n(0, 999, 3)}.{n(0, 999, 3)}", lambda: f"{n(1, 99)} {n(1, 99)} {n(1, 99)} {n(1, 99)}",
+    ]
+    return [(f"a {form()} b", []) for _ in range(count // len(forms)) for form in forms]
+
+
 def windows(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Stretches (``text``) of some 400 characters from everywhere in the texts, those with digits or @; they end between words and numbers."""
     pieces = F.regexp_extract_all(text_column, F.lit(r"(?s).{1,400}+(?:\S| (?=[0-9(])){0,40}+"), F.lit(0))
@@ -221,6 +242,7 @@ def learn_segments(docs: DataFrame, text_column: str = "text", sample_texts: int
     for text in training_texts(docs, text_column, sample_texts):
         spans = pattern_spans(text)
         examples += [(text, spans), *rewritten(text, spans)]
+    examples += other_numbers(len(examples) // 2)
     model = SegmentModel()
     model.fit(examples)
     return model

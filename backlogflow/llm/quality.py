@@ -122,8 +122,11 @@ def _description(text: str, lang: str, source: str) -> Column:
 def learn_quality(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
     lang_column: str = "lang", source_column: str = "source", sample_rows: int = SAMPLE_ROWS,
-) -> CoTrained:
-    """Co-train on at most ``sample_rows`` labelled and as many unlabelled documents, chosen by the hash of their id."""
+) -> CoTrained | None:
+    """Co-train on at most ``sample_rows`` labelled and as many unlabelled documents, chosen by the hash of their id.
+
+    With fewer than two labelled documents there is nothing to learn and no model.
+    """
     known = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
     known = known.agg((F.min(label_column) > 0).cast("int").alias("label"))
     order = [F.xxhash64("id"), "id"]
@@ -140,13 +143,18 @@ def learn_quality(
     sample = rows.join(F.broadcast(some.unionByName(others)), "id").select("id", "label", measure("text", "about").alias("views"))
     table = sample.select("id", "label", "views.*").toPandas().sort_values(["id", "label"], key=lambda x: x.map(lambda v: xxhash.xxh64_intdigest(str(v))))
     views = tuple(np.array(table[name].tolist()).reshape(len(table), width) for name, width in (("text", 12), ("about", 4 + 2 * HASHED)))
-    if (table["label"] >= 0).sum() < 4:
-        raise ValueError("at least four labelled documents are needed")
+    if (table["label"] >= 0).sum() < 2:
+        return None
     return CoTrained(views, table["label"].to_numpy())
 
 
-def quality_score(model: CoTrained, text_column: str = "text", lang_column: str = "lang", source_column: str = "source") -> Column:
-    """The chance, 0 to 1, that a document is of good quality; null texts count as empty, null language or source as its own value."""
+def quality_score(model: CoTrained | None, text_column: str = "text", lang_column: str = "lang", source_column: str = "source") -> Column:
+    """The chance, 0 to 1, that a document is of good quality; null texts count as empty, null language or source as its own value.
+
+    Without a model every document scores one half.
+    """
+    if model is None:
+        return F.lit(0.5)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, about: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -14,7 +15,8 @@ from backlogflow.llm.embeddings import near_duplicate_vectors
 from backlogflow.llm.license_notices import license_notices
 from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_each_group
-from backlogflow.llm.personal_data import pattern_spans, training_texts
+from backlogflow.llm.personal_data import KINDS, learn_segments, pattern_spans, personal_data, training_texts
+from backlogflow.llm.quality import learn_quality, quality_score
 from backlogflow.llm.repeated_passages import band_keys, packed_keys, repeated_passages, unpacked_keys
 from backlogflow.llm.token_counts import MergeTable, count_tokens
 from backlogflow.llm.toxicity import TermAutomaton, choose_terms
@@ -227,3 +229,43 @@ def test_every_long_shared_passage_is_found(spark):
         own = shared[row["doc_id"] % 30]
         start = texts[row["doc_id"]].index(own[0])
         assert start - 3 <= row["first_word"] <= start + 3 and abs(row["n_words"] - len(own)) <= 6
+
+
+def test_numbers_in_other_notations_and_plain_numbers(spark):
+    """Learned from texts with plainly written numbers, all made up for the test."""
+    draw = random.Random(6)
+    digits = lambda count: "".join(draw.choices("0123456789", k=count))
+    texts = [(n, " ".join([*prose(n, 12), f"+1 ({digits(3)}) 555-{digits(4)}", *prose(n + 500, 12), "4111 1111 1111 1111"])) for n in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = learn_segments(docs)
+    for text in (
+        "Seen at 2024-01-15 10:30 there", "born 12.03.1984 in", "order 12345678 was", "ISBN 978-3-16-148410-0 is", "pages 100-120, 1999-2004 of",
+        "at 10:30 - 12:45 we", "version 10.2.33 now", "a sum of 1 234 567 or",
+    ):
+        assert model.spans(text) == [], text
+    for span in ("1-604-555-3797", "1.604.555.3797", "001 (604) 555-3797", "4111-1111-1111-1111", "4111.1111.1111.1111"):
+        assert [f"call {span} now"[start:end] for _, start, end in model.spans(f"call {span} now")] == [span]
+    row = personal_data(docs.limit(1), model).first()
+    text = texts[row["doc_id"]][1]
+    spans = sorted((kind, start, end) for kind, start, end in pattern_spans(text))
+    assert (row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]) == (0, 0, 1, 1)
+    assert row["base_sha256"] == hashlib.sha256(",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
+
+
+def test_quality_has_a_score_without_labels(spark):
+    schema = "doc_id long, text string, lang string, source string, quality int"
+    docs = spark.createDataFrame([(1, "Some text.", "en", "a", 9), (2, None, None, None, None)], schema)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for known in (labels, labels.where("false")):
+        score = quality_score(learn_quality(docs, known))
+        assert [row["score"] for row in docs.select(score.alias("score")).collect()] == [0.5, 0.5]
+    assert learn_quality(docs.where("false"), labels) is None
+
+
+def test_quality_is_learned_from_labels(spark):
+    """Good texts are prose and bad ones symbols, made up for the test; half of them is held out."""
+    rows = [(n, " ".join(prose(n, 60)) + "." if n % 2 else "$$ ## 12 %% " * 30, "en", "a") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(100)], "doc_id long, quality int")
+    scored = docs.where("doc_id >= 100").select("doc_id", quality_score(learn_quality(docs, labels)).alias("score")).collect()
+    assert sum((row["score"] >= 0.5) == bool(row["doc_id"] % 2) for row in scored) >= 97
