@@ -71,72 +71,79 @@ def exception_label_clusters(rows: DataFrame) -> DataFrame:
     )
 
 
-def transition_matrix(transitions: DataFrame) -> DataFrame:
-    """Row-stochastic matrix ``(from_exception, to_exception, probability)`` from move counts."""
-    out_of = Window.partitionBy("from_exception")
-    return transitions.select(
-        "from_exception", "to_exception",
-        (F.col("moves") / F.sum("moves").over(out_of)).alias("probability"),
-    )
-
+# A state between an exception that no ticket leaves and the observed mix it goes back to.
+_RESTART = "*"
+STEPS_AT_ONCE = 6
 
-def _multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two sparse matrices held as (from_exception, to_exception, probability)."""
-    left = a.select(F.col("from_exception"), F.col("to_exception").alias("_mid"), F.col("probability").alias("_p"))
-    right = b.select(F.col("from_exception").alias("_mid2"), F.col("to_exception"), F.col("probability").alias("_q"))
-    joined = left.join(right, left["_mid"].eqNullSafe(right["_mid2"]))
-    return joined.groupBy("from_exception", "to_exception").agg(F.sum(F.col("_p") * F.col("_q")).alias("probability"))
 
+def _jumps(moves: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From moves between states (``state``, ``next``, ``moves``): the observed mix, how long tickets stay, and the jumps between states.
 
-def _mix(start: DataFrame, matrix: DataFrame) -> DataFrame:
-    """The distribution ``start`` (``_from``, ``_w``) after one application of ``matrix``."""
-    joined = start.join(matrix, start["_from"].eqNullSafe(matrix["from_exception"]))
-    return joined.groupBy(F.col("to_exception").alias(EXCEPTION)).agg(
-        F.sum(F.col("_w") * F.col("probability")).alias("steady_share")
+    Jumps leave out the days on which an exception stays the same; these are in
+    the expected ``stay``.  An exception that only ever stays jumps to itself.
+    """
+    left = F.sum(F.when(F.col("state") != F.col("next"), F.col("moves")))
+    states = materialize(moves.groupBy("state").agg(F.sum("moves").alias("_all"), left.alias("_left")))
+    total = states.agg(F.sum("_all")).first()[0]
+    start = states.select("state", (F.col("_all") / F.lit(total)).alias("share"))
+    stay = states.select("state", F.coalesce(F.col("_all") / F.col("_left"), F.lit(1.0)).alias("stay"))
+    ends = moves.select(F.col("next").alias("state")).distinct().join(states, "state", "left_anti")
+    jumps = (
+        moves.where(F.col("state") != F.col("next")).join(states, "state").select("state", "next", (F.col("moves") / F.col("_left")).alias("chance"))
+        .unionByName(states.where("_left IS NULL").select("state", F.col("state").alias("next"), F.lit(1.0).alias("chance")))
+        .unionByName(ends.select("state", F.lit(_RESTART).alias("next"), F.lit(1.0).alias("chance")))
+        .unionByName(start.select(F.lit(_RESTART).alias("state"), F.col("state").alias("next"), F.col("share").alias("chance")))
     )
+    stay = stay.unionByName(ends.select("state", F.lit(1.0).alias("stay")))
+    return start, stay, materialize(jumps)
+
+
+def _closed_groups(jumps: DataFrame) -> DataFrame:
+    """``state`` and ``group``: the smallest state that can be reached from it, which is the same throughout a group that nothing leaves."""
+    groups = jumps.select("state", F.col("state").alias("group")).distinct()
+    while True:
+        earlier = groups
+        for _ in range(STEPS_AT_ONCE):
+            reached = jumps.join(groups.withColumnRenamed("state", "next"), "next").select("state", "group")
+            groups = groups.unionByName(reached).groupBy("state").agg(F.min("group").alias("group"))
+        groups = materialize(groups)
+        if groups.join(earlier, ["state", "group"], "left_anti").isEmpty():
+            return groups
 
 
-def steady_state(transitions: DataFrame, squarings: int = 20, tolerance: float = 1e-7,
-                 min_squarings: int = 4) -> DataFrame:
+def steady_state(transitions: DataFrame, tolerance: float = 1e-9, most_steps: int = 600) -> DataFrame:
     """Long-run share of the staying backlog per exception.
 
     Starting from the observed mix of exceptions (the ``from`` side of all
-    moves), the transition matrix is applied repeatedly by repeated squaring:
-    after k squarings the mix has moved 2**k steps.  From ``min_squarings`` on it
-    stops when two successive mixes differ by less than ``tolerance`` in every
-    share.  An exception that no ticket leaves goes back to the observed mix, so
-    the shares always sum to 1.  The work depends on the number of distinct
-    exceptions, not on the number of rows.  Each squaring is one join and aggregation over at
-    most exceptions**2 entries, written to the shared folder to cut the
-    lineage.  NULL (no exception) is a state of its own.
+    moves), shares follow the jumps between exceptions step by step until no
+    share changes by ``tolerance``; half of each share waits at every step, so
+    that exceptions which alternate settle too.  Every state is then weighed by
+    how long tickets stay in it, within each group of exceptions that tickets no
+    longer leave.  An exception without any observed move out goes back to the
+    observed mix.  NULL (no exception) is a state of its own.
+
+    A step is one join and sum over the observed moves, never over all pairs of
+    exceptions; the work does not depend on the number of rows.
     """
-    start = transitions.groupBy("from_exception").agg(F.sum("moves").alias("_m"))
-    start = materialize(start.select(
-        F.col("from_exception").alias("_from"),
-        (F.col("_m") / F.sum("_m").over(Window.partitionBy())).alias("_w"),
-    ))
-    ends = transitions.select(F.col("to_exception").alias("_end")).distinct()
-    ends = ends.join(start, F.col("_end").eqNullSafe(F.col("_from")), "left_anti").withColumn("_all", F.lit(1))
-    returns = ends.join(start.withColumn("_all", F.lit(1)), "_all").select(
-        F.col("_end").alias("from_exception"), F.col("_from").alias("to_exception"), F.col("_w").alias("probability")
-    )
-    matrix = materialize(transition_matrix(transitions).unionByName(returns))
-    previous = None
-    for k in range(1, squarings + 1):
-        matrix = materialize(_multiply(matrix, matrix))
-        if k < min_squarings and k < squarings:
-            continue
-        current = materialize(_mix(start, matrix))
-        if previous is not None:
-            change = current.join(
-                previous.withColumnRenamed("steady_share", "_before"), EXCEPTION, "full"
-            ).select(
-                F.max(F.abs(F.coalesce("steady_share", F.lit(0.0)) - F.coalesce("_before", F.lit(0.0))))
-            ).first()[0]
-            if change is None or change < tolerance:
-                return current
-        previous = current
-    return previous
+    state = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
+    moves = transitions.select(state("from_exception").alias("state"), state("to_exception").alias("next"), "moves")
+    if moves.isEmpty():
+        return transitions.select(F.col("from_exception").alias(EXCEPTION), F.lit(0.0).alias("steady_share"))
+    start, stay, jumps = _jumps(moves)
+    mix = start
+    for _ in range(0, most_steps, STEPS_AT_ONCE):
+        before = mix
+        for _ in range(STEPS_AT_ONCE):
+            jumped = mix.join(jumps, "state").select(F.col("next").alias("state"), (F.col("share") * F.col("chance")).alias("share"))
+            mix = mix.unionByName(jumped).groupBy("state").agg((F.sum("share") / 2).alias("share"))
+        mix = materialize(mix)
+        change = mix.join(before.withColumnRenamed("share", "_before"), "state", "left")
+        if change.agg(F.max(F.abs(F.col("share") - F.coalesce("_before", F.lit(0.0))))).first()[0] < tolerance:
+            break
+    settled = materialize(mix.join(_closed_groups(jumps), "state").join(stay, "state", "left").withColumn("_time", F.col("share") * F.coalesce("stay", F.lit(0.0))))
+    sums = settled.groupBy("group").agg((F.sum("share") / F.sum("_time")).alias("_scale"))
+    text = F.when(F.col("state") != "", F.substring("state", 2, 1 << 30))
+    return settled.where(F.col("state") != _RESTART).join(sums, "group").select(text.alias(EXCEPTION), (F.col("_time") * F.col("_scale")).alias("steady_share"))
 
 
 def daily_backlog(rows: DataFrame) -> DataFrame:
@@ -241,45 +248,37 @@ def ticket_features(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+# From the most specific combination of features to the coarsest.
 FEATURE_SETS = (("exception", "age_band"), ("exception",), ("queue", "age_band"), ("age_band",))
 
 
-def fit_treatment_rates(examples: DataFrame, base_rate: float,
-                        prior_weight: float = 20.0) -> dict[tuple, DataFrame]:
-    """Treatment rates per feature combination, each shrunk towards ``base_rate``.
+def fit_treatment_rates(examples: DataFrame) -> dict[tuple, DataFrame]:
+    """Treated examples ``_k_<i>`` and all examples ``_n_<i>`` per value of each combination in :data:`FEATURE_SETS`."""
+    return {
+        keys: examples.groupBy(*keys).agg(F.sum("treated").alias(f"_k_{i}"), F.count(F.lit(1)).alias(f"_n_{i}"))
+        for i, keys in enumerate(FEATURE_SETS)
+    }
+
+
+def score_treatment(candidates: DataFrame, rates: dict[tuple, DataFrame], base_rate: float, prior_weight: float = 20.0) -> DataFrame:
+    """Add ``likelihood``: the rate of the candidate's features, each combination shrunk towards the next coarser one.
 
-    Returns one small table per combination in :data:`FEATURE_SETS` (one row
-    per feature value) with ``_rate_<i>`` and ``_n_<i>`` columns; scoring
-    backs off from the most specific combination to coarser ones.
+    A combination's own examples count against ``prior_weight`` examples of the
+    coarser rate, the coarsest's against ``base_rate``.  So one more example moves
+    a score a little and never switches it to another table.
     """
-    tables = {}
-    for i, keys in enumerate(FEATURE_SETS):
-        stats = examples.groupBy(*keys).agg(
-            F.sum("treated").alias("_k"), F.count(F.lit(1)).alias(f"_n_{i}")
-        )
-        tables[keys] = stats.select(
-            *keys, f"_n_{i}",
-            ((F.col("_k") + F.lit(prior_weight * base_rate)) / (F.col(f"_n_{i}") + F.lit(prior_weight)))
-            .alias(f"_rate_{i}"),
-        )
-    return tables
-
-
-def score_treatment(candidates: DataFrame, rates: dict[tuple, DataFrame], base_rate: float,
-                    min_support: int = 5) -> DataFrame:
-    """Add ``likelihood``: the most specific fitted rate with at least ``min_support`` examples."""
     scored = candidates
     for i, keys in enumerate(FEATURE_SETS):
-        table = rates[keys].select(*[F.col(k).alias(f"_{i}_{k}") for k in keys], f"_n_{i}", f"_rate_{i}")
+        table = rates[keys].select(*[F.col(k).alias(f"_{i}_{k}") for k in keys], f"_k_{i}", f"_n_{i}")
         cond = None
         for k in keys:
             c = scored[k].eqNullSafe(table[f"_{i}_{k}"])
             cond = c if cond is None else cond & c
         scored = scored.join(table, cond, "left").drop(*[f"_{i}_{k}" for k in keys])
-    rate = F.coalesce(
-        *[F.when(F.col(f"_n_{i}") >= min_support, F.col(f"_rate_{i}")) for i in range(len(FEATURE_SETS))],
-        F.lit(base_rate),
-    )
+    rate = F.lit(float(base_rate))
+    for i in reversed(range(len(FEATURE_SETS))):
+        treated, all_of = (F.coalesce(f"_{name}_{i}", F.lit(0)) for name in "kn")
+        rate = (treated + prior_weight * rate) / (all_of + prior_weight)
     return scored.select(*candidates.columns, rate.alias("likelihood"))
 
 
@@ -287,15 +286,15 @@ def treatment_likelihood(rows: DataFrame, overrides: DataFrame, prior_weight: fl
     """Likelihood that each ticket open on the last date is treated by the next snapshot.
 
     Learned from every past (ticket, date) pair with a following snapshot:
-    smoothed treatment rates by exception and stay age, backing off to
-    coarser features when a combination is rare.
+    treatment rates by exception and stay age, shrunk towards those of coarser
+    features.
     """
     features = materialize(ticket_features(rows, overrides))
     examples = materialize(treatment_examples(rows, overrides, features))
     base_rate = examples.agg(F.avg("treated")).first()[0] or 0.0
-    rates = fit_treatment_rates(examples, base_rate, prior_weight)
+    rates = fit_treatment_rates(examples)
     last_day = features.agg(F.max(DATE)).first()[0]
     candidates = features.where(F.col(DATE) == F.lit(last_day))
-    return score_treatment(candidates, rates, base_rate).select(
+    return score_treatment(candidates, rates, base_rate, prior_weight).select(
         TICKET, DATE, EXCEPTION, "queue", "priority", "age_days", "likelihood"
     )

@@ -149,20 +149,19 @@ def ticket_ref_variants(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column, one row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in raw.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = raw.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n_{c}").cast("long").alias("nulls"),
-            F.col(f"d_{c}").cast("long").alias("distinct_values"),
-        )
-        for c in raw.columns
-    ]))
-    return wide.select(F.col("_rows").alias("rows"), stacked.alias("_c")).select(
-        "_c.column_name", "rows", "_c.nulls", "_c.distinct_values"
-    )
+    """Rows, NULLs and distinct non-NULL values of every column, one row per column.
+
+    Every cell becomes its column's number and a 128-bit digest, and one grouping
+    counts them, so that long texts stay out of the shuffle.
+    """
+    cells = F.array(*[
+        F.struct(F.lit(place).alias("_column"), F.unhex(F.md5(F.col(name).cast("string").cast("binary"))).alias("_digest"))
+        for place, name in enumerate(raw.columns)
+    ])
+    values = raw.select(F.inline(cells)).groupBy("_column", "_digest").agg(F.count(F.lit(1)).alias("_n"))
+    names = F.element_at(F.array(*map(F.lit, raw.columns)), F.col("_column") + 1)
+    return values.groupBy("_column").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_digest").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),
+        F.count("_digest").alias("distinct_values"),
+    ).select(names.alias("column_name"), "rows", "nulls", "distinct_values")

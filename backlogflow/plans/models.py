@@ -14,11 +14,10 @@ def exception_label_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.exception_label_clusters(raw_rows(spark, tables_dir))
 
 
-def exception_transition_steady_state(spark: SparkSession, tables_dir: str,
-                                      squarings: int = 10) -> DataFrame:
+def exception_transition_steady_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-run share of the staying backlog per exception."""
     moves = history.exception_transitions(snapshot(spark, tables_dir), overrides(spark, tables_dir))
-    return models.steady_state(materialize(moves), squarings)
+    return models.steady_state(materialize(moves))
 
 
 def backlog_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:

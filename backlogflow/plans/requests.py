@@ -46,7 +46,8 @@ def answer_daily_requests(requests: DataFrame, rows: DataFrame, overrides_df: Da
     roles = pairs.select(F.col("_j").alias(DATE), "_j", "_p", F.lit(True).alias("_cur")).unionByName(
         pairs.select(F.col("_p").alias(DATE), "_j", "_p", F.lit(False).alias("_cur"))
     )
-    tagged = rows.select(DATE, TICKET).distinct().join(roles, DATE)
+    asked = F.broadcast(roles.select(DATE).distinct())  # one row per calendar day
+    tagged = rows.select(DATE, TICKET).join(asked, DATE, "left_semi").distinct().join(roles, DATE)
     status = tagged.groupBy("_j", "_p", TICKET).agg(
         F.bool_or("_cur").alias("_on_j"), F.bool_or(~F.col("_cur")).alias("_on_p")
     )

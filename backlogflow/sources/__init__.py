@@ -1,4 +1,4 @@
-"""Readers: the backlog tables, and directories of delivered workbooks."""
+"""Readers of the backlog tables."""
 
 from backlogflow.sources.tables import (
     dated_rows,

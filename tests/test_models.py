@@ -16,7 +16,7 @@ def test_steady_state_matches_power_iteration(spark):
     moves = [("A", "A", 8), ("A", "B", 2), ("B", "A", 3), ("B", "B", 5), ("B", None, 2),
              (None, "A", 1), (None, None, 1)]
     df = spark.createDataFrame(moves, "from_exception string, to_exception string, moves long")
-    got = {r[0]: r[1] for r in models.steady_state(df, squarings=8).collect()}
+    got = {r[0]: r[1] for r in models.steady_state(df).collect()}
     states = ["A", "B", None]
     counts = np.zeros((3, 3))
     for a, b, n in moves:
@@ -66,7 +66,7 @@ def test_treatment_likelihood_ranks_held_out_outcomes(spark, tables_root):
     train = examples.where(F.col("outcome_date") <= F.lit(cutoff))
     test = examples.where(F.col("outcome_date") > F.lit(cutoff))
     base = train.agg(F.avg("treated")).first()[0]
-    rates = models.fit_treatment_rates(train, base)
+    rates = models.fit_treatment_rates(train)
     scored = models.score_treatment(test, rates, base).select("treated", "likelihood").toPandas()
     pos = scored[scored.treated == 1].likelihood.to_numpy()
     neg = scored[scored.treated == 0].likelihood.to_numpy()
@@ -85,3 +85,29 @@ def test_steady_state_shares_sum_to_one_with_a_dead_end(spark):
     moves = spark.createDataFrame([("A", "B", 3), ("A", "A", 1), ("C", "A", 2)], "from_exception string, to_exception string, moves long")
     shares = {row[0]: row[1] for row in models.steady_state(moves).collect()}
     assert abs(sum(shares.values()) - 1) < 1e-9 and shares["B"] > 0
+
+
+def test_steady_state_of_alternating_and_separate_exceptions(spark):
+    schema = "from_exception string, to_exception string, moves long"
+    alternating = spark.createDataFrame([("A", "B", 3), ("B", "A", 1)], schema)
+    shares = {row[0]: row[1] for row in models.steady_state(alternating).collect()}
+    assert abs(shares["A"] - 0.5) < 1e-8 and abs(shares["B"] - 0.5) < 1e-8
+    # C leaves for two groups that nothing leaves: {D} and {E, F}, where E stays three times as long as F
+    apart = spark.createDataFrame([("C", "D", 1), ("C", "E", 3), ("D", "D", 2), ("E", "E", 2), ("E", "F", 1), ("F", "E", 1)], schema)
+    shares = {row[0]: row[1] for row in models.steady_state(apart).collect()}
+    at_d, at_ef = 0.2 + 0.4 / 4, 0.4 + 0.4 * 3 / 4
+    for name, share in {"C": 0, "D": at_d, "E": at_ef * 0.75, "F": at_ef * 0.25}.items():
+        assert abs(shares[name] - share) < 1e-7
+    assert models.steady_state(apart.where("false")).isEmpty()
+
+
+def test_likelihood_moves_little_with_one_more_example(spark):
+    schema = "exception string, queue string, age_band string, treated int"
+    rare = [("rare", "q", "0", 1)]
+    scores = []
+    for count in range(3, 8):
+        examples = spark.createDataFrame(rare * count + [("common", "q", "0", 0)] * 60, schema)
+        found = models.score_treatment(spark.createDataFrame(rare, schema), models.fit_treatment_rates(examples), 0.1)
+        scores.append(found.first()["likelihood"])
+    steps = np.diff(scores)
+    assert (steps > 0).all() and steps.max() < 0.07
