@@ -79,6 +79,8 @@ def mix_sources(
 ) -> DataFrame:
     """The documents with a struct ``mix_column``: ``size``, ``source_size``, ``target`` and ``taken``.
 
+    It replaces a column that already has this name.
+
     ``taken`` is how many words the mix takes from the document: its size times
     the full epochs of its source, and once more if it is among the first by
     sampling rank that fill the rest of the target; the last of these gives only
@@ -116,7 +118,7 @@ def mix_sources(
     packed = materialize(
         targets.join(reached, F.col("source").eqNullSafe(F.col("of")), "left").select(F.col("source").alias("of"), F.struct(*plan).alias("plan"))
     )
-    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), _draws(docs, id_column, text_column, source_column, seed).alias("drawn"))
+    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != mix_column]).alias("doc"), _draws(docs, id_column, text_column, source_column, seed).alias("drawn"))
     at, rank = F.floor(F.col("drawn.rank") * F.col("plan.ranges")), F.col("drawn.rank")
     before_last = (at < F.col("plan.range")) | ((at == F.col("plan.range")) & (rank < F.col("plan.last_rank")))
     more = F.when(before_last, F.col("drawn.size")).when(rank == F.col("plan.last_rank"), F.col("plan.part")).otherwise(0)
