@@ -7,6 +7,8 @@ The flow then counts the queue's tickets as treated by mistake.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,3 +89,31 @@ def bridged_flow(raw: DataFrame, rows: DataFrame, overrides: DataFrame) -> DataF
         F.count_if(~present & was).alias("treated_count"), F.count_if(present & ~was).alias("new_count"),
         F.count_if(present).alias("ticket_count"), F.count_if(present & ~F.col("_listed")).alias("bridged_count"),
     ).where("ticket_count > 0")
+
+
+def overdue_extracts(earliest: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Extracts that had not arrived by the end of the day after the one they are for.
+
+    ``earliest`` has one row per ``queue`` and ``file_day`` with its
+    ``first_delivered_at``.  A queue owes an extract for a day on which another
+    queue has one, once it has delivered for an earlier day.  With ``today`` only
+    extracts due before that date are listed; without it all are, as if every due
+    day had passed.  ``first_delivered_at`` and ``days_overdue`` are null while
+    nothing has arrived.
+
+    Each queue is spread over the calendar days since its first extract and
+    meets the days that have extracts by equality, so the work grows with the
+    expected files.
+    """
+    days = earliest.groupBy("file_day").agg(F.count("queue").alias("_queues"), F.min("queue").alias("_one"))
+    last = F.lit(earliest.agg(F.max("file_day").alias("_last")).first()["_last"]).cast("date")
+    owed = earliest.groupBy("queue").agg(F.min("file_day").alias("_first")).where(F.col("_first") < last).select(
+        "queue", F.explode(F.sequence(F.date_add("_first", 1), last)).alias("file_day")
+    )
+    expected = owed.join(days, "file_day").where((F.col("_queues") > 1) | (F.col("_one") != F.col("queue")))
+    due = F.date_add("file_day", 1)
+    late = F.date_diff(F.to_date("first_delivered_at"), due)
+    listed = expected.join(earliest, ["queue", "file_day"], "left").where(F.coalesce(late > 0, F.lit(True)))
+    if today is not None:
+        listed = listed.where(due < F.lit(today))
+    return listed.select("queue", "file_day", "first_delivered_at", late.alias("days_overdue"))

@@ -46,19 +46,61 @@ def _cluster_key(texts: pd.Series) -> pd.Series:
     return texts.map(cluster_key)
 
 
+# Misspelt or right, the word has at least this many letters; the misspelt label is this many times rarer.
+SHORTEST_MISSPELT = 5
+TIMES_RARER = 20
+
+
+def misspelt_keys(keys: DataFrame) -> DataFrame:
+    """``cluster_key`` of labels with a typing error, and ``right_key``, the label that was meant.
+
+    ``keys`` has one row per cluster key with its ``rows``.  Two keys belong
+    together when all words but one are equal and that one has a letter added,
+    left out, replaced or moved.  System names often differ by one letter too,
+    but they recur in several labels: so the misspelt word must occur in no
+    other label, hold no digit, and its label must be :data:`TIMES_RARER` times
+    rarer.  Candidates meet on the rest of the label and the word without one
+    letter, hence only words that differ by a letter ever share a group.
+    """
+    words = keys.select("cluster_key", "rows", F.split("cluster_key", " ").alias("_words")).select(
+        "*", F.posexplode("_words").alias("_place", "_word")
+    )
+    once = words.groupBy("_word").agg(F.count_distinct("cluster_key").alias("_labels")).where("_labels = 1").select("_word", F.lit(True).alias("_once"))
+    plain = (F.length("_word") >= SHORTEST_MISSPELT - 1) & ~F.col("_word").rlike("[0-9]")
+    rest = F.transform("_words", lambda word, at: F.when(at == F.col("_place"), F.lit("")).otherwise(word))
+    shorter = F.transform(
+        F.sequence(F.lit(0), F.length("_word")),
+        lambda at: F.concat(F.substring("_word", F.lit(1), at), F.substring("_word", at + 2, F.length("_word"))),
+    )
+    forms = words.where(plain).join(once, "_word", "left").select(
+        "cluster_key", "rows", "_word", "_once", F.explode(F.array_distinct(F.transform(shorter, lambda form: F.xxhash64(rest, form)))).alias("_form")
+    )
+    rare = forms.where("_once")
+    usual = forms.select("_form", F.col("cluster_key").alias("_key"), F.col("rows").alias("_rows"), F.col("_word").alias("_right"))
+    letters = lambda word: F.array_sort(F.split(word, ""))
+    links = (
+        rare.join(usual, "_form")
+        .where(F.greatest(F.length("_word"), F.length("_right")) >= SHORTEST_MISSPELT)
+        .where((F.col("rows") * TIMES_RARER <= F.col("_rows")) & ((F.levenshtein("_word", "_right") <= 1) | (letters("_word") == letters("_right"))))
+        .groupBy("cluster_key").agg(F.max(F.struct("_rows", "_key")).getField("_key").alias("right_key"))
+    )
+    return links.join(links.select(F.col("cluster_key").alias("right_key")), "right_key", "left_anti").select("cluster_key", "right_key")
+
+
 def exception_label_clusters(rows: DataFrame) -> DataFrame:
-    """Exceptions grouped with their case, accent, spacing and symbol variants.
+    """Exceptions grouped with their case, accent, spacing and symbol variants and with misspelt ones.
 
     One row per distinct exception: its cluster key, the cluster's label (its
     most frequent member, ties by text), the number of members and the rows of
     the whole cluster.  The key is computed in a pandas UDF over the distinct
-    exceptions only.  Texts differing by a real letter stay apart: distinct
-    systems often differ by one letter, so edit distance would merge them.
+    exceptions only; :func:`misspelt_keys` says which typing errors count.
     """
     counts = rows.where(F.col(EXCEPTION).isNotNull()).groupBy(EXCEPTION).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    keyed = counts.withColumn("cluster_key", _cluster_key(F.col(EXCEPTION)))
+    keyed = materialize(counts.withColumn("cluster_key", _cluster_key(F.col(EXCEPTION))))
+    misspelt = misspelt_keys(keyed.groupBy("cluster_key").agg(F.sum("rows").alias("rows")))
+    keyed = keyed.join(misspelt, "cluster_key", "left").withColumn("cluster_key", F.coalesce("right_key", "cluster_key"))
     per_cluster = Window.partitionBy("cluster_key")
     best = Window.partitionBy("cluster_key").orderBy(F.col("rows").desc(), F.col(EXCEPTION))
     return keyed.select(

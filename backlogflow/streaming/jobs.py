@@ -1,13 +1,16 @@
-"""Streaming jobs: ingestion, backlog counts, flow, exception counts, new-ticket alerts."""
+"""Streaming jobs: ingestion, backlog counts, flow, exception counts, alerts on new tickets and overdue extracts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backlogflow.functions.dates import parse_date_cell
 from backlogflow.operators.calendar import overrides_frame, tag_comparisons, with_previous_date
+from backlogflow.operators.extracts import overdue_extracts
 from backlogflow.plans.incremental import affected_dates, update_flow_batch
 from backlogflow.plans.ingest import (
     batch_label,
@@ -17,7 +20,7 @@ from backlogflow.plans.ingest import (
     last_batch,
     read_clean_table,
 )
-from backlogflow.schema import DATE, EXCEPTION, FLOW, SNAPSHOT_ROWS, TICKET
+from backlogflow.schema import DATE, EXCEPTION, EXTRACT_FILES, FLOW, SNAPSHOT_ROWS, TICKET
 
 
 def snapshot_row_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -29,6 +32,15 @@ def snapshot_row_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     )
 
 
+def delivery_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Descriptions of delivered workbooks arriving as Parquet files in ``landing_dir``."""
+    return (
+        spark.readStream.schema(EXTRACT_FILES)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(landing_dir)
+    )
+
+
 def _run(query_writer, checkpoint: str, available_now: bool):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -241,6 +253,39 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
     return _run(rows.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
+FIRST_DELIVERIES = T.StructType([
+    T.StructField("queue", T.StringType()),
+    T.StructField("file_day", T.DateType()),
+    T.StructField("first_delivered_at", T.TimestampNTZType()),
+])
+
+
+def run_overdue_extract_stream(stream: DataFrame, out_dir: str, checkpoint: str,
+                               available_now: bool = True):
+    """First readable delivery of every queue's daily extract, kept current as deliveries arrive in any order.
+
+    An extract becomes overdue because nothing arrives, which no micro-batch
+    can notice; :func:`overdue_extract_alerts` therefore derives the alerts from
+    this table whenever it is asked.  Deliveries that could not be opened (null
+    headers) count as none.
+    """
+    spark = stream.sparkSession
+    out_dir = out_dir.rstrip("/")
+    first = stream.where(F.col("headers").isNotNull()).groupBy("queue", "file_day").agg(
+        F.min("delivered_at").alias("first_delivered_at")
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _versioned_merge(spark, out_dir, "first_deliveries", FIRST_DELIVERIES, batch, ["queue", "file_day"], batch_id)
+
+    return _run(first.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+
+
+def overdue_extract_alerts(spark: SparkSession, out_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Extracts overdue on ``today`` by the table of :func:`run_overdue_extract_stream`; an alert stays when its extract arrives late."""
+    return overdue_extracts(read_version(spark, out_dir.rstrip("/"), "first_deliveries", FIRST_DELIVERIES), today)
+
+
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alert set kept by :func:`run_new_ticket_alert_stream`."""
     return read_version(spark, out_dir.rstrip("/"), "alerts", ALERTS)

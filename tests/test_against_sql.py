@@ -102,6 +102,7 @@ STREAMS = {
     "stream_daily_flow",
     "stream_exception_day_counts",
     "stream_new_ticket_alerts",
+    "stream_overdue_extract_alerts",
 }
 BATCH_STATEMENTS = sorted(set(plan_sql.available()) - STREAMS)
 

@@ -90,3 +90,16 @@ def test_lost_dates_and_exceptions_come_back(spark):
         (0, day(1), "y", False, True), (1, day(2), "x", False, False), (2, day(2), "y", False, False), (3, day(4), "y", True, True), (4, day(5), "z", False, False),
         (5, day(1), "x", False, False), (6, day(2), None, False, False), (7, day(2), None, False, False), (8, day(3), None, False, False),
     ], key=str)
+
+
+def test_extracts_are_overdue_after_the_following_day(spark):
+    at = lambda number, hour=6: dt.datetime(2025, 12, number, hour)
+    earliest = spark.createDataFrame([
+        ("a", day(1), at(1)), ("a", day(2), at(3, 23)), ("a", day(3), at(5)), ("a", day(9), at(20)),
+        ("b", day(1), at(9)), ("b", day(3), at(3)), ("b", day(6), at(6)), ("c", day(6), at(30)),
+    ], "queue string, file_day date, first_delivered_at timestamp_ntz")
+    always = [("a", day(3), at(5), 1), ("a", day(6), None, None), ("b", day(2), None, None)]
+    later = [("b", day(9), None, None), ("c", day(9), None, None)]
+    assert tuples(extracts.overdue_extracts(earliest), "*") == sorted(always + later, key=str)
+    assert tuples(extracts.overdue_extracts(earliest, today=day(10)), "*") == sorted(always, key=str)
+    assert extracts.overdue_extracts(earliest.where("false")).count() == 0

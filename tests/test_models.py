@@ -42,6 +42,20 @@ def test_cluster_key_groups_variants_only(spark):
     assert None not in clusters
 
 
+def test_misspelt_labels_join_the_label_that_was_meant(spark):
+    # made up for the test: typing errors, and system names that differ by one letter
+    counts = {
+        "Timeout appel Jolin": 100, "Rejet Jolin": 40, "Timeout appel Tolin": 2, "Rejet Tolin": 2,
+        "Tmieout appel Jolin": 3, "Timeout apel Jolin": 1, "Timeout appell  JOLIN": 1, "Timeout appel Jolxyn": 1,
+        "Lot 12345": 90, "Lot 12346": 1, "Rejets Jolin": 30, "": 1,
+    }
+    rows = spark.createDataFrame([(text,) for text, n in counts.items() for _ in range(n)], "exception string")
+    got = {r["exception"]: (r["cluster_label"], r["members"], r["cluster_rows"]) for r in models.exception_label_clusters(rows).collect()}
+    joined = {"Timeout appel Jolin", "Tmieout appel Jolin", "Timeout apel Jolin", "Timeout appell  JOLIN"}
+    assert got == {text: ("Timeout appel Jolin", 4, 105) if text in joined else (text, 1, n) for text, n in counts.items()}
+    assert models.exception_label_clusters(rows.where("false")).count() == 0
+
+
 def test_forecast_over_rolling_origins(spark, tables_root):
     """Fit on the history up to several cut-off dates and score the next 14 days."""
     rows = snapshot(spark, f"{tables_root}/sf0.01")
