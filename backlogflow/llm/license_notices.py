@@ -3,11 +3,12 @@
 Texts are reduced to lower-case words with one space between them.  A notice
 that may differ in ``k`` characters is cut into ``k + 1`` pieces, one of which
 must occur unchanged; around each such place the notice is matched with at most
-``k`` edits.
+``k`` edits, none of them in a short word: ``kit license`` names no license.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,27 @@ NOTICES = {
     "licensed under cc by": "cc-by",
     "creative commons attribution": "cc-by",
     "all rights reserved": "reserved",
+    "bsd license": "bsd",
+    "isc license": "isc",
+    "zlib license": "zlib",
+    "affero general public license": "agpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "microsoft public license": "ms-pl",
+    "common development and distribution license": "cddl",
+    "boost software license": "boost",
+    "python software foundation license": "psf",
+    "artistic license": "artistic",
+    "academic free license": "afl",
+    "open software license": "osl",
+    "open font license": "ofl",
+    "open database license": "odbl",
+    "creative commons zero": "cc0",
+    "dedicated to the public domain": "public-domain",
+    "released into the public domain": "public-domain",
 }
 LETTERS_PER_EDIT = 10
+SHORTEST_MISSPELT = 5
 
 SPANS = "array<struct<notice string, label string, edits int, first_word long, start long, end long>>"
 
@@ -49,6 +69,14 @@ def plain_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]
     return plain, begins
 
 
+def fuzzy_pattern(notice: str, edits: int) -> regex.Pattern:
+    """Matches the notice as whole words with at most ``edits`` edits in each run of long words; short words must be equal."""
+    runs = itertools.groupby(notice.split(" "), lambda word: len(word) >= SHORTEST_MISSPELT)
+    parts = [(regex.escape(" ".join(words), literal_spaces=True), long) for long, words in runs]
+    inner = " ".join(f"(?:{part}){{e<={edits}}}" if long else part for part, long in parts)
+    return regex.compile(rf"(?b)(?<![^ \n])(?:{inner})(?![^ \n])".encode())
+
+
 class NoticeSearch:
     """Finds a set of notices in plain words."""
 
@@ -58,8 +86,7 @@ class NoticeSearch:
             text = notice.encode()
             edits = len(text) // letters_per_edit
             cuts = [len(text) * part // (edits + 1) for part in range(edits + 2)]
-            pattern = regex.compile(rb"(?b)(?<![^ \n])(?:" + regex.escape(text, literal_spaces=True) + rb"){e<=%d}(?![^ \n])" % edits)
-            self.notices.append((notice, label, text, edits, [(text[a:b], a) for a, b in zip(cuts, cuts[1:])], pattern))
+            self.notices.append((notice, label, text, edits, [(text[a:b], a) for a, b in zip(cuts, cuts[1:])], fuzzy_pattern(notice, edits)))
         self.seen: dict[tuple[str, bytes], tuple[int, int, int] | None] = {}
 
     def __reduce__(self):
@@ -92,7 +119,7 @@ class NoticeSearch:
                     continue
                 begin = max(start - edits - 1, plain.rfind(b"\n", 0, at) + 1 if b"\n" in plain[max(0, start - edits - 1) : at] else 0)
                 match = self._match(notice, pattern, plain[begin : min(end + edits + 1, plain.index(b"\n", at) + 1)])
-                if match:
+                if match and match[2] <= edits:
                     found.add((number, begin + match[0], begin + match[1], match[2]))
         return found
 

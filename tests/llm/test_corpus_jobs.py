@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from backlogflow.llm.personal_data import KINDS, learn_segments, pattern_spans,
 from backlogflow.llm.quality import learn_quality, quality_score
 from backlogflow.llm.repeated_passages import band_keys, packed_keys, repeated_passages, unpacked_keys
 from backlogflow.llm.token_counts import MergeTable, count_tokens
-from backlogflow.llm.toxicity import TermAutomaton, choose_terms
+from backlogflow.llm.toxicity import LetterWords, TermAutomaton, choose_terms, learn_toxicity, toxicity_score
 from backlogflow.llm.words import strings
 
 SCHEMA = "doc_id long, text string, source string, n_shingles string, size string"
@@ -153,6 +154,32 @@ def test_license_namings_ignore_what_stands_between_words(spark):
     assert found == {0: [("mit", 0, 1), ("mit", 0, 4)], 1: [], 2: [], 3: [], 4: [("apache", 1, 0)], 5: [("gpl", 0, 0)]}
 
 
+def test_short_words_of_a_notice_are_never_misspelt(spark):
+    texts = {
+        "it license": [], "kit license": [], "mit licence": [("mit", 1)], "mitt license": [], "Released under the Apach License": [("apache", 1)],
+        "genral public licence": [("gpl", 2)], "licensed undr cc by": [("cc-by", 1)], "licensed under cc my": [], "license": [],
+        "word " * 300_000 + "mit license": [("mit", 0)],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [(x["label"], x["edits"]) for x in row["found"]] for row in license_notices(rows).collect()}
+    assert found == dict(enumerate(texts.values()))
+    assert license_notices(rows.where("false")).count() == 0
+
+
+def test_exact_notices_equal_a_plain_search(spark):
+    """Texts of words and separators drawn for the test; each notice is looked for word by word."""
+    draw = random.Random(12)
+    parts = ["mit", "license", "apache", "general", "public", "License", "MIT", "é", "x"]
+    texts = ["".join(draw.choice(parts) + draw.choice([" ", "-", "\n", ", ", "\x00"]) for _ in range(draw.randint(0, 30))) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    notices = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    for row in license_notices(rows, notices).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row["doc_id"]].lower())
+        expected = sorted((label, at) for notice, label in notices.items() for at in range(len(words)) if words[at : at + len(notice.split())] == notice.split())
+        assert row["n_words"] == len(words)
+        assert sorted((x["label"], x["first_word"]) for x in row["found"] if not x["edits"]) == expected
+
+
 def test_personal_data_patterns():
     # Numbers and addresses made up for the test.
     text = "a@b@c.com, 1.2.3.4 300.1.1.1 4539 1488 0343 6467 +1 (017) 555-7713"
@@ -171,21 +198,76 @@ def test_personal_data_is_learned_from_distinct_and_later_places(spark):
     assert any("+1 (017) 555-7713" in text for text in texts)
 
 
+def found_term(automaton: TermAutomaton, text: str) -> tuple[str, int] | None:
+    """The term that the first word of a text matches, with its edits."""
+    words = LetterWords.of([text])
+    state = automaton.match(words.letters, words.start[:1], words.end[:1])[0]
+    return (automaton.terms[automaton.term[state]], int(automaton.edits[state])) if automaton.term[state] >= 0 else None
+
+
 def test_terms_are_recognised_with_one_edit():
-    automaton = TermAutomaton([b"clown", b"scum"])
-    for word, edits in ((b"clown", 0), (b"clowns", 0), (b"clwn", 1), (b"cl0wn", 1), (b"cloown", 1), (b"scum", 0)):
-        state = automaton.match(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0]
-        assert automaton.term[state] >= 0 and automaton.edits[state] == edits, word
-    for word in (b"crowd", b"scam", b"the"):
-        assert automaton.term[automaton.match(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0]] < 0
+    automaton = TermAutomaton(["clown", "scum", "дурак", "дурно", "笨蛋"])
+    for text, found in {
+        "clown": ("clown", 0), "Clowns": ("clown", 0), "clwn": ("clown", 1), "cl0wn": ("clown", 1), "cloown": ("clown", 1), "clöwn": ("clown", 1),
+        "«clown»": ("clown", 0), "scum": ("scum", 0), "дурак": ("дурак", 0), "ДУРАКИ": ("дурак", 0), "дурк": ("дурак", 1), "дуурак": ("дурак", 1),
+        "笨蛋": ("笨蛋", 0), "crowd": None, "scam": None, "the": None, "дом": None, "笨": None,
+    }.items():
+        assert found_term(automaton, text) == found, text
+
+
+def test_one_edit_is_found_against_plain_edit_distance():
+    """Words made up for the test: a term matches when some beginning of the word is at most one edit away."""
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    draw = random.Random(9)
+    terms = ["abбab", "bбbaaé", "aab"]
+    automaton = TermAutomaton(terms)
+    for _ in range(3000):
+        word = "".join(draw.choices("abбé", k=draw.randint(1, 8)))
+        allowed = [least for term in terms if (least := min(edits(word[:n], term) for n in range(len(word) + 1))) <= (len(term) >= 5)]
+        found = found_term(automaton, word)
+        assert (found and found[1]) == min(allowed, default=None), word
+
+
+def test_quoted_terms_have_marks_on_both_sides():
+    texts = ["He said “you clown” twice", "a clown \"now\"", "«clown»", "x " * 9 + "clown", "", "\"clown"]
+    words = LetterWords.of(texts)
+    hits = np.array([n for n, (a, b) in enumerate(zip(words.start, words.end)) if "".join(map(chr, words.letters[a:b])) == "clown"])
+    assert words.quoted(hits, np.searchsorted(words.first, hits, "right") - 1).tolist() == [True, False, True, False, False]
+
+
+def test_toxicity_is_learned_and_scores_odd_rows(spark):
+    """Insults made up for the test, in two scripts; half of the rows is held out."""
+    rows = []
+    for number in range(400):
+        words = prose(number, 40)
+        if number % 4 == 0:
+            words[number % 30 : number % 30] = ["zlorpface", "you"] if number % 8 else ["злорпик", "ты"]
+        rows.append((number, " ".join(words), "clash"))
+    docs = spark.createDataFrame([*rows, (400, None, None), (401, "", None), (401, "", None), (402, "fine " * 200_000 + "Zlorpfaces zlorpfcae", "x")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels)
+    scored = [(row["doc_id"], row["score"]) for row in docs.select("doc_id", toxicity_score(model)("text").alias("score")).collect()]
+    assert len(scored) == 404 and all(0 <= score <= 1 for _, score in scored)
+    assert all((score >= 0.5) == (number % 4 == 0) for number, score in scored if 200 <= number < 400)
+    assert all(score < 0.5 for number, score in scored if number in (400, 401))
+    for docs_seen, labels_seen in ((docs.where("false"), labels), (docs, labels.where("false"))):
+        empty = learn_toxicity(docs_seen, labels_seen)
+        assert docs_seen.where(toxicity_score(empty)("text") > 0.5).count() == 0
 
 
 def test_rare_terms_with_clear_evidence_are_kept():
     # Terms and counts made up for the test: one language has most of the toxic texts.
-    common = [(f"{a}{b}clown".encode(), 500, 0) for a in "abcdefghijkl" for b in "abcdefghij"]
-    rows = [*common, (b"payas", 12, 0), (b"payaso", 12, 0), (b"payasa", 1, 0), (b"often", 30, 900)]
-    assert choose_terms(rows, 2000, 8000).keys() == {*(term for term, _, _ in common), b"payaso"}
-    assert choose_terms([(b"toll", 20, 0), (b"tollpatsch", 19, 0), (b"tollwut", 9, 0)], 2000, 8000).keys() == {b"tollpatsch", b"tollwut"}
+    common = [(f"{a}{b}clown", 500, 0) for a in "abcdefghijkl" for b in "abcdefghij"]
+    rows = [*common, ("payas", 12, 0), ("payaso", 12, 0), ("payasa", 1, 0), ("often", 30, 900)]
+    assert choose_terms(rows, 2000, 8000).keys() == {*(term for term, _, _ in common), "payaso"}
+    assert choose_terms([("toll", 20, 0), ("tollpatsch", 19, 0), ("tollwut", 9, 0)], 2000, 8000).keys() == {"tollpatsch", "tollwut"}
 
 
 def test_token_counts_equal_the_library():
