@@ -176,7 +176,8 @@ def compact(spark: SparkSession, out_dir: str) -> None:
     Touched dates are those of any delivery (old or new) of a workbook
     delivered in those batches, as the committed batches list them; each is
     rewritten from the latest deliveries with dynamic partition overwrite,
-    leaving every other date untouched.
+    leaving every other date untouched.  That overwrite skips dates without
+    rows, so a date that only replaced deliveries had is emptied by itself.
     """
     done = read_progress(spark, out_dir, "batches")
     newest, compacted = last_batch(spark, out_dir, "batches"), last_batch(spark, out_dir, "compacted")
@@ -195,14 +196,18 @@ def compact(spark: SparkSession, out_dir: str) -> None:
             .partitionBy(DATE)
             .parquet(f"{out_dir}/table")
         )
+        kept = done.join(_latest(spark, out_dir), DELIVERY, "left_semi").select(F.explode("dates").alias(DATE))
+        nothing = spark.createDataFrame([], T.StructType([f for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)]))
+        for (date,) in touched.join(kept, DATE, "left_anti").collect():
+            nothing.write.mode("overwrite").parquet(f"{out_dir}/table/{DATE}={date}")
     commit_batch(spark, out_dir, "compacted", newest)
 
 
 def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean snapshot table, restricted to each workbook's latest delivery.
 
-    The restriction guards against a date partition whose rows all came from
-    a replaced delivery and which therefore had nothing to be rewritten with.
+    The restriction hides replaced rows while a stopped :func:`compact` waits to
+    be run again.
     """
     schema = T.StructType(
         [f for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)]

@@ -13,14 +13,17 @@ from backlogflow.operators.calendar import overrides_frame, tag_comparisons, wit
 from backlogflow.operators.extracts import overdue_extracts
 from backlogflow.plans.incremental import affected_dates, update_flow_batch
 from backlogflow.plans.ingest import (
+    PROGRESS,
     batch_label,
     commit_batch,
     compact,
     ingest_batch,
     last_batch,
     read_clean_table,
+    read_progress,
 )
 from backlogflow.schema import DATE, EXCEPTION, EXTRACT_FILES, FLOW, SNAPSHOT_ROWS, TICKET
+from backlogflow.session import materialize
 
 
 def snapshot_row_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -184,6 +187,18 @@ ALERTS = T.StructType([
 ])
 
 
+def _alerts(spark: SparkSession, out_dir: str, before: str | None = None) -> DataFrame:
+    """Alerts as of the last committed micro-batch, or the last one ``before`` a label: each date's from the batch that last touched it."""
+    done = read_progress(spark, out_dir, "alerts")
+    if before is not None:
+        done = done.where(F.col("batch") < before)
+    last = done.select("batch", F.explode("dates").alias(DATE)).groupBy(DATE).agg(F.max("batch").alias("batch"))
+    if last.isEmpty():
+        return spark.createDataFrame([], ALERTS)
+    stored = spark.read.schema(T.StructType([*ALERTS.fields, T.StructField("batch", T.StringType())])).parquet(f"{out_dir}/alerts")
+    return stored.join(last, [DATE, "batch"], "left_semi").select(ALERTS.names)
+
+
 def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, checkpoint: str,
                                 available_now: bool = True):
     """Alerts on tickets new on a date, with withdrawals when late rows disprove them.
@@ -192,7 +207,8 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
     alert names the smallest non-NULL exception of its rows on d.  Each
     micro-batch recomputes the alerts of the dates it touched and of their
     successors, appends the differences to ``events`` ('alert' or
-    'withdrawal'), and merges them into the current alert table.
+    'withdrawal') and writes the alerts of these dates only, which from then on
+    stand for the dates.
     """
     spark = stream.sparkSession
     out_dir = out_dir.rstrip("/")
@@ -203,17 +219,12 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        previous = last_batch(spark, out_dir, "alerts", before=label)
         keyed = batch.groupBy(DATE, TICKET).agg(F.min(EXCEPTION).alias("min_exception"))
         keyed.write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/presence/batch={label}")
         store_path = f"{out_dir}/presence"
         store = spark.read.schema(ALERT_PRESENCE).option("basePath", store_path).parquet(store_path).where(
             F.col("batch") <= label
         )
-        before = (
-            spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts/version={previous}")
-            if previous else spark.createDataFrame([], ALERTS)
-        )
         changed = sorted(r[0] for r in keyed.select(DATE).distinct().collect())
         touched = affected_dates(changed, overrides)
         if touched:
@@ -228,7 +239,7 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
                 .agg(F.min("min_exception").alias(EXCEPTION))
             )
             tagged = tag_comparisons(current, overrides).where(F.col("_target").isin(touched))
-            fresh = (
+            fresh = materialize(
                 tagged.groupBy(F.col("_target").alias("_d"), TICKET)
                 .agg(
                     F.bool_or("_is_current").alias("_on_day"),
@@ -238,17 +249,18 @@ def run_new_ticket_alert_stream(stream: DataFrame, overrides, out_dir: str, chec
                 .where(F.col("_on_day") & ~F.col("_on_prev"))
                 .select(F.col("_d").alias(DATE), TICKET, EXCEPTION)
             )
-            old = before.where(F.col(DATE).isin(touched))
+            old = _alerts(spark, out_dir, before=label).where(F.col(DATE).isin(touched))
             added = fresh.exceptAll(old).withColumn("event", F.lit("alert"))
             withdrawn = old.exceptAll(fresh).withColumn("event", F.lit("withdrawal"))
             added.unionByName(withdrawn).withColumn("batch", F.lit(label)).write.mode("overwrite").parquet(
                 f"{out_dir}/events/batch={label}"
             )
-            merged = before.where(~F.col(DATE).isin(touched)).unionByName(fresh)
-        else:
-            merged = before
-        merged.write.mode("overwrite").parquet(f"{out_dir}/alerts/version={label}")
-        commit_batch(spark, out_dir, "alerts", label)
+            fresh.repartition(DATE).write.mode("overwrite").partitionBy(DATE).option("partitionOverwriteMode", "static").parquet(
+                f"{out_dir}/alerts/batch={label}"
+            )
+        commit_batch(spark, out_dir, "alerts", label, spark.createDataFrame(
+            [(None, None, touched)], T.StructType(PROGRESS.fields[1:])
+        ))
 
     return _run(rows.writeStream.foreachBatch(fold), checkpoint, available_now)
 
@@ -288,7 +300,7 @@ def overdue_extract_alerts(spark: SparkSession, out_dir: str, today: dt.date | N
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alert set kept by :func:`run_new_ticket_alert_stream`."""
-    return read_version(spark, out_dir.rstrip("/"), "alerts", ALERTS)
+    return _alerts(spark, out_dir.rstrip("/"))
 
 
 def current_flow(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ def test_undated_redelivery_replaces_the_rows_of_its_workbook(spark):
     again = frame([*rows, ("q/a.xlsx", 2, day(6), "?", "INC1")])
     assert [r["ticket_ref"] for r in ingest.ingest_deliveries(spark, again, None, out).collect()] == ["INC2"]
     assert spark.read.parquet(f"{out}/table").count() == 1
+    moved = frame([*rows, ("q/a.xlsx", 2, day(6), "?", "INC1"), ("q/b.xlsx", 2, day(7), "2026-01-07", "INC3")])
+    assert [r["ticket_ref"] for r in ingest.ingest_deliveries(spark, moved, None, out).collect()] == ["INC3"]
+    assert [(r["ticket_ref"], r["snapshot_date"]) for r in spark.read.parquet(f"{out}/table").collect()] == [("INC3", dt.date(2026, 1, 7))]
 
 
 def test_ingest_quarantine_and_table_split_the_latest_deliveries(spark, tables_root):
