@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,61 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(row["doc_id"] or 0 for row in left.collect()) == [0, 1, 2, 3, 4, 6, 8, 10]
 
 
+def shingle_set(text: str | None, size: int) -> set[tuple[str, ...]]:
+    words = (text or "").lower().split()
+    return {tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1))} if words else set()
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    """Texts drawn for the test, each with copies that have some words changed, among them one group of 150 copies."""
+    draw = random.Random(14)
+    texts = []
+    for number in range(40):
+        base = prose(600 + number, draw.randint(3, 120))
+        for _ in range(150 if number == 0 else draw.randint(1, 6)):
+            texts.append(" ".join("new" if draw.random() < draw.choice([0, 0.01, 0.03]) else word for word in base))
+    texts += ["", None, "one", "one", "two words", "long " * 100_000, "long " * 90_000 + "end"]
+    sets = [shingle_set(text, 3) for text in texts]
+    component = list(range(len(texts)))
+    for right in range(len(texts)):
+        for left in range(right):
+            both = len(sets[left] & sets[right])
+            if both and 100 * both >= 85 * (len(sets[left]) + len(sets[right]) - both) and component[left] != component[right]:
+                low, high = sorted((component[left], component[right]))
+                component = [low if x == high else x for x in component]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicate_components(rows, words=3, percent=85).collect()}
+    assert found == {number: (len(sets[number]), component[number]) for number in range(len(texts))}
+
+
+def test_benchmark_matches_equal_a_search_of_all_windows(spark):
+    """Items and texts drawn for the test; shingles that fewer items share weigh more."""
+    draw = random.Random(15)
+    items = [prose(800 + number, draw.randint(20, 50)) for number in range(12)]
+    items[1] = items[0][:10] + items[1]
+    texts = []
+    for number in range(120):
+        item = ["new" if draw.random() < 0.02 else word for word in items[number % 12]]
+        texts.append(prose(900 + number, draw.randint(0, 60)) + item * (number % 4 > 0) + prose(1100 + number, draw.randint(0, 60)))
+    cut = lambda words: [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    shared = Counter(shingle for item in items for shingle in set(cut(item)))
+    weigh = lambda counts: sum(n * (1 + math.log(len(items) / shared.get(shingle, 1))) for shingle, n in counts.items())
+    expected = {}
+    for number, text in enumerate(texts):
+        for place, item in enumerate(items):
+            own, whole = Counter(cut(item)), cut(text)
+            for at in range(max(1, len(whole) - len(cut(item)) + 1)):
+                window = Counter(whole[at : at + len(cut(item))])
+                value = weigh(own & window) / weigh(own | window)
+                if value >= 0.8:
+                    expected[number, place] = max(value, expected.get((number, place), 0))
+    frame = lambda rows, name: spark.createDataFrame([(n, " ".join(row)) for n, row in enumerate(rows)], f"{name} long, text string")
+    found = {(row["doc_id"], row["item_id"]): row["similarity"] for row in benchmark_matches(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert len(expected) > 50 and found == pytest.approx(expected)
+    assert benchmark_matches(frame(texts, "doc_id"), frame(items, "item_id").where("false")).count() == 0
+    assert benchmark_matches(frame(texts, "doc_id").where("false"), frame(items, "item_id")).count() == 0
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     assert near_duplicate_components(none).count() == 0
