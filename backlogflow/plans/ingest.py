@@ -60,15 +60,24 @@ def batch_start(loaded_at, batch_days: int):
     return F.date_sub(day, (F.datediff(day, F.lit(_EPOCH)) % batch_days).cast("int"))
 
 
+def replaced_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that a later one of the same workbook replaces.
+
+    They are few, and as a written table their size is known, so that Spark can
+    take their rows out of a large table without shuffling it.
+    """
+    newest = deliveries.groupBy("extract_file").agg(F.max("loaded_at").alias("newest"))
+    return materialize(deliveries.join(newest, "extract_file").where("loaded_at < newest").select(DELIVERY).distinct())
+
+
 def latest_delivery_rows(rows: DataFrame) -> DataFrame:
     """Rows of each workbook's latest delivery among ``rows``, whole copies once.
 
     Rows equal in file, load time and sheet line are copies, so keeping one
-    per key is exact.  The per-file maximum is an aggregation (one row per
-    workbook) joined back, not a window over a workbook's rows.
+    per key is exact.
     """
-    latest = rows.groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return rows.join(latest, ["extract_file", "loaded_at"], "left_semi").dropDuplicates(list(COPY_KEY))
+    replaced = replaced_deliveries(rows.select(DELIVERY).distinct())
+    return rows.join(replaced, DELIVERY, "left_anti").dropDuplicates(list(COPY_KEY))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -120,21 +129,28 @@ def new_batches(spark: SparkSession, raw: DataFrame, out_dir: str, name: str,
     A batch holds the new deliveries of ``batch_days`` days of load time.
     Commit each batch before taking the next.
     """
-    found = raw.select(DELIVERY).distinct().join(read_progress(spark, out_dir, name), DELIVERY, "left_anti")
+    done = materialize(read_progress(spark, out_dir, name).select(DELIVERY))
+    found = raw.select(DELIVERY).distinct().join(done, DELIVERY, "left_anti")
     new = materialize(found.withColumn("start", batch_start("loaded_at", batch_days)))
     for (start,) in new.select("start").distinct().sort("start").collect():
         begin = dt.datetime.combine(start, dt.time())
+        inside = (F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(begin + dt.timedelta(days=batch_days)))
         deliveries = new.where(F.col("start") == F.lit(start)).drop("start")
-        rows = raw.where(
-            (F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(begin + dt.timedelta(days=batch_days)))
-        ).join(deliveries, DELIVERY, "left_semi")
+        rows = raw.where(inside)
+        processed = materialize(done.where(inside))
+        if not processed.isEmpty():
+            rows = rows.join(processed, DELIVERY, "left_anti")
         last = last_batch(spark, out_dir, name)
         yield batch_label(0 if last is None else int(last) + 1), rows, deliveries
 
 
 def by_date(rows: DataFrame) -> DataFrame:
-    """Rows gathered by date before a write partitioned by it, a large date over several tasks."""
-    return rows.repartition(DATE, F.pmod(F.xxhash64("extract_file", "sheet_row"), F.lit(FILES_PER_DATE)))
+    """Rows gathered by date before a write partitioned by it, a large date over several tasks; whole copies once.
+
+    Copies share their date and file, so they meet in this one shuffle.
+    """
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64("extract_file", "sheet_row"), F.lit(FILES_PER_DATE)))
+    return dealt.repartition(DATE, "_file").dropDuplicates([DATE, "_file", *COPY_KEY]).drop("_file")
 
 
 def ingest_batch(spark: SparkSession, rows: DataFrame, out_dir: str, batch: int | str) -> None:
@@ -142,21 +158,20 @@ def ingest_batch(spark: SparkSession, rows: DataFrame, out_dir: str, batch: int
 
     ``rows`` are raw snapshot rows of the batch.  Every output goes to a
     folder named after the batch and is overwritten as a whole, so writing
-    the same batch twice gives the same result.
+    the same batch twice gives the same result.  Dated rows are stored as they
+    arrive; :func:`compact` gathers them by date and drops copies.
     """
     label = batch_label(batch)
-    parsed = rows.select("*", parse_date_cell("date_cell").alias(DATE)).persist()
-    try:
-        kept = latest_delivery_rows(parsed)
-        by_date(kept.where(F.col(DATE).isNotNull())).select(
-            *[f.name for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)], DATE
-        ).write.mode("overwrite").partitionBy(DATE).parquet(f"{out_dir}/deliveries/batch={label}")
-        kept.where(F.col(DATE).isNull()).select(
-            "extract_file", "sheet_row", "loaded_at", "date_cell", "ticket_ref"
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={label}")
-        commit_batch(spark, out_dir, "batches", label, parsed.groupBy(DELIVERY).agg(F.collect_set(DATE).alias("dates")))
-    finally:
-        parsed.unpersist()
+    parsed = rows.select("*", parse_date_cell("date_cell").alias(DATE))
+    deliveries = materialize(parsed.select(*DELIVERY, DATE).distinct().groupBy(DELIVERY).agg(F.collect_set(DATE).alias("dates")))
+    kept = parsed.join(replaced_deliveries(deliveries), DELIVERY, "left_anti")
+    kept.where(F.col(DATE).isNotNull()).select(
+        *[f.name for f in DELIVERY_SCHEMA.fields if f.name != "batch"]
+    ).write.mode("overwrite").parquet(f"{out_dir}/deliveries/batch={label}")
+    kept.where(F.col(DATE).isNull()).select(
+        "extract_file", "sheet_row", "loaded_at", "date_cell", "ticket_ref"
+    ).dropDuplicates(list(COPY_KEY)).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={label}")
+    commit_batch(spark, out_dir, "batches", label, deliveries)
 
 
 def _deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -165,9 +180,9 @@ def _deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each workbook's latest delivery, also when none of its rows has a date."""
-    return read_progress(spark, out_dir, "batches").groupBy("extract_file").agg(F.max("loaded_at").alias("loaded_at"))
+def _replaced(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ingested deliveries that a later one replaces, also when none of its rows has a date."""
+    return replaced_deliveries(read_progress(spark, out_dir, "batches").select(DELIVERY))
 
 
 def compact(spark: SparkSession, out_dir: str) -> None:
@@ -187,16 +202,17 @@ def compact(spark: SparkSession, out_dir: str) -> None:
     touched = done.join(files, "extract_file", "left_semi").select(F.explode("dates").alias(DATE)).distinct()
     dates = [r[0] for r in touched.collect()]
     if dates:
-        rows = _deliveries(spark, out_dir).where(F.col(DATE).isin(dates))
-        fresh = rows.join(_latest(spark, out_dir), DELIVERY, "left_semi").dropDuplicates(list(COPY_KEY))
+        replaced = _replaced(spark, out_dir)
+        holding = done.select("batch", F.explode("dates").alias(DATE)).where(F.col(DATE).isin(dates)).select("batch").distinct()
+        rows = _deliveries(spark, out_dir).where(F.col("batch").isin([r[0] for r in holding.collect()]) & F.col(DATE).isin(dates))
         (
-            by_date(fresh.select(*TABLE_COLUMNS))
+            by_date(rows.join(replaced, DELIVERY, "left_anti").select(*TABLE_COLUMNS))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE)
             .parquet(f"{out_dir}/table")
         )
-        kept = done.join(_latest(spark, out_dir), DELIVERY, "left_semi").select(F.explode("dates").alias(DATE))
+        kept = done.join(replaced, DELIVERY, "left_anti").select(F.explode("dates").alias(DATE))
         nothing = spark.createDataFrame([], T.StructType([f for f in DELIVERY_SCHEMA.fields if f.name not in ("batch", DATE)]))
         for (date,) in touched.join(kept, DATE, "left_anti").collect():
             nothing.write.mode("overwrite").parquet(f"{out_dir}/table/{DATE}={date}")
@@ -216,7 +232,7 @@ def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     if not _exists(spark, f"{out_dir}/table"):
         return spark.createDataFrame([], schema).select(*TABLE_COLUMNS)
     table = spark.read.schema(schema).parquet(f"{out_dir}/table")
-    return table.join(_latest(spark, out_dir), DELIVERY, "left_semi").select(*TABLE_COLUMNS)
+    return table.join(_replaced(spark, out_dir), DELIVERY, "left_anti").select(*TABLE_COLUMNS)
 
 
 def ingest_deliveries(spark: SparkSession, raw: DataFrame, files: DataFrame | None, out_dir: str,

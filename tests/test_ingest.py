@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backlogflow.plans import daily, incremental, ingest
 from backlogflow.schema import SNAPSHOT_ROWS
-from backlogflow.sources.tables import read_table
+from backlogflow.sources.tables import dated_rows, read_table
 from tests.compare import spark_rows
 
 
@@ -65,3 +65,16 @@ def test_incremental_flow_equals_full_flow_after_a_restart(spark, tables_root):
     incremental.update_flow(spark, early, overrides, out, batch_days=60)
     final = incremental.update_flow(spark, raw, overrides, out, batch_days=60)
     assert spark_rows(final) == spark_rows(daily.daily_flow_unshifted(spark, tables))
+
+
+def test_full_rows_are_shuffled_once_on_their_way_to_the_table(spark, tables_root, tmp_path):
+    raw = read_table(spark, f"{tables_root}/sf0.001", "snapshot_rows")
+    # Every row twice, as after a double load.
+    ingest.ingest_batch(spark, raw.union(raw), str(tmp_path), 0)
+    stored = ingest._deliveries(spark, str(tmp_path))
+    plan = ingest.by_date(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    ingest.compact(spark, str(tmp_path))
+    table = ingest.read_clean_table(spark, str(tmp_path))
+    assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+    assert table.count() == ingest.latest_delivery_rows(dated_rows(raw)).count() > 0
