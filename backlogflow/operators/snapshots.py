@@ -171,17 +171,31 @@ CUBE = ("queue", EXCEPTION, "priority")
 def backlog_cube(rows: DataFrame) -> DataFrame:
     """Distinct open tickets per date for every combination of queue, exception and priority, with all subtotals.
 
-    ``by_<column>`` tells whether a column takes part; others are NULL.  Rows are
-    reduced to distinct tickets per combination before they are counted, since a
-    ticket in several parts counts once in their subtotal.
+    ``by_<column>`` tells whether a column takes part; others are NULL.  The rows
+    are gathered once by date and ticket.  Most tickets are in one part a day and
+    count once in each subtotal; the subtotals of the others are made distinct
+    where their rows already are.
     """
     named = rows.where(F.col(TICKET).isNotNull()).select(
         DATE, TICKET, queue_of("extract_file").alias("queue"), EXCEPTION, F.upper("priority").alias("priority")
-    ).distinct()
-    subsets = [[name for place, name in enumerate(CUBE) if number >> place & 1] for number in range(8)]
-    flags = [F.grouping(name).alias(f"_{name}") for name in CUBE]
-    tickets = named.groupingSets([[DATE, TICKET, *subset] for subset in subsets], DATE, TICKET, *CUBE).agg(*flags)
-    return tickets.groupBy(DATE, *[(F.col(f"_{name}") == 0).alias(f"by_{name}") for name in CUBE], *CUBE).agg(F.count(F.lit(1)).alias("ticket_count"))
+    )
+    tickets = named.repartition(DATE, TICKET).groupBy(DATE, TICKET).agg(F.collect_set(F.struct(*CUBE)).alias("_parts"))
+    subsets = [[bool(number >> place & 1) for place in range(len(CUBE))] for number in range(8)]
+
+    def totals(chosen: DataFrame) -> DataFrame:
+        """The ``chosen`` tickets once per part and subset of the columns."""
+        parts = chosen.select(DATE, TICKET, F.inline("_parts"))
+        return parts.select(DATE, TICKET, F.inline(F.array(*[
+            F.struct(
+                *[F.lit(used).alias(f"by_{name}") for name, used in zip(CUBE, subset)],
+                *[(F.col(name) if used else F.lit(None).cast("string")).alias(name) for name, used in zip(CUBE, subset)],
+            )
+            for subset in subsets
+        ])))
+
+    several = totals(tickets.where(F.size("_parts") > 1)).distinct()
+    every = totals(tickets.where(F.size("_parts") == 1)).unionByName(several)
+    return every.groupBy(DATE, *[f"by_{name}" for name in CUBE], *CUBE).agg(F.count(F.lit(1)).alias("ticket_count"))
 
 
 # Stands for unknown references, so its rows do not belong to one ticket.

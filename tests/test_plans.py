@@ -91,3 +91,10 @@ def test_partitioned_table_prunes_dates(spark, tables_root):
     prev, cur = flow.snapshot_pair(table, "2026-01-16", "2026-01-15")
     assert "PartitionFilters" in plan_of(flow.new_tickets(prev, cur))
     assert categories.exception_counts(table).count() > 0
+
+
+def test_cube_does_not_multiply_rows_before_they_are_shuffled(spark, tables_root):
+    plan = plan_of(snapshots.backlog_cube(snapshot(spark, f"{tables_root}/sf0.001")))
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert "Expand" not in plan
+    assert all("ticket_ref" not in keys or re.fullmatch(r"snapshot_date#\d+, ticket_ref#\d+, \d+", keys) for keys in shuffles), shuffles
