@@ -47,15 +47,16 @@ def answer_daily_requests(requests: DataFrame, rows: DataFrame, overrides_df: Da
         pairs.select(F.col("_p").alias(DATE), "_j", "_p", F.lit(False).alias("_cur"))
     )
     asked = F.broadcast(roles.select(DATE).distinct())  # one row per calendar day
-    tagged = rows.select(DATE, TICKET).join(asked, DATE, "left_semi").distinct().join(roles, DATE)
-    status = tagged.groupBy("_j", "_p", TICKET).agg(
-        F.bool_or("_cur").alias("_on_j"), F.bool_or(~F.col("_cur")).alias("_on_p")
-    )
-    on_j, on_p = F.col("_on_j"), F.col("_on_p")
-    counts = status.groupBy(F.col("_j").alias("day"), F.col("_p").alias("_p")).agg(
-        F.count_if(on_p & ~on_j).alias("treated_count"),
-        F.count_if(on_j & ~on_p).alias("new_count"),
-        F.count_if(on_j).alias("ticket_count"),
+    # A ticket's dates (an entry per calendar day) answer every pair on the spot,
+    # so tickets are not repeated for each pair before they are counted.
+    seen = rows.select(DATE, TICKET).join(asked, DATE, "left_semi").distinct()
+    dates = seen.groupBy(TICKET).agg(F.collect_set(DATE).alias("_dates"))
+    tagged = dates.select("_dates", F.explode("_dates").alias(DATE)).join(F.broadcast(roles), DATE)
+    current, both = F.col("_cur"), F.array_contains("_dates", F.when(F.col("_cur"), F.col("_p")).otherwise(F.col("_j")))
+    counts = tagged.groupBy(F.col("_j").alias("day"), F.col("_p").alias("_p")).agg(
+        F.count_if(~current & ~both).alias("treated_count"),
+        F.count_if(current & ~both).alias("new_count"),
+        F.count_if(current).alias("ticket_count"),
     )
     joined = req.join(counts, ["day", "_p"], "left")
     return joined.select(

@@ -98,3 +98,10 @@ def test_cube_does_not_multiply_rows_before_they_are_shuffled(spark, tables_root
     shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert "Expand" not in plan
     assert all("ticket_ref" not in keys or re.fullmatch(r"snapshot_date#\d+, ticket_ref#\d+, \d+", keys) for keys in shuffles), shuffles
+
+
+def test_requests_do_not_repeat_tickets_for_every_pair_of_days(spark, tables_root):
+    plan = plan_of(requests.run_daily_requests(spark, f"{tables_root}/sf0.001"))
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("ticket_ref" in keys for keys in shuffles)
+    assert not any("ticket_ref" in keys and "_j" in keys for keys in shuffles), shuffles
