@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -151,17 +152,17 @@ def ticket_ref_variants(raw: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column, one row per column.
 
-    Every cell becomes its column's number and a 128-bit digest, and one grouping
-    counts them, so that long texts stay out of the shuffle.
+    Each column is read and grouped on its own, by 128-bit digests, so that a task
+    holds the distinct values of one column only and long texts stay out of the
+    shuffle.
     """
-    cells = F.array(*[
-        F.struct(F.lit(place).alias("_column"), F.unhex(F.md5(F.col(name).cast("string").cast("binary"))).alias("_digest"))
-        for place, name in enumerate(raw.columns)
-    ])
-    values = raw.select(F.inline(cells)).groupBy("_column", "_digest").agg(F.count(F.lit(1)).alias("_n"))
-    names = F.element_at(F.array(*map(F.lit, raw.columns)), F.col("_column") + 1)
-    return values.groupBy("_column").agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_digest").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),
-        F.count("_digest").alias("distinct_values"),
-    ).select(names.alias("column_name"), "rows", "nulls", "distinct_values")
+    def profile(name: str) -> DataFrame:
+        digest = F.unhex(F.md5(F.col(name).cast("string").cast("binary"))).alias("_digest")
+        values = raw.select(digest).groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+        return values.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_digest").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),
+            F.count("_digest").alias("distinct_values"),
+        ).select(F.lit(name).alias("column_name"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, raw.columns))

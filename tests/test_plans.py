@@ -6,9 +6,9 @@ from __future__ import annotations
 import re
 import tempfile
 
-from backlogflow.operators import categories, flow, snapshots
+from backlogflow.operators import categories, flow, quality, snapshots
 from backlogflow.plans import daily, dashboard, history, period, requests
-from backlogflow.plans.common import overrides, snapshot
+from backlogflow.plans.common import overrides, raw_rows, snapshot
 
 
 def plan_of(df) -> str:
@@ -105,3 +105,12 @@ def test_requests_do_not_repeat_tickets_for_every_pair_of_days(spark, tables_roo
     shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("ticket_ref" in keys for keys in shuffles)
     assert not any("ticket_ref" in keys and "_j" in keys for keys in shuffles), shuffles
+
+
+def test_column_profile_groups_one_column_at_a_time(spark, tables_root):
+    raw = raw_rows(spark, f"{tables_root}/sf0.001")
+    plan = plan_of(quality.column_profile(raw))
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert sorted(scans) == sorted(f"{name}:{kind}" for name, kind in raw.dtypes)
+    empty = quality.column_profile(raw.limit(0)).collect()
+    assert {(row["rows"], row["nulls"], row["distinct_values"]) for row in empty} == {(0, 0, 0)} and len(empty) == len(raw.columns)
