@@ -139,10 +139,11 @@ def deal_groups(members: DataFrame, least_blocks: Column) -> DataFrame:
     Members fall into blocks by the hash of their id, every pair of blocks is
     one task's work, and ``side`` tells the two blocks of a pair apart.  The
     number of blocks grows with the square root of the group and is at least
-    the aggregate ``least_blocks``.
+    the aggregate ``least_blocks``.  A group of one has no pairs and is left out.
     """
     sizes = materialize(
-        members.groupBy("group").agg(F.greatest(F.ceil(F.sqrt(F.count("*")) / 4), least_blocks).alias("blocks"))
+        members.groupBy("group").agg(F.greatest(F.ceil(F.sqrt(F.count("*")) / 4), least_blocks).alias("blocks"), F.count("*").alias("members"))
+        .where("members > 1").drop("members")
     )
     own = F.pmod(F.xxhash64("id"), "blocks")
     return (

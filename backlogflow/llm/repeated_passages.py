@@ -2,9 +2,11 @@
 
 Texts are cut into paragraphs of about nine words where the hash of two
 neighbouring words is the smallest around, so a passage is cut alike in every
-document.  Paragraphs with a common pair of MinHashes of their word shingles are compared
-exactly, those similar enough form clusters, and neighbouring repeated
-paragraphs are joined into passages again, whose ends are then found word by word.
+document.  Paragraphs with a common pair of MinHashes of their word shingles are
+candidates; those of them that share one of their rarest shingles, as similar
+ones always do, are compared exactly.  Paragraphs similar enough form clusters, and
+neighbouring repeated paragraphs are joined into passages again, whose ends are
+then found word by word.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ FILTER_SLOTS = 16
 MOST_SLOTS = 1 << 30
 KEY_BITS = 40
 KEYS_AT_ONCE = 1 << 22
+COUNTERS = 1 << 20
 
 _SALTS = (np.arange(1, 2 * BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
 
@@ -108,8 +111,8 @@ def _lists(values: np.ndarray, first: np.ndarray, end: np.ndarray, step: int = 1
 
 
 def _table(part: _Cut, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The paragraphs of at least ``words`` words, and the keys (digest first) of every paragraph."""
-    return np.flatnonzero(np.diff(part.bounds) >= words), np.stack([part.ids, *band_keys(part.shingles, part.first)], axis=1)
+    """The paragraphs of at least ``words`` words, and the keys of every paragraph."""
+    return np.flatnonzero(np.diff(part.bounds) >= words), np.stack(band_keys(part.shingles, part.first), axis=1)
 
 
 def packed_keys(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, bytes]]:
@@ -170,7 +173,7 @@ def _shared_keys(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter]) -> DataFrame:
-    """The distinct paragraphs of parts of the texts that may have a shared key: ``id`` (a digest of all shingles), ``n``, ``keys`` (``id`` first) and ``shingles``, cut to 32 bits."""
+    """The distinct paragraphs of parts of the texts that may have a shared key: ``id`` (a digest of all shingles), ``n``, those ``keys``, and ``shingles``, cut to 32 bits."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _cuts(batches, words):
@@ -179,7 +182,9 @@ def _paragraphs(docs: DataFrame, words: int, shared: Broadcast[BitFilter]) -> Da
             rows = rows[shared.value.may_have(table[rows]).any(axis=1)]
             ids, one, counts = np.unique(part.ids[rows], return_index=True, return_counts=True)
             rows = rows[one]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(rows) + 1, dtype=np.int32) * (BANDS + 1)), pa.array(table[rows].ravel()))
+            possible = shared.value.may_have(table[rows])
+            ends = np.append(0, np.cumsum(possible.sum(axis=1))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(table[rows][possible]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(counts), lists, _lists(hashes, first[:-1][rows], first[1:][rows])], names=["id", "n", "keys", "shingles"]
             )
@@ -237,15 +242,54 @@ def _surroundings(docs: DataFrame, words: int, chosen: Broadcast[BitFilter]) ->
     return docs.mapInArrow(find, f"doc {kind}, place long, side long, id long, around array<int>").where(F.size("around") > 0)
 
 
+def _candidates(classes: DataFrame, shared: Broadcast[BitFilter]) -> DataFrame:
+    """``id`` and ``shingles`` of the paragraphs that may have a shared key."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            owner = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+            rows = pa.array(np.unique(owner[shared.value.may_have(keys.flatten().to_numpy())]))
+            yield pa.RecordBatch.from_arrays([batch.column(name).take(rows) for name in ("id", "shingles")], names=["id", "shingles"])
+
+    return classes.select("id", "keys", "shingles").mapInArrow(choose, "id long, shingles array<int>")
+
+
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` (``id``, ``shingles``), each once for every shingle (``group``) by which similar sets can find it.
+
+    In any fixed order of all shingles, the first one that two similar sets have in
+    common is among the first few of both.  Rare ones come first here, so few
+    sets meet.  Shingles are counted in ``COUNTERS`` slots; those that share a
+    slot only seem less rare.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
+    table = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    counted = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            sizes, hashes = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            often = counted.value[hashes & (COUNTERS - 1)]
+            order = np.lexsort((hashes, often, owner))
+            rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            least_common = -(-percent * sizes // 100)
+            chosen = order[(rank <= (sizes - least_common)[owner]) & (often[order] > 1)]
+            rows = pa.array(owner[chosen])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[chosen]), batch.column("id").take(rows), lists.take(rows)], names=["group", "id", "shingles"])
+
+    return sets.mapInArrow(choose, "group int, id long, shingles array<int>")
+
+
 def _similar(classes: DataFrame, percent: int) -> DataFrame:
     """Clusters of the paragraphs (``id``, ``keys``, ``shingles``) with a common key and enough shingles in common."""
-    banded = classes.select("id", F.explode(F.slice("keys", 2, BANDS)).alias("key"))
-    lowest = materialize(
-        banded.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key", "lowest")
-    )
-    candidates = connected_components(banded.join(lowest, "key"), "id", "lowest").select(F.col("node").alias("id"), F.col("component").alias("group"))
-    groups = materialize(candidates.union(candidates.select("group", "group").distinct()))
-    members = materialize(groups.join(classes.select("id", "shingles"), "id"))
+    banded = classes.select("id", F.explode("keys").alias("key"))
+    shared = materialize(banded.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key"))
+    members = materialize(_by_rare_shingles(materialize(_candidates(classes, _filter(shared, "key"))), percent))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, lists = table.column("id").to_numpy(), table.column("shingles").combine_chunks()

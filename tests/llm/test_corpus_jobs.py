@@ -20,7 +20,7 @@ from backlogflow.llm.mixing import mix_sources
 from backlogflow.llm.near_duplicates import near_duplicate_components, one_of_each_group
 from backlogflow.llm.personal_data import KINDS, learn_segments, pattern_spans, personal_data, training_texts
 from backlogflow.llm.quality import learn_quality, quality_score
-from backlogflow.llm.repeated_passages import band_keys, packed_keys, repeated_passages, unpacked_keys
+from backlogflow.llm.repeated_passages import _by_rare_shingles, band_keys, packed_keys, repeated_passages, unpacked_keys
 from backlogflow.llm.token_counts import MergeTable, count_tokens
 from backlogflow.llm.toxicity import LetterWords, TermAutomaton, choose_terms, learn_toxicity, toxicity_score
 from backlogflow.llm.words import strings
@@ -151,6 +151,18 @@ def test_similar_paragraphs_share_a_key():
     assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.99
 
 
+def test_paragraphs_of_a_chain_meet_only_those_like_them(spark):
+    # Each set shares half of its shingles with the next one, so all 2000 hang together; every tenth has a near copy.
+    sets = [list(range(5 * number, 5 * number + 10)) for number in range(2000)]
+    copies = [[*own[:-1], -own[0] - 1] for own in sets[::10]]
+    rows = spark.createDataFrame(list(enumerate(sets + copies)), "id long, shingles array<int>")
+    groups = {}
+    for row in _by_rare_shingles(rows, 80).collect():
+        groups.setdefault(row["group"], set()).add(row["id"])
+    assert all(any({10 * number, 2000 + number} <= group for group in groups.values()) for number in range(200))
+    assert sum(len(group) ** 2 for group in groups.values()) < 50_000
+
+
 def test_passages_of_one_repeated_word_are_found(spark):
     texts = [prose(21, 40) + ["ea"] * 60 + prose(22, 40), prose(23, 40) + ["ea"] * 90, ["u", "v"] * 40, prose(24, 30) + ["v", "u"] * 30, prose(25, 80)]
     rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
