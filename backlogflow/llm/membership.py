@@ -22,9 +22,9 @@ def key_filter(keys: DataFrame, key: Column, slots: int = SLOTS) -> DataFrame:
     return slots.groupBy(F.floor(F.col("slot") / 64).alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
 
 
-def with_possible(rows: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
-    """The rows with ``flag``: whether their ``key`` may be in the filter ``keys``; false for null."""
-    slot = key.bitwiseAND(F.lit(SLOTS - 1))
+def with_possible(rows: DataFrame, key: Column, keys: DataFrame, flag: str, slots: int = SLOTS) -> DataFrame:
+    """The rows with ``flag``: whether their ``key`` may be in the filter ``keys`` of so many ``slots``; false for null."""
+    slot = key.bitwiseAND(F.lit(slots - 1))
     joined = rows.withColumn(f"{flag}_slot", slot).join(F.broadcast(keys), F.floor(F.col(f"{flag}_slot") / 64) == F.col("filter_word"), "left")
     here = F.expr(f"(shiftright(filter_bits, cast({flag}_slot % 64 as int)) & 1L) = 1")
     return joined.withColumn(flag, F.coalesce(here, F.lit(False))).drop("filter_word", "filter_bits", f"{flag}_slot")

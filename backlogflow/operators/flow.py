@@ -20,11 +20,14 @@ import warnings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from backlogflow.llm.membership import key_filter, with_possible
 from backlogflow.operators.calendar import observed_dates, previous_snapshot_date, tag_comparisons, with_previous_date
 from backlogflow.schema import ARRIVAL, DATE, EXCEPTION, TICKET
 from backlogflow.session import materialize
 
 FLOW_COLUMNS = (DATE, "treated_count", "new_count", "ticket_count")
+# Most slots of the filter that tells rows of changed tickets from others.
+MOST_SLOTS = 1 << 28
 
 
 def ticket_status(rows: DataFrame, overrides: DataFrame, by=(), ticket: str = TICKET, extra=None) -> DataFrame:
@@ -310,6 +313,17 @@ def changed_tickets(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     ))
 
 
+def possibly_shown(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows without most of those that show no ticket of :func:`changed_tickets`.
+
+    Most tickets stay from one date to the next.  A filter that is sent to every
+    task takes their rows out before any join would shuffle them.
+    """
+    slots = min(MOST_SLOTS, 1 << max(16, (8 * changed.count()).bit_length()))
+    shown = materialize(key_filter(changed, F.xxhash64("_shown", "_ticket"), slots))
+    return with_possible(rows, F.xxhash64(DATE, TICKET), shown, "_possible", slots).where("_possible").drop("_possible")
+
+
 def rows_of_reports(rows: DataFrame, changed: DataFrame) -> DataFrame:
     """The rows that show the tickets of :func:`changed_tickets`, each with the report and change it serves."""
     same = (rows[DATE] == changed["_shown"]) & rows[TICKET].eqNullSafe(changed["_ticket"])
@@ -325,12 +339,15 @@ def report_rows(rows: DataFrame, overrides: DataFrame) -> DataFrame:
 
     The changed tickets are found first, each with the date of the rows that
     show it, so that a full row moves once however many reports it serves and
-    tickets that stay leave the join.
+    rows of tickets that stay do not move at all.  The counts are a written table,
+    whose known size lets Spark send them to the rows.
     """
     changed = changed_tickets(rows, overrides)
+    rows = possibly_shown(rows, changed)
     keys = ["report_date", "change", EXCEPTION]
-    counts = rows_of_reports(rows.select(DATE, TICKET, EXCEPTION).where(F.col(EXCEPTION).isNotNull()), changed)
-    return rows_of_reports(rows, changed).join(counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")), keys, "left")
+    named = rows_of_reports(rows.select(DATE, TICKET, EXCEPTION).where(F.col(EXCEPTION).isNotNull()), changed)
+    counts = materialize(named.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")))
+    return rows_of_reports(rows, changed).join(counts, keys, "left")
 
 
 def renumbered_tickets(rows: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from backlogflow.operators import categories
+from backlogflow.operators import categories, flow
 from backlogflow.operators.ranking import number_rows
 from backlogflow.plans import daily, dashboard, period, requests
+from backlogflow.plans.common import overrides, snapshot
 from backlogflow.plans.ingest import load_renamed_export
 from backlogflow.schema import DATE, EXCEPTION
 
@@ -51,6 +52,16 @@ def test_every_date_gets_a_sorted_report(spark, tables_root, tmp_path):
     assert summary.count() == daily.all_dates_flow_report(spark, tables).count()
 
 
+def test_rows_of_staying_tickets_leave_before_the_join(spark, tables_root):
+    tables = f"{tables_root}/sf0.01"
+    rows = snapshot(spark, tables)
+    changed = flow.changed_tickets(rows, overrides(spark, tables))
+    left = flow.possibly_shown(rows, changed)
+    shown = rows.join(changed, (F.col(DATE) == F.col("_shown")) & F.col("ticket_ref").eqNullSafe(F.col("_ticket")), "left_semi")
+    assert shown.exceptAll(left).isEmpty()
+    assert left.count() - shown.count() < 0.2 * (rows.count() - shown.count())
+
+
 def test_every_request_gets_its_wide_report(spark, tables_root, tmp_path):
     tables = f"{tables_root}/sf0.01"
     cells = requests.export_period_selections(spark, tables, out_dir=str(tmp_path))
