@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from backlogflow.operators.calendar import overrides_frame, tag_comparisons, with_previous_date
 from backlogflow.operators.flow import FLOW_COLUMNS, daily_flow
-from backlogflow.plans.ingest import _exists, batch_label, commit_batch, last_batch, new_batches
+from backlogflow.plans.ingest import DELIVERY, _exists, batch_label, commit_batch, last_batch, new_batches
 from backlogflow.schema import DATE, FLOW, TICKET
 from backlogflow.session import run_folder
 from backlogflow.sources.tables import dated_rows, read_table
@@ -104,6 +104,7 @@ def update_flow(spark: SparkSession, raw: DataFrame, overrides, out_dir: str, ba
     """Process every delivery of ``raw`` not processed yet and return the current flow table."""
     out_dir = out_dir.rstrip("/")
     overrides = overrides_frame(spark, overrides)
+    raw = raw.select(*DELIVERY, "date_cell", TICKET)
     for label, rows, deliveries in new_batches(spark, raw, out_dir, "flow", batch_days):
         update_flow_batch(spark, dated_rows(rows).select(DATE, TICKET).distinct(), overrides, out_dir, label)
         commit_batch(spark, out_dir, "flow", label, deliveries)

@@ -122,21 +122,34 @@ def commit_batch(spark: SparkSession, out_dir: str, name: str, batch: int | str,
     rows.coalesce(1).write.mode("append").parquet(f"{out_dir}/_progress/{name}")
 
 
+def by_batch(rows: DataFrame, batch_days: int) -> DataFrame:
+    """The rows as a written table with their batch's ``start``, one folder per start, so that a batch reads its own rows only."""
+    spark = rows.sparkSession
+    dealt = rows.withColumn("start", batch_start("loaded_at", batch_days))
+    path = run_folder(spark, "stage")
+    dealt.write.partitionBy("start").parquet(path)
+    return spark.read.schema(dealt.schema).parquet(path)
+
+
 def new_batches(spark: SparkSession, raw: DataFrame, out_dir: str, name: str,
                 batch_days: int) -> Iterator[tuple[str, DataFrame, DataFrame]]:
     """Label, rows and deliveries of each batch of ``raw`` that the job has not processed yet.
 
     A batch holds the new deliveries of ``batch_days`` days of load time.
-    Commit each batch before taking the next.
+    Commit each batch before taking the next.  Several batches are dealt out in one
+    pass first, so ``raw`` is not read again for each of them.
     """
     done = materialize(read_progress(spark, out_dir, name).select(DELIVERY))
     found = raw.select(DELIVERY).distinct().join(done, DELIVERY, "left_anti")
     new = materialize(found.withColumn("start", batch_start("loaded_at", batch_days)))
-    for (start,) in new.select("start").distinct().sort("start").collect():
+    starts = [row[0] for row in new.select("start").distinct().sort("start").collect()]
+    if len(starts) > 1:
+        raw = by_batch(raw.where(batch_start("loaded_at", batch_days).isin(starts)), batch_days)
+    for start in starts:
         begin = dt.datetime.combine(start, dt.time())
         inside = (F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(begin + dt.timedelta(days=batch_days)))
         deliveries = new.where(F.col("start") == F.lit(start)).drop("start")
-        rows = raw.where(inside)
+        rows = raw.where(F.col("start") == F.lit(start)).drop("start") if len(starts) > 1 else raw.where(inside)
         processed = materialize(done.where(inside))
         if not processed.isEmpty():
             rows = rows.join(processed, DELIVERY, "left_anti")

@@ -78,3 +78,16 @@ def test_full_rows_are_shuffled_once_on_their_way_to_the_table(spark, tables_roo
     table = ingest.read_clean_table(spark, str(tmp_path))
     assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
     assert table.count() == ingest.latest_delivery_rows(dated_rows(raw)).count() > 0
+
+
+def test_each_batch_reads_its_own_rows_only(spark, tables_root, tmp_path):
+    raw = read_table(spark, f"{tables_root}/sf0.001", "snapshot_rows")
+    read, sizes = set(), []
+    for label, rows, deliveries in ingest.new_batches(spark, raw, str(tmp_path), "batches", 30):
+        files = set(rows.where("true").inputFiles())
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(start" in plan and files.isdisjoint(raw.inputFiles())
+        read.add(label)
+        sizes.append(rows.count())
+        ingest.commit_batch(spark, str(tmp_path), "batches", label, deliveries)
+    assert len(read) > 2 and min(sizes) > 0 and sum(sizes) == raw.count()
