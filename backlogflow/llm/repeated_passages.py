@@ -33,7 +33,6 @@ FILTER_SLOTS = 16
 MOST_SLOTS = 1 << 30
 KEY_BITS = 40
 KEYS_AT_ONCE = 1 << 22
-COUNTERS = 1 << 20
 
 _SALTS = (np.arange(1, 2 * BANDS + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
 
@@ -255,34 +254,38 @@ def _candidates(classes: DataFrame, shared: Broadcast[BitFilter]) -> DataFrame:
     return classes.select("id", "keys", "shingles").mapInArrow(choose, "id long, shingles array<int>")
 
 
+def _with_common_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` (``id``, ``shingles``) of whose shingles at least ``percent`` percent may be in other sets too, as in all similar ones."""
+    often = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    common = _filter(materialize(often), "shingle")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            sizes = lists.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            found = np.bincount(owner[common.value.may_have(lists.flatten().to_numpy())], minlength=len(sizes))
+            yield batch.filter(pa.array(100 * found >= percent * sizes.astype(np.int64)))
+
+    return sets.select("id", "shingles").mapInArrow(choose, "id long, shingles array<int>")
+
+
 def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The ``sets`` (``id``, ``shingles``), each once for every shingle (``group``) by which similar sets can find it.
 
     In any fixed order of all shingles, the first one that two similar sets have in
     common is among the first few of both.  Rare ones come first here, so few
-    sets meet.  Shingles are counted in ``COUNTERS`` slots; those that share a
-    slot only seem less rare.
+    sets meet; those of one set only come before all others and lead nowhere.
     """
-    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
-    table = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count("*").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    counted = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("shingles")
-            sizes, hashes = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            often = counted.value[hashes & (COUNTERS - 1)]
-            order = np.lexsort((hashes, often, owner))
-            rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            least_common = -(-percent * sizes // 100)
-            chosen = order[(rank <= (sizes - least_common)[owner]) & (often[order] > 1)]
-            rows = pa.array(owner[chosen])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[chosen]), batch.column("id").take(rows), lists.take(rows)], names=["group", "id", "shingles"])
-
-    return sets.mapInArrow(choose, "group int, id long, shingles array<int>")
+    possible = materialize(_with_common_shingles(sets, percent))
+    single = possible.select("id", F.explode("shingles").alias("group"))
+    counts = materialize(single.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"))
+    common = single.join(counts, "group").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "group"))).alias("common"))
+    least_common = F.ceil(F.size("shingles") * percent / 100)
+    return (
+        possible.join(common, "id").withColumn("first", (F.size("common") - least_common + 1).cast("int")).where("first > 0")
+        .select(F.explode(F.slice("common.group", 1, F.col("first"))).alias("group"), "id", "shingles")
+    )
 
 
 def _similar(classes: DataFrame, percent: int) -> DataFrame:

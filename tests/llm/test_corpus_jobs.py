@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from backlogflow.llm.decontamination import benchmark_matches
 from backlogflow.llm.embeddings import near_duplicate_vectors
@@ -163,6 +164,16 @@ def test_paragraphs_of_a_chain_meet_only_those_like_them(spark):
     assert sum(len(group) ** 2 for group in groups.values()) < 50_000
 
 
+def test_paragraphs_without_a_like_meet_none_however_many_there_are(spark):
+    # 200,000 sets of ten shingles that no other set has, but for ten sets with a near copy.
+    alone = spark.range(200_000).select("id", F.transform(F.sequence(F.lit(0), F.lit(9)), lambda step: (F.col("id") * 10 + step).cast("int")).alias("shingles"))
+    copies = [(-number - 1, [*range(10 * number, 10 * number + 9), -number - 1]) for number in range(10)]
+    groups = {}
+    for row in _by_rare_shingles(alone.unionByName(spark.createDataFrame(copies, alone.schema)), 80).toLocalIterator():
+        groups.setdefault(row["group"], set()).add(row["id"])
+    assert {frozenset(group) for group in groups.values()} == {frozenset({number, -number - 1}) for number in range(10)}
+
+
 def test_passages_of_one_repeated_word_are_found(spark):
     texts = [prose(21, 40) + ["ea"] * 60 + prose(22, 40), prose(23, 40) + ["ea"] * 90, ["u", "v"] * 40, prose(24, 30) + ["v", "u"] * 30, prose(25, 80)]
     rows = spark.createDataFrame([(number, " ".join(text)) for number, text in enumerate(texts)], "doc_id long, text string")
